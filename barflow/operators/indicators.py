@@ -143,11 +143,13 @@ def compute_indicators(bars: DataFrame, *, column: str = "close", spans: Sequenc
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     value = "__x"
-    out = bars.withColumn(value, nan_to_null(F.col(column).cast("double")))
-    first_cols = {
-        "__k": (F.count(value).over(running) - 1).cast("long"),
-        "__x0": F.first(value, ignorenulls=True).over(running),
-    }
+    uses_value = bool(spans or sma_rows or rsi_period or return_periods)
+    out = bars.withColumn(value, nan_to_null(F.col(column).cast("double")) if uses_value
+                          else F.lit(None).cast("double"))
+    first_cols = {}
+    if spans or rsi_period:
+        first_cols["__k"] = (F.count(value).over(running) - 1).cast("long")
+        first_cols["__x0"] = F.first(value, ignorenulls=True).over(running)
     if sma_rows:
         frame = w.rowsBetween(-(sma_rows - 1), 0)
         first_cols[f"sma_{sma_rows}"] = F.avg(value).over(frame)

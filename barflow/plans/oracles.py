@@ -1,0 +1,4 @@
+"""DuckDB statements stating what each named job returns, over views named
+after the tables.  Used by the test suite to check the Spark jobs."""
+
+ORACLES: dict[str, str] = {}

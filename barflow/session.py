@@ -21,6 +21,7 @@ RECOMMENDED_CONF = {
     # so a restarted job never sees half of an earlier append.
     "spark.hadoop.mapreduce.fileoutputcommitter.algorithm.version": "1",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
