@@ -274,3 +274,66 @@ def extended_features(bars: DataFrame) -> DataFrame:
     out = compute_indicators(bars.select(KEY, ORDER, "close", "volume"),
                              rsi_period=14, return_periods=1)
     return out.select(*FEATURE_OUTPUT, "rsi_14", "ret_1")
+
+
+# --- DuckDB statements of the indicators (used by the tests) --------------------
+# The EMA is folded over the list of non-null closes up to each row, which is
+# quadratic and only meant for checking on small tables.
+
+_FRAMED_SQL = """
+WITH b AS (SELECT symbol, date, close, volume,
+                  CASE WHEN isnan(close) THEN NULL ELSE close END AS x FROM daily_bars)
+SELECT symbol, date, close, volume, x,
+       list(x) FILTER (WHERE x IS NOT NULL) OVER w_run AS xs,
+       avg(x) OVER (w ROWS 19 PRECEDING) AS sma_20,
+       stddev_samp(x) OVER (w ROWS 19 PRECEDING) AS std_20,
+       lag(volume) OVER w AS prev_volume,
+       lag(x) OVER w AS lagged
+FROM b
+WINDOW w AS (PARTITION BY symbol ORDER BY date),
+       w_run AS (PARTITION BY symbol ORDER BY date ROWS UNBOUNDED PRECEDING)"""
+
+
+def _ema_sql(span: int) -> str:
+    return (f"CASE WHEN len(xs) > 0 THEN list_reduce(xs, lambda e, v: "
+            f"e + (2::DOUBLE / {span + 1}) * (v - e)) END")
+
+
+ALL_FEATURES_SQL = f"""
+SELECT symbol, date, close, volume, ema_10, ema_12, ema_26, ema_12 - ema_26 AS macd,
+       sma_20, std_20, sma_20 + 2 * std_20 AS upper_band, sma_20 - 2 * std_20 AS lower_band,
+       prev_volume, (volume - prev_volume) / nullif(prev_volume, 0) * 100 AS volume_change_perc
+FROM (SELECT *, {_ema_sql(10)} AS ema_10, {_ema_sql(12)} AS ema_12, {_ema_sql(26)} AS ema_26
+      FROM ({_FRAMED_SQL}) f) e"""
+
+EMA_SQL = f"SELECT symbol, date, close, ema_10 FROM ({ALL_FEATURES_SQL}) a"
+MACD_SQL = f"SELECT symbol, date, ema_12, ema_26, macd FROM ({ALL_FEATURES_SQL}) a"
+SMA_SQL = f"SELECT symbol, date, sma_20 FROM ({ALL_FEATURES_SQL}) a"
+ROLLING_STD_SQL = f"SELECT symbol, date, std_20 FROM ({ALL_FEATURES_SQL}) a"
+BOLLINGER_BANDS_SQL = (f"SELECT symbol, date, sma_20, std_20, upper_band, lower_band "
+                       f"FROM ({ALL_FEATURES_SQL}) a")
+VOLUME_CHANGE_SQL = (f"SELECT symbol, date, volume, prev_volume, volume_change_perc "
+                     f"FROM ({ALL_FEATURES_SQL}) a")
+
+RETURNS_SQL = f"""
+SELECT symbol, date, close, x / nullif(lagged, 0) - 1 AS ret_1 FROM ({_FRAMED_SQL}) f"""
+
+RSI_SQL = f"""
+WITH g AS (
+  SELECT symbol, date, close, x,
+         list_transform(range(2, len(xs) + 1), lambda i: greatest(xs[i] - xs[i - 1], 0)) AS gains,
+         list_transform(range(2, len(xs) + 1), lambda i: greatest(xs[i - 1] - xs[i], 0)) AS losses
+  FROM ({_FRAMED_SQL}) f),
+s AS (
+  SELECT *, CASE WHEN x IS NOT NULL AND len(gains) >= 14 THEN
+              list_reduce(gains[15:], lambda a, v: a + (v - a) / 14, list_avg(gains[1:14])) END AS ag,
+            CASE WHEN x IS NOT NULL AND len(losses) >= 14 THEN
+              list_reduce(losses[15:], lambda a, v: a + (v - a) / 14, list_avg(losses[1:14])) END AS al
+  FROM g)
+SELECT symbol, date, close, CASE WHEN ag + al <> 0 THEN 100 * ag / (ag + al) END AS rsi_14 FROM s"""
+
+EXTENDED_FEATURES_SQL = f"""
+SELECT a.*, r.rsi_14, t.ret_1
+FROM ({ALL_FEATURES_SQL}) a
+JOIN ({RSI_SQL}) r USING (symbol, date)
+JOIN ({RETURNS_SQL}) t USING (symbol, date)"""

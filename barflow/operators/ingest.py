@@ -194,3 +194,123 @@ def reload_symbols(bars: DataFrame, conformed: DataFrame, symbols: Sequence[str]
     wanted = [s.strip().upper() for s in symbols]
     reloaded = stamp_audit(latest_arrival(conformed.where(F.col("symbol").isin(wanted))), batch_ts)
     return reset_symbols(bars, wanted).unionByName(reloaded.select(*BAR_COLUMNS))
+
+
+# --- DuckDB statements of what the ingest jobs return (used by the tests) ------
+
+LISTED_SYMBOLS_SQL = """
+SELECT DISTINCT upper(trim(ticker)) AS symbol FROM watchlists
+WHERE ticker IS NOT NULL AND trim(ticker) <> ''"""
+
+CONFORM_BARS_SQL = """
+SELECT delivery_id, line_no, upper(trim(symbol)) AS symbol, CAST("Date" AS DATE) AS date,
+       "Open" AS open, "High" AS high, "Low" AS low, "Close" AS close, "Volume" AS volume,
+       fetched_at
+FROM feed"""
+
+FIRST_ARRIVAL_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol, date
+                               ORDER BY fetched_at, delivery_id, line_no) AS rn
+  FROM ({CONFORM_BARS_SQL}) c) WHERE rn = 1"""
+
+LATEST_ARRIVAL_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol, date
+                               ORDER BY fetched_at DESC, delivery_id DESC, line_no DESC) AS rn
+  FROM ({CONFORM_BARS_SQL}) c) WHERE rn = 1"""
+
+STAMP_AUDIT_SQL = f"""
+SELECT delivery_id, line_no, symbol, date, open, high, low, close, volume,
+       TIMESTAMP '2027-01-04 07:00:00' AS created_at,
+       TIMESTAMP '2027-01-04 07:00:00' AS last_modified_at
+FROM ({CONFORM_BARS_SQL}) c"""
+
+NEW_ROWS_SQL = f"""
+SELECT delivery_id, line_no, symbol, date, open, high, low, close, volume
+FROM ({CONFORM_BARS_SQL}) c
+WHERE NOT EXISTS (SELECT 1 FROM daily_bars b
+                  WHERE upper(trim(b.symbol)) = c.symbol AND b.date = c.date)"""
+
+INSERT_IGNORE_SQL = f"""
+SELECT symbol, date, open, high, low, close, volume, delivery_id, line_no
+FROM ({FIRST_ARRIVAL_SQL}) f
+WHERE NOT EXISTS (SELECT 1 FROM daily_bars b
+                  WHERE upper(trim(b.symbol)) = f.symbol AND b.date = f.date)"""
+
+NEXT_FETCH_WINDOW_SQL = f"""
+WITH latest AS (SELECT upper(trim(symbol)) AS symbol, max(date) AS latest_date
+                FROM daily_bars GROUP BY 1)
+SELECT l.symbol, latest_date, latest_date + 1 AS start_date,
+       greatest(latest_date + 1, DATE '2027-01-04') AS end_date
+FROM ({LISTED_SYMBOLS_SQL}) l LEFT JOIN latest USING (symbol)"""
+
+REFRESH_BARS_SQL = f"""
+WITH w AS ({NEXT_FETCH_WINDOW_SQL}),
+new AS (
+  SELECT symbol, date FROM ({FIRST_ARRIVAL_SQL}) f JOIN w USING (symbol)
+  WHERE w.start_date IS NULL OR (f.date >= w.start_date AND f.date < w.end_date)),
+counts AS (SELECT symbol, count(*) AS n FROM new GROUP BY 1)
+SELECT w.symbol,
+       CASE WHEN w.latest_date IS NULL THEN 'Backfilled'
+            WHEN coalesce(n, 0) = 0 THEN 'Empty' ELSE 'Success' END AS status,
+       coalesce(n, 0) AS rows_added
+FROM w LEFT JOIN counts USING (symbol)"""
+
+INITIAL_LOAD_SQL = f"""
+SELECT symbol, date, open, high, low, close, volume,
+       TIMESTAMP '2027-01-04 07:00:00' AS created_at,
+       TIMESTAMP '2027-01-04 07:00:00' AS last_modified_at
+FROM ({FIRST_ARRIVAL_SQL}) f
+WHERE symbol IN ({LISTED_SYMBOLS_SQL})"""
+
+BACKFILL_MISSING_SYMBOLS_SQL = f"""
+SELECT * FROM ({INITIAL_LOAD_SQL}) i
+WHERE symbol NOT IN (SELECT upper(trim(symbol)) FROM daily_bars)"""
+
+RESET_SYMBOLS_SQL = """
+SELECT * FROM daily_bars WHERE upper(trim(symbol)) <> 'XQZV'"""
+
+RELOAD_SYMBOLS_SQL = f"""
+SELECT * FROM daily_bars WHERE upper(trim(symbol)) <> 'XQZV'
+UNION ALL
+SELECT symbol, date, open, high, low, close, volume,
+       TIMESTAMP '2027-01-04 07:00:00', TIMESTAMP '2027-01-04 07:00:00'
+FROM ({LATEST_ARRIVAL_SQL}) l WHERE symbol = 'XQZV'"""
+
+WINNING_CORRECTIONS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT c.*, upper(trim(c.symbol)) AS s,
+         row_number() OVER (PARTITION BY upper(trim(c.symbol)), c.trade_date
+                            ORDER BY c.corrected_at DESC, c.correction_id DESC) AS rn
+  FROM bar_corrections c
+  WHERE EXISTS (SELECT 1 FROM daily_bars b
+                WHERE upper(trim(b.symbol)) = upper(trim(c.symbol)) AND b.date = c.trade_date))
+WHERE rn = 1"""
+
+TOUCH_ON_UPDATE_SQL = f"""
+WITH w AS ({WINNING_CORRECTIONS_SQL})
+SELECT b.symbol, b.date,
+       CASE WHEN w.correction_id IS NULL THEN b.open ELSE w.open END AS open,
+       CASE WHEN w.correction_id IS NULL THEN b.high ELSE w.high END AS high,
+       CASE WHEN w.correction_id IS NULL THEN b.low ELSE w.low END AS low,
+       CASE WHEN w.correction_id IS NULL THEN b.close ELSE w.close END AS close,
+       CASE WHEN w.correction_id IS NULL THEN b.volume ELSE w.volume END AS volume,
+       b.created_at,
+       CASE WHEN w.correction_id IS NULL THEN b.last_modified_at
+            ELSE TIMESTAMP '2027-01-04 07:00:00' END AS last_modified_at
+FROM daily_bars b LEFT JOIN w ON upper(trim(b.symbol)) = w.s AND b.date = w.trade_date"""
+
+APPLY_CORRECTIONS_SQL = f"""
+WITH w AS ({WINNING_CORRECTIONS_SQL})
+SELECT c.correction_id, upper(trim(c.symbol)) AS symbol, c.trade_date,
+       CASE WHEN w.correction_id IS NULL THEN 'missing'
+            WHEN w.correction_id <> c.correction_id THEN 'superseded'
+            ELSE 'applied' END AS outcome,
+       CASE WHEN w.correction_id = c.correction_id THEN NOT (
+            c.open IS NOT DISTINCT FROM b.open AND c.high IS NOT DISTINCT FROM b.high
+            AND c.low IS NOT DISTINCT FROM b.low AND c.close IS NOT DISTINCT FROM b.close
+            AND c.volume IS NOT DISTINCT FROM b.volume) END AS changed
+FROM bar_corrections c
+LEFT JOIN w ON upper(trim(c.symbol)) = w.s AND c.trade_date = w.trade_date
+LEFT JOIN daily_bars b ON upper(trim(b.symbol)) = upper(trim(c.symbol)) AND b.date = c.trade_date"""
