@@ -77,3 +77,55 @@ def latest_snapshot(features: DataFrame) -> DataFrame:
             "lower_band", "volume_change_perc"]
     return (features.groupBy("symbol").agg(F.max(F.struct("date", *cols)).alias("r"))
             .select("symbol", "r.date", *[F.col(f"r.{c}") for c in cols]))
+
+
+# --- DuckDB statements of the dataset jobs (used by the tests) ------------------
+
+_LISTED_SQL = """
+SELECT DISTINCT upper(trim(ticker)) AS symbol FROM watchlists
+WHERE ticker IS NOT NULL AND trim(ticker) <> ''"""
+
+JOIN_BARS_FEATURES_SQL = """
+SELECT upper(trim(b.symbol)) AS symbol, b.date, b.open, b.high, b.low, f.close, f.volume,
+       CAST(f.ema_10 AS DOUBLE) AS ema_10, CAST(f.ema_12 AS DOUBLE) AS ema_12,
+       CAST(f.ema_26 AS DOUBLE) AS ema_26, CAST(f.macd AS DOUBLE) AS macd, f.sma_20, f.std_20,
+       f.upper_band, f.lower_band, f.prev_volume, f.volume_change_perc
+FROM daily_bars b JOIN stored_features f
+  ON upper(trim(b.symbol)) = upper(trim(f.symbol)) AND b.date = f.date"""
+
+ASSEMBLE_DATASET_SQL = f"""
+SELECT * FROM ({JOIN_BARS_FEATURES_SQL}) j WHERE symbol IN ({_LISTED_SQL})"""
+
+DATASET_MISSING_SYMBOLS_SQL = f"""
+SELECT l.symbol,
+       CASE WHEN l.symbol NOT IN (SELECT upper(trim(symbol)) FROM daily_bars) THEN 'no_bars'
+            WHEN l.symbol NOT IN (SELECT upper(trim(symbol)) FROM stored_features) THEN 'no_features'
+            ELSE 'no_common_dates' END AS reason
+FROM ({_LISTED_SQL}) l
+WHERE l.symbol NOT IN (SELECT symbol FROM ({ASSEMBLE_DATASET_SQL}) d)"""
+
+WINDOWED_DATASET_SQL = """
+SELECT symbol, date, inputs, targets FROM (
+  SELECT symbol, date,
+         list(close) OVER (PARTITION BY symbol ORDER BY date
+                           ROWS BETWEEN 59 PRECEDING AND CURRENT ROW) AS inputs,
+         list(close) OVER (PARTITION BY symbol ORDER BY date
+                           ROWS BETWEEN 1 FOLLOWING AND 5 FOLLOWING) AS targets
+  FROM daily_bars) w
+WHERE len(inputs) = 60 AND len(targets) = 5"""
+
+LATEST_WINDOW_SQL = """
+SELECT symbol, date, close, recency FROM (
+  SELECT symbol, date, close,
+         CAST(row_number() OVER (PARTITION BY symbol ORDER BY date DESC) AS INTEGER) AS recency
+  FROM daily_bars) r
+WHERE recency <= 60"""
+
+
+def latest_snapshot_sql(all_features_sql: str) -> str:
+    return f"""
+SELECT symbol, date, close, ema_10, ema_12, ema_26, macd, sma_20, upper_band, lower_band,
+       volume_change_perc
+FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY date DESC) AS rn
+      FROM ({all_features_sql}) a) r
+WHERE rn = 1"""

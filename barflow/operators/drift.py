@@ -46,7 +46,9 @@ def psi_by_group(df: DataFrame, group: Sequence[str], order: str, values: Sequen
     for v in values:
         lo, hi = F.col(f"__lo_{v}"), F.col(f"__hi_{v}")
         raw_bin = F.floor(bins * (F.col(v) - lo) / (hi - lo))
-        bin_ = F.when(hi > lo, F.least(F.greatest(raw_bin, F.lit(0)), F.lit(bins - 1)))
+        # greatest/least skip NULLs, so a missing value must be kept out explicitly.
+        bin_ = F.when(F.col(v).isNotNull() & (hi > lo),
+                      F.least(F.greatest(raw_bin, F.lit(0)), F.lit(bins - 1)))
         aggs += [F.count_if(~F.col("__current") & F.col(v).isNotNull()).alias(f"{v}__nb"),
                  F.count_if(F.col("__current") & F.col(v).isNotNull()).alias(f"{v}__nc"),
                  F.max(hi > lo).alias(f"{v}__spread")]
@@ -78,3 +80,46 @@ def feature_drift_report(features: DataFrame, columns: Sequence[str], recent_row
     """PSI of every indicator column per symbol."""
     return (psi_by_group(features, ["symbol"], "date", columns, recent_rows)
             .select("symbol", "feature", "psi"))
+
+
+# --- DuckDB statements of the drift reports (used by the tests) -----------------
+
+def psi_sql(source_sql: str, value_columns: list[str], recent_rows: int = 60) -> str:
+    """PSI per symbol and value column of ``source_sql`` (symbol, date, values)."""
+    unpivot = " UNION ALL ".join(
+        f"SELECT symbol, date, '{c}' AS feature, CASE WHEN (CAST(CAST({c} AS DOUBLE) AS VARCHAR) IN ('nan', '-nan')) THEN NULL "
+        f"ELSE CAST({c} AS DOUBLE) END AS v FROM src" for c in value_columns)
+    return f"""
+WITH src AS ({source_sql}),
+long AS ({unpivot}),
+marked AS (SELECT *, row_number() OVER (PARTITION BY symbol, feature ORDER BY date DESC)
+                     <= {recent_rows} AS cur FROM long),
+stats AS (SELECT symbol, feature, count(v) FILTER (WHERE NOT cur) AS nb,
+                 count(v) FILTER (WHERE cur) AS nc, min(v) FILTER (WHERE NOT cur) AS lo,
+                 max(v) FILTER (WHERE NOT cur) AS hi
+          FROM marked GROUP BY ALL),
+binned AS (SELECT m.symbol, m.feature, m.cur,
+                  least(greatest(floor(10 * (m.v - s.lo) / (s.hi - s.lo)), 0), 9) AS bin
+           FROM marked m JOIN stats s USING (symbol, feature)
+           WHERE m.v IS NOT NULL AND s.hi > s.lo),
+counts AS (SELECT symbol, feature, bin, count(*) FILTER (WHERE NOT cur) AS cb,
+                  count(*) FILTER (WHERE cur) AS cc FROM binned GROUP BY ALL),
+grid AS (SELECT symbol, feature, unnest(range(10)) AS bin FROM stats WHERE nb > 0 AND nc > 0),
+terms AS (SELECT g.symbol, g.feature,
+                 greatest(coalesce(k.cc, 0) / s.nc, 1e-6) AS c,
+                 greatest(coalesce(k.cb, 0) / s.nb, 1e-6) AS p
+          FROM grid g JOIN stats s USING (symbol, feature)
+          LEFT JOIN counts k USING (symbol, feature, bin)),
+totals AS (SELECT symbol, feature, sum((c - p) * ln(c / p)) AS total FROM terms GROUP BY ALL)
+SELECT s.symbol, s.feature, s.nb AS baseline_rows, s.nc AS current_rows,
+       CASE WHEN s.nb > 0 AND s.nc > 0 AND s.hi > s.lo THEN t.total END AS psi
+FROM stats s LEFT JOIN totals t USING (symbol, feature)"""
+
+
+DATA_DRIFT_SQL = f"""
+SELECT symbol, baseline_rows, current_rows, psi
+FROM ({psi_sql("SELECT symbol, date, volume FROM daily_bars", ["volume"])}) p"""
+
+
+def feature_drift_report_sql(all_features_sql: str, columns: list[str]) -> str:
+    return f"SELECT symbol, feature, psi FROM ({psi_sql(all_features_sql, list(columns))}) p"

@@ -319,3 +319,125 @@ def forward_select(features: DataFrame, candidates: Sequence[str], holdout_share
         return pd.DataFrame(out, columns=SELECTION_SCHEMA.fieldNames())
 
     return grams.groupBy("symbol").applyInPandas(select, SELECTION_SCHEMA)
+
+
+# --- DuckDB statements of the forecast jobs (used by the tests) -----------------
+
+_USABLE_SQL = """
+SELECT symbol, date, close, row_number() OVER (PARTITION BY symbol ORDER BY date) - 1 AS k,
+       count(*) OVER (PARTITION BY symbol) AS m
+FROM daily_bars WHERE close IS NOT NULL AND NOT (CAST(close AS VARCHAR) IN ('nan', '-nan'))"""
+
+_PAIRS_SQL = f"""
+u AS ({_USABLE_SQL}),
+grid AS (SELECT symbol, CAST(unnest(range(1, 6)) AS INTEGER) AS horizon
+         FROM (SELECT DISTINCT symbol FROM u) s),
+pairs AS (SELECT g.symbol, g.horizon, a.k, a.close AS x, b.close AS y
+          FROM grid g JOIN u a ON a.symbol = g.symbol
+          JOIN u b ON b.symbol = g.symbol AND b.k = a.k + g.horizon)"""
+
+LINEAR_FORECAST_SQL = f"""
+WITH {_PAIRS_SQL},
+fits AS (SELECT symbol, horizon, count(*) AS n, regr_slope(y, x) AS b, regr_intercept(y, x) AS a,
+                min(x) AS lo, max(x) AS hi FROM pairs GROUP BY ALL),
+last AS (SELECT symbol, close AS last_close FROM u WHERE k = m - 1)
+SELECT g.symbol, g.horizon, coalesce(f.n, 0) AS n_train,
+       CASE WHEN f.n >= 2 AND f.hi > f.lo THEN f.b END AS slope,
+       CASE WHEN f.n >= 2 AND f.hi > f.lo THEN f.a END AS intercept,
+       CASE WHEN f.n >= 2 AND f.hi > f.lo THEN f.a + f.b * l.last_close END AS forecast
+FROM grid g LEFT JOIN fits f USING (symbol, horizon) JOIN last l USING (symbol)"""
+
+WALK_FORWARD_BACKTEST_SQL = f"""
+WITH {_PAIRS_SQL},
+origins AS (SELECT symbol, k AS o, close AS xo FROM u WHERE k BETWEEN m - 25 AND m - 6 AND k >= 1),
+fits AS (SELECT o.symbol, p.horizon, o.o, o.xo, count(*) AS n, regr_slope(p.y, p.x) AS b,
+                regr_intercept(p.y, p.x) AS a, min(p.x) AS lo, max(p.x) AS hi
+         FROM origins o JOIN pairs p ON p.symbol = o.symbol AND p.k + p.horizon <= o.o
+         GROUP BY o.symbol, p.horizon, o.o, o.xo),
+err AS (SELECT f.symbol, f.horizon, f.a + f.b * f.xo - t.close AS e
+        FROM fits f JOIN u t ON t.symbol = f.symbol AND t.k = f.o + f.horizon
+        WHERE f.n >= 2 AND f.hi > f.lo)
+SELECT symbol, horizon, count(*) AS n, sqrt(avg(e * e)) AS rmse, avg(abs(e)) AS mae
+FROM err GROUP BY ALL"""
+
+NEXT_FIVE_DAY_FORECAST_SQL = f"""
+WITH listed AS (SELECT DISTINCT upper(trim(ticker)) AS symbol FROM watchlists
+                WHERE ticker IS NOT NULL AND trim(ticker) <> ''),
+last AS (SELECT upper(trim(symbol)) AS symbol, max(date) AS last_date FROM daily_bars GROUP BY 1),
+fc AS ({LINEAR_FORECAST_SQL})
+SELECT fc.symbol, fc.horizon,
+       CAST(list_filter(generate_series(l.last_date + 1, l.last_date + 30, INTERVAL 1 DAY),
+                        lambda d: isodow(d) <= 5 AND NOT ((month(d) = 1 AND day(d) = 1)
+                                  OR (month(d) = 7 AND day(d) = 4)
+                                  OR (month(d) = 12 AND day(d) = 25)))[fc.horizon] AS DATE)
+         AS target_date,
+       fc.forecast
+FROM fc JOIN last l USING (symbol) WHERE fc.symbol IN (SELECT symbol FROM listed)"""
+
+FORECAST_ACTUALS_SQL = """
+WITH p AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, upper(trim(symbol)) AS s,
+           row_number() OVER (PARTITION BY model_name, upper(trim(symbol)), origin_date, horizon
+                              ORDER BY created_at DESC, prediction_id DESC) AS rn
+    FROM predictions) r WHERE rn = 1)
+SELECT p.prediction_id, p.model_name, p.s AS symbol, p.origin_date, p.horizon, p.target_date,
+       p.predicted_close, b.close AS actual_close,
+       CASE WHEN NOT (CAST(p.predicted_close AS VARCHAR) IN ('nan', '-nan')) AND NOT (CAST(b.close AS VARCHAR) IN ('nan', '-nan'))
+            THEN p.predicted_close - b.close END AS error
+FROM p LEFT JOIN daily_bars b ON upper(trim(b.symbol)) = p.s AND b.date = p.target_date"""
+
+PREDICTION_ERRORS_SQL = f"""
+SELECT model_name, symbol, horizon, count(*) AS n, sqrt(avg(error * error)) AS rmse,
+       avg(abs(error)) AS mae, avg(error) AS bias
+FROM ({FORECAST_ACTUALS_SQL}) a WHERE error IS NOT NULL GROUP BY ALL"""
+
+SELECT_BEST_MODEL_SQL = f"""
+SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY rmse, model_name) = 1 AS is_best
+FROM (SELECT symbol, model_name, count(*) AS n, sqrt(avg(error * error)) AS rmse,
+             avg(abs(error)) AS mae
+      FROM ({FORECAST_ACTUALS_SQL}) a WHERE error IS NOT NULL GROUP BY ALL) s"""
+
+MODEL_DRIFT_SQL = f"""
+WITH s AS (SELECT * FROM ({FORECAST_ACTUALS_SQL}) a WHERE error IS NOT NULL),
+r0 AS (SELECT *, dense_rank() OVER (PARTITION BY symbol, model_name ORDER BY origin_date) AS pos
+       FROM s),
+r AS (SELECT *, max(pos) OVER (PARTITION BY symbol, model_name) AS m FROM r0),
+g AS (SELECT symbol, model_name,
+             sqrt(avg(error * error) FILTER (WHERE pos <= ceil(m / 2))) AS rmse_before,
+             sqrt(avg(error * error) FILTER (WHERE pos > ceil(m / 2))) AS rmse_recent
+      FROM r GROUP BY ALL)
+SELECT symbol, model_name, rmse_before, rmse_recent,
+       CASE WHEN rmse_before <> 0 THEN rmse_recent / rmse_before END AS ratio,
+       CASE WHEN rmse_before <> 0 THEN rmse_recent / rmse_before END > 1.2 AS retrain
+FROM g"""
+
+
+def retrain_flags_sql(data_drift_sql: str) -> str:
+    return f"""
+SELECT d.symbol, d.model_name, d.ratio AS rmse_ratio, v.psi,
+       coalesce(d.ratio > 1.2, false) OR coalesce(v.psi > 0.2, false) AS retrain
+FROM ({MODEL_DRIFT_SQL}) d LEFT JOIN ({data_drift_sql}) v USING (symbol)"""
+
+
+DASHBOARD_DATA_SQL = f"""
+WITH listed AS (SELECT DISTINCT upper(trim(ticker)) AS symbol FROM watchlists
+                WHERE ticker IS NOT NULL AND trim(ticker) <> ''),
+best AS (SELECT symbol, model_name FROM ({SELECT_BEST_MODEL_SQL}) b WHERE is_best),
+lp AS (SELECT * EXCLUDE (rn) FROM (
+         SELECT *, upper(trim(symbol)) AS s,
+                row_number() OVER (PARTITION BY model_name, upper(trim(symbol)), origin_date, horizon
+                                   ORDER BY created_at DESC, prediction_id DESC) AS rn
+         FROM predictions) r WHERE rn = 1),
+orig AS (SELECT lp.s AS symbol, lp.model_name, max(lp.origin_date) AS o
+         FROM lp JOIN best ON lp.s = best.symbol AND lp.model_name = best.model_name GROUP BY ALL),
+actual AS (SELECT symbol, date, close FROM (
+             SELECT upper(trim(symbol)) AS symbol, date, close,
+                    row_number() OVER (PARTITION BY upper(trim(symbol)) ORDER BY date DESC) AS rn
+             FROM daily_bars) a WHERE rn <= 60)
+SELECT symbol, date, 'actual' AS kind, close AS value, CAST(NULL AS VARCHAR) AS model_name
+FROM actual WHERE symbol IN (SELECT symbol FROM listed)
+UNION ALL
+SELECT lp.s, lp.target_date, 'forecast', lp.predicted_close, lp.model_name
+FROM lp JOIN orig ON lp.s = orig.symbol AND lp.model_name = orig.model_name AND lp.origin_date = orig.o
+WHERE lp.s IN (SELECT symbol FROM listed)"""

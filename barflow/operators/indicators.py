@@ -173,8 +173,8 @@ def compute_indicators(bars: DataFrame, *, column: str = "close", spans: Sequenc
         change = F.col(value) - F.col("__prev_nn")
         first_changes = F.col("__k").between(1, p)
         out = out.withColumns({
-            "__gain": F.greatest(change, F.lit(0.0)),
-            "__loss": F.greatest(-change, F.lit(0.0)),
+            "__gain": F.when(change.isNotNull(), F.greatest(change, F.lit(0.0))),
+            "__loss": F.when(change.isNotNull(), F.greatest(-change, F.lit(0.0))),
         }).withColumns({
             "__g0": F.sum(F.when(first_changes, F.col("__gain"))).over(running) / p,
             "__l0": F.sum(F.when(first_changes, F.col("__loss"))).over(running) / p,
@@ -282,7 +282,7 @@ def extended_features(bars: DataFrame) -> DataFrame:
 
 _FRAMED_SQL = """
 WITH b AS (SELECT symbol, date, close, volume,
-                  CASE WHEN isnan(close) THEN NULL ELSE close END AS x FROM daily_bars)
+                  CASE WHEN (CAST(close AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE close END AS x FROM {source})
 SELECT symbol, date, close, volume, x,
        list(x) FILTER (WHERE x IS NOT NULL) OVER w_run AS xs,
        avg(x) OVER (w ROWS 19 PRECEDING) AS sma_20,
@@ -299,12 +299,17 @@ def _ema_sql(span: int) -> str:
             f"e + (2::DOUBLE / {span + 1}) * (v - e)) END")
 
 
-ALL_FEATURES_SQL = f"""
+def all_features_sql(source: str = "daily_bars") -> str:
+    """The feature table over ``source`` (a table, view or parenthesised query)."""
+    return f"""
 SELECT symbol, date, close, volume, ema_10, ema_12, ema_26, ema_12 - ema_26 AS macd,
        sma_20, std_20, sma_20 + 2 * std_20 AS upper_band, sma_20 - 2 * std_20 AS lower_band,
        prev_volume, (volume - prev_volume) / nullif(prev_volume, 0) * 100 AS volume_change_perc
 FROM (SELECT *, {_ema_sql(10)} AS ema_10, {_ema_sql(12)} AS ema_12, {_ema_sql(26)} AS ema_26
-      FROM ({_FRAMED_SQL}) f) e"""
+      FROM ({_FRAMED_SQL.format(source=source)}) f) e"""
+
+
+ALL_FEATURES_SQL = all_features_sql()
 
 EMA_SQL = f"SELECT symbol, date, close, ema_10 FROM ({ALL_FEATURES_SQL}) a"
 MACD_SQL = f"SELECT symbol, date, ema_12, ema_26, macd FROM ({ALL_FEATURES_SQL}) a"
@@ -316,14 +321,15 @@ VOLUME_CHANGE_SQL = (f"SELECT symbol, date, volume, prev_volume, volume_change_p
                      f"FROM ({ALL_FEATURES_SQL}) a")
 
 RETURNS_SQL = f"""
-SELECT symbol, date, close, x / nullif(lagged, 0) - 1 AS ret_1 FROM ({_FRAMED_SQL}) f"""
+SELECT symbol, date, close, x / nullif(lagged, 0) - 1 AS ret_1
+FROM ({_FRAMED_SQL.format(source="daily_bars")}) f"""
 
 RSI_SQL = f"""
 WITH g AS (
   SELECT symbol, date, close, x,
          list_transform(range(2, len(xs) + 1), lambda i: greatest(xs[i] - xs[i - 1], 0)) AS gains,
          list_transform(range(2, len(xs) + 1), lambda i: greatest(xs[i - 1] - xs[i], 0)) AS losses
-  FROM ({_FRAMED_SQL}) f),
+  FROM ({_FRAMED_SQL.format(source="daily_bars")}) f),
 s AS (
   SELECT *, CASE WHEN x IS NOT NULL AND len(gains) >= 14 THEN
               list_reduce(gains[15:], lambda a, v: a + (v - a) / 14, list_avg(gains[1:14])) END AS ag,

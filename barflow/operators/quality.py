@@ -280,3 +280,146 @@ def dedupe_stored_features(features: DataFrame) -> DataFrame:
     cols = [c for c in features.columns if c != "symbol"]
     return (features.withColumn("symbol", canonical_symbol("symbol"))
             .groupBy("symbol", *cols).agg(F.count(F.lit(1)).alias("copies")))
+
+
+# --- DuckDB statements of the reports (used by the tests) -----------------------
+
+_CONFORMED_SQL = """
+SELECT delivery_id, line_no, symbol AS raw_symbol, upper(trim(symbol)) AS symbol,
+       CAST("Date" AS DATE) AS date, "Open" AS open, "High" AS high, "Low" AS low,
+       "Close" AS close, "Volume" AS volume, fetched_at
+FROM feed"""
+
+QUALITY_REPORT_SQL = """
+SELECT symbol, count(*) AS rows, count(*) - count(DISTINCT date) AS duplicate_keys,
+       sum((open IS NULL OR (CAST(open AS VARCHAR) IN ('nan', '-nan')))::INT + (high IS NULL OR (CAST(high AS VARCHAR) IN ('nan', '-nan')))::INT
+           + (low IS NULL OR (CAST(low AS VARCHAR) IN ('nan', '-nan')))::INT + (close IS NULL OR (CAST(close AS VARCHAR) IN ('nan', '-nan')))::INT
+           + (volume IS NULL)::INT) AS missing_values,
+       count(*) FILTER (WHERE open <= 0 OR high <= 0 OR low <= 0 OR close <= 0) AS nonpositive_price_rows,
+       count(*) FILTER (WHERE volume < 0) AS negative_volume_rows,
+       count(*) FILTER (WHERE NOT ((CAST(open AS VARCHAR) IN ('nan', '-nan')) OR (CAST(high AS VARCHAR) IN ('nan', '-nan')) OR (CAST(low AS VARCHAR) IN ('nan', '-nan')) OR (CAST(close AS VARCHAR) IN ('nan', '-nan')))
+                        AND (open < low OR open > high OR close < low OR close > high))
+         AS out_of_range_rows
+FROM daily_bars GROUP BY symbol"""
+
+PROFILE_BARS_SQL = """
+WITH b AS (SELECT *, CASE WHEN (CAST(close AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE close END AS x FROM daily_bars)
+SELECT symbol, count(*) AS rows, min(date) AS first_date, max(date) AS last_date,
+       avg(x) AS close_mean, stddev_samp(x) AS close_std,
+       quantile_cont(x, 0.25) AS close_q1, quantile_cont(x, 0.5) AS close_median,
+       quantile_cont(x, 0.75) AS close_q3
+FROM b GROUP BY symbol"""
+
+_RULE_SQL = """
+CASE WHEN open IS NULL OR (CAST(open AS VARCHAR) IN ('nan', '-nan')) OR high IS NULL OR (CAST(high AS VARCHAR) IN ('nan', '-nan')) OR low IS NULL OR (CAST(low AS VARCHAR) IN ('nan', '-nan'))
+          OR close IS NULL OR (CAST(close AS VARCHAR) IN ('nan', '-nan')) OR volume IS NULL THEN 'missing_value'
+     WHEN open <= 0 OR high <= 0 OR low <= 0 OR close <= 0 THEN 'nonpositive_price'
+     WHEN volume < 0 THEN 'negative_volume'
+     WHEN high < low THEN 'high_below_low'
+     WHEN open < low OR open > high OR close < low OR close > high THEN 'outside_range'
+END"""
+
+QUARANTINE_BAD_BARS_SQL = f"""
+SELECT delivery_id, line_no, symbol, date, reason
+FROM (SELECT *, {_RULE_SQL} AS reason FROM ({_CONFORMED_SQL}) c) r WHERE reason IS NOT NULL"""
+
+CLEAN_BARS_SQL = f"""
+SELECT symbol, date, open, high, low, close, volume FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol, date
+                               ORDER BY fetched_at, delivery_id, line_no) AS rn
+  FROM ({_CONFORMED_SQL}) c WHERE {_RULE_SQL} IS NULL) g
+WHERE rn = 1"""
+
+CONFLICTING_COPIES_SQL = f"""
+SELECT symbol, date, count(*) AS copies, count(DISTINCT (open, high, low, close, volume)) AS variants,
+       first(close ORDER BY fetched_at, delivery_id, line_no) AS first_close,
+       first(volume ORDER BY fetched_at, delivery_id, line_no) AS first_volume,
+       last(close ORDER BY fetched_at, delivery_id, line_no) AS last_close,
+       last(volume ORDER BY fetched_at, delivery_id, line_no) AS last_volume
+FROM ({_CONFORMED_SQL}) c GROUP BY symbol, date
+HAVING count(DISTINCT (open, high, low, close, volume)) >= 2"""
+
+FEED_QUALITY_REPORT_SQL = f"""
+WITH c AS (
+  SELECT *, max(date) OVER (PARTITION BY symbol ORDER BY fetched_at, delivery_id, line_no
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max,
+         row_number() OVER (PARTITION BY symbol, date
+                            ORDER BY fetched_at, delivery_id, line_no) AS copy_no
+  FROM ({_CONFORMED_SQL}) c0),
+keys AS (
+  SELECT symbol, date, count(DISTINCT (open, high, low, close, volume)) AS variants,
+         bool_or(copy_no = 1 AND prior_max > date) AS late
+  FROM c GROUP BY symbol, date)
+SELECT s.symbol, s.rows, s.responses, k.keys, s.rows - k.keys AS extra_copies,
+       k.conflicting_keys, k.late_keys, s.raw_spellings
+FROM (SELECT symbol, count(*) AS rows, count(DISTINCT delivery_id) AS responses,
+             count(DISTINCT raw_symbol) AS raw_spellings FROM c GROUP BY symbol) s
+JOIN (SELECT symbol, count(*) AS keys, count(*) FILTER (WHERE variants > 1) AS conflicting_keys,
+             count(*) FILTER (WHERE late) AS late_keys FROM keys GROUP BY symbol) k USING (symbol)"""
+
+_TRADING_DAY_SQL = ("(isodow(d) <= 5 AND NOT ((month(d) = 1 AND day(d) = 1) "
+                    "OR (month(d) = 7 AND day(d) = 4) OR (month(d) = 12 AND day(d) = 25)))")
+
+GAP_REPORT_SQL = f"""
+WITH b AS (SELECT symbol, date, lag(date) OVER (PARTITION BY symbol ORDER BY date) AS prev_date
+           FROM daily_bars),
+g AS (SELECT symbol, prev_date, date,
+             CAST(len(list_filter(generate_series(prev_date + 1, date - 1, INTERVAL 1 DAY),
+                                  lambda d: {_TRADING_DAY_SQL})) AS INTEGER) AS missing_days
+      FROM b WHERE prev_date IS NOT NULL AND date - prev_date > 1)
+SELECT * FROM g WHERE missing_days > 0"""
+
+MISSED_LATE_BARS_SQL = f"""
+WITH latest AS (SELECT upper(trim(symbol)) AS symbol, max(date) AS latest_date
+                FROM daily_bars GROUP BY 1)
+SELECT c.symbol, c.date, count(*) AS copies, min(fetched_at) AS first_fetched_at
+FROM ({_CONFORMED_SQL}) c JOIN latest l ON c.symbol = l.symbol AND c.date <= l.latest_date
+WHERE NOT EXISTS (SELECT 1 FROM daily_bars b WHERE upper(trim(b.symbol)) = c.symbol
+                  AND b.date = c.date)
+GROUP BY c.symbol, c.date"""
+
+DAILY_COVERAGE_SQL = """
+SELECT date, count(DISTINCT symbol) AS symbols,
+       count(DISTINCT symbol) FILTER (WHERE close IS NOT NULL AND NOT (CAST(close AS VARCHAR) IN ('nan', '-nan'))) AS with_close
+FROM daily_bars GROUP BY date"""
+
+FEATURE_LAG_REPORT_SQL = """
+WITH listed AS (SELECT DISTINCT upper(trim(ticker)) AS symbol FROM watchlists
+                WHERE ticker IS NOT NULL AND trim(ticker) <> ''),
+b AS (SELECT DISTINCT upper(trim(symbol)) AS symbol, date FROM daily_bars),
+f AS (SELECT DISTINCT upper(trim(symbol)) AS symbol, date FROM stored_features)
+SELECT b.symbol, max(b.date) AS last_bar_date,
+       (SELECT max(date) FROM f WHERE f.symbol = b.symbol) AS last_feature_date,
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM f WHERE f.symbol = b.symbol
+                                          AND f.date = b.date)) AS bars_without_features
+FROM b WHERE b.symbol IN (SELECT symbol FROM listed) GROUP BY b.symbol"""
+
+SYMBOL_COVERAGE_SQL = """
+WITH s AS (
+  SELECT upper(trim(ticker)) AS symbol, 'l' AS src FROM watchlists
+  UNION ALL SELECT upper(trim(symbol)), 'd' FROM feed
+  UNION ALL SELECT upper(trim(symbol)), 's' FROM daily_bars
+  UNION ALL SELECT upper(trim(symbol)), 'f' FROM stored_features)
+SELECT symbol, bool_or(src = 'l') AS listed, bool_or(src = 'd') AS delivered,
+       bool_or(src = 's') AS stored, bool_or(src = 'f') AS featured
+FROM s WHERE symbol IS NOT NULL AND symbol <> '' GROUP BY symbol"""
+
+DEDUPE_STORED_FEATURES_SQL = """
+SELECT upper(trim(symbol)) AS symbol, date, close, volume, ema_10, ema_12, ema_26, macd,
+       sma_20, std_20, upper_band, lower_band, prev_volume, volume_change_perc, count(*) AS copies
+FROM stored_features GROUP BY ALL"""
+
+
+def stale_feature_rows_sql(all_features_sql: str) -> str:
+    cols = INDICATOR_COLUMNS
+    diffs = " + ".join(
+        f"(NOT coalesce((s.{c} IS NULL AND r.{c} IS NULL) OR ((CAST(s.{c} AS VARCHAR) IN ('nan', '-nan')) AND (CAST(r.{c} AS VARCHAR) IN ('nan', '-nan'))) "
+        f"OR (NOT (CAST(s.{c} AS VARCHAR) IN ('nan', '-nan')) AND NOT (CAST(r.{c} AS VARCHAR) IN ('nan', '-nan')) "
+        f"AND abs(s.{c} - r.{c}) <= 1e-4 * greatest(1, abs(r.{c}))), false))::INT"
+        for c in cols)
+    return f"""
+SELECT s.symbol, s.date, count(*) AS copies, CAST(max({diffs}) AS INTEGER) AS mismatched_columns,
+       max({diffs}) > 0 AS stale
+FROM (SELECT * REPLACE (upper(trim(symbol)) AS symbol) FROM stored_features) s
+JOIN ({all_features_sql}) r ON s.symbol = r.symbol AND s.date = r.date
+GROUP BY s.symbol, s.date"""

@@ -351,3 +351,57 @@ def dedupe_stored_features(features: DataFrame, target: str | None,
         return out
     write_new_table(out, target, tuple(sources))
     return out.sparkSession.read.schema(out.schema).parquet(target)
+
+
+# --- DuckDB statements of what the feature jobs return (used by the tests) ------
+
+def _feature_jobs_sql():
+    from barflow.operators.indicators import all_features_sql
+    from barflow.operators.ingest import (
+        FIRST_ARRIVAL_SQL, LISTED_SYMBOLS_SQL, NEXT_FETCH_WINDOW_SQL, TOUCH_ON_UPDATE_SQL,
+        WINNING_CORRECTIONS_SQL,
+    )
+    stored_key = ("NOT EXISTS (SELECT 1 FROM stored_features s WHERE upper(trim(s.symbol)) = a.symbol "
+                  "AND s.date = a.date)")
+    append_new = f"SELECT * FROM ({all_features_sql()}) a WHERE {stored_key}"
+    update = f"{append_new} AND a.symbol IN ({LISTED_SYMBOLS_SQL})"
+    incremental = f"""
+SELECT a.* FROM ({all_features_sql()}) a
+LEFT JOIN (SELECT upper(trim(symbol)) AS symbol, max(date) AS cut FROM stored_features GROUP BY 1) c
+  USING (symbol)
+WHERE c.cut IS NULL OR a.date > c.cut"""
+    rebuild = f"""
+SELECT * FROM ({all_features_sql(f"({TOUCH_ON_UPDATE_SQL})")}) a
+WHERE symbol IN (SELECT s FROM ({WINNING_CORRECTIONS_SQL}) w)"""
+    bars_after = f"""(
+  SELECT * FROM daily_bars
+  UNION ALL
+  SELECT f.symbol, f.date, f.open, f.high, f.low, f.close, f.volume,
+         TIMESTAMP '2027-01-04 07:00:00', TIMESTAMP '2027-01-04 07:00:00'
+  FROM ({FIRST_ARRIVAL_SQL}) f JOIN ({NEXT_FETCH_WINDOW_SQL}) w USING (symbol)
+  WHERE w.start_date IS NULL OR (f.date >= w.start_date AND f.date < w.end_date))"""
+    morning = f"""
+WITH w AS ({NEXT_FETCH_WINDOW_SQL}),
+bars2 AS (SELECT * FROM {bars_after} b),
+added AS (SELECT upper(trim(symbol)) AS symbol, count(*) AS n FROM bars2
+          WHERE created_at = TIMESTAMP '2027-01-04 07:00:00'
+            AND NOT EXISTS (SELECT 1 FROM daily_bars d WHERE d.symbol = bars2.symbol AND d.date = bars2.date)
+          GROUP BY 1),
+newf AS (SELECT * FROM ({all_features_sql("bars2")}) a
+         WHERE {stored_key} AND a.symbol IN ({LISTED_SYMBOLS_SQL})),
+feats2 AS (SELECT upper(trim(symbol)) AS symbol, date FROM stored_features
+           UNION ALL SELECT symbol, date FROM newf),
+ds AS (SELECT upper(trim(b.symbol)) AS symbol, count(*) AS n FROM bars2 b
+       JOIN feats2 f ON upper(trim(b.symbol)) = f.symbol AND b.date = f.date GROUP BY 1)
+SELECT w.symbol,
+       CASE WHEN w.latest_date IS NULL THEN 'Backfilled'
+            WHEN coalesce(added.n, 0) = 0 THEN 'Empty' ELSE 'Success' END AS status,
+       coalesce(added.n, 0) AS bars_added,
+       (SELECT count(*) FROM newf WHERE newf.symbol = w.symbol) AS features_added,
+       coalesce(ds.n, 0) AS dataset_rows
+FROM w LEFT JOIN added USING (symbol) LEFT JOIN ds USING (symbol)"""
+    return append_new, update, incremental, rebuild, morning
+
+
+(APPEND_NEW_FEATURES_SQL, UPDATE_FEATURES_SQL, INCREMENTAL_FEATURES_SQL,
+ REBUILD_SYMBOL_FEATURES_SQL, MORNING_REFRESH_SQL) = _feature_jobs_sql()

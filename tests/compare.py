@@ -12,6 +12,11 @@ TABLES = ["feed", "daily_bars", "stored_features", "bar_corrections", "predictio
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
+    """DuckDB with a view per table over its Parquet file.
+
+    The statements test NaN by its text form: over Parquet files DuckDB
+    folds ``isnan`` to false from file statistics that ignore NaN.
+    """
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
