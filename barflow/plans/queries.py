@@ -456,3 +456,21 @@ def forward_select(spark: SparkSession, tables_dir: str) -> DataFrame:
     candidates = [c for c in schemas.INDICATOR_COLUMNS if c != "prev_volume"] + ["rsi_14", "ret_1"]
     return forecast.forward_select(feats, candidates)
 
+
+
+# --- streaming ------------------------------------------------------------------------
+
+def stream_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the streaming feature job over the stored bars landed in ``tables_dir``."""
+    from barflow import streaming
+    bars = streaming.read_landed(spark, tables_dir, schemas.BARS, "daily_bars.parquet")
+    work = new_work_dir(spark, "stream-features")
+    return streaming.run_to_table(streaming.stream_features(bars), f"{work}/table", f"{work}/checkpoint")
+
+
+def stream_bars_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the streaming ingest over the vendor responses landed in ``tables_dir``."""
+    from barflow import streaming
+    feed = streaming.read_landed(spark, tables_dir, schemas.FEED, "feed.parquet")
+    work = new_work_dir(spark, "stream-bars")
+    return streaming.run_to_table(streaming.stream_bars_ingest(feed), f"{work}/table", f"{work}/checkpoint")
