@@ -6,10 +6,10 @@ bins span the baseline's [min, max]; values outside fall into the end bins.
 Shares are floored at 1e-6 so empty bins stay finite, and
 ``psi = sum((cur - base) * ln(cur / base))``.
 
-Plan: one window partitioned by the group (row numbers and baseline range
-for every value column at once), then one aggregation on the same
-partitioning with a conditional count per side and bin.  No value list is
-ever collected.
+Plan: one shuffle on the group.  Row numbers mark the current rows, each
+row is unpivoted into one row per value column, and every later window and
+aggregation is keyed by (group, column, ...), which the group's hash
+partitioning already satisfies.  No value list is ever collected.
 """
 
 from __future__ import annotations
@@ -29,45 +29,42 @@ def psi_by_group(df: DataFrame, group: Sequence[str], order: str, values: Sequen
     """Long-format PSI per group and value column.
 
     Returns ``*group, feature, baseline_rows, current_rows, psi``; ``psi`` is
-    NULL when a side has no value or the baseline has a single value.
+    NULL when a side has no value or the baseline has a single value.  A bin
+    empty on both sides adds exactly 0, so only observed bins are summed.
     """
     group = list(group)
+    keys = [*group, "feature"]
     newest_first = Window.partitionBy(*group).orderBy(F.col(order).desc())
-    whole = Window.partitionBy(*group)
-    out = df.select(*group, order, *[nan_to_null(F.col(v).cast("double")).alias(v) for v in values])
-    out = out.withColumn("__current", F.row_number().over(newest_first) <= recent_rows)
-    lo_hi = {}
-    for v in values:
-        base = F.when(~F.col("__current"), F.col(v))
-        lo_hi[f"__lo_{v}"] = F.min(base).over(whole)
-        lo_hi[f"__hi_{v}"] = F.max(base).over(whole)
-    out = out.withColumns(lo_hi)
-    aggs = []
-    for v in values:
-        lo, hi = F.col(f"__lo_{v}"), F.col(f"__hi_{v}")
-        raw_bin = F.floor(bins * (F.col(v) - lo) / (hi - lo))
-        # greatest/least skip NULLs, so a missing value must be kept out explicitly.
-        bin_ = F.when(F.col(v).isNotNull() & (hi > lo),
-                      F.least(F.greatest(raw_bin, F.lit(0)), F.lit(bins - 1)))
-        aggs += [F.count_if(~F.col("__current") & F.col(v).isNotNull()).alias(f"{v}__nb"),
-                 F.count_if(F.col("__current") & F.col(v).isNotNull()).alias(f"{v}__nc"),
-                 F.max(hi > lo).alias(f"{v}__spread")]
-        for side, flag in (("b", ~F.col("__current")), ("c", F.col("__current"))):
-            for i in range(bins):
-                aggs.append(F.count_if(flag & (bin_ == i)).alias(f"{v}__{side}{i}"))
-    counts = out.groupBy(*group).agg(*aggs)
-    rows = []
-    for v in values:
-        nb, nc = F.col(f"{v}__nb"), F.col(f"{v}__nc")
-        total = F.lit(0.0)
-        for i in range(bins):
-            b = F.greatest(F.col(f"{v}__b{i}") / nb, F.lit(FLOOR))
-            c = F.greatest(F.col(f"{v}__c{i}") / nc, F.lit(FLOOR))
-            total = total + (c - b) * F.log(c / b)
-        valid = (nb > 0) & (nc > 0) & F.coalesce(F.col(f"{v}__spread"), F.lit(False))
-        rows.append(F.struct(F.lit(v).alias("feature"), nb.alias("baseline_rows"),
-                             nc.alias("current_rows"), F.when(valid, total).alias("psi")))
-    return counts.select(*group, F.explode(F.array(*rows)).alias("r")).select(*group, "r.*")
+    marked = (df.select(*group, order, *[nan_to_null(F.col(v).cast("double")).alias(v) for v in values])
+              .withColumn("__current", F.row_number().over(newest_first) <= recent_rows))
+    cells = F.array(*[F.struct(F.lit(v).alias("feature"), F.col(v).alias("v")) for v in values])
+    long = (marked.select(*group, "__current", F.explode(cells).alias("__e"))
+            .select(*group, "__current", "__e.feature", "__e.v"))
+    current, value = F.col("__current"), F.col("v")
+    per_feature = Window.partitionBy(*keys)
+    baseline = F.when(~current, value)
+    long = long.withColumns({"__lo": F.min(baseline).over(per_feature),
+                             "__hi": F.max(baseline).over(per_feature)})
+    lo, hi = F.col("__lo"), F.col("__hi")
+    raw_bin = F.floor(bins * (value - lo) / (hi - lo))
+    # greatest/least skip NULLs, so a missing value must be kept out explicitly.
+    bin_ = F.when(value.isNotNull() & (hi > lo), F.least(F.greatest(raw_bin, F.lit(0)), F.lit(bins - 1)))
+    per_bin = long.groupBy(*keys, bin_.alias("bin")).agg(
+        F.count_if(~current & value.isNotNull()).alias("cb"),
+        F.count_if(current & value.isNotNull()).alias("cc"),
+        F.max(hi > lo).alias("spread"))
+    totals = Window.partitionBy(*keys)
+    per_bin = per_bin.withColumns({"nb": F.sum("cb").over(totals), "nc": F.sum("cc").over(totals)})
+    b = F.greatest(F.col("cb") / F.col("nb"), F.lit(FLOOR))
+    c = F.greatest(F.col("cc") / F.col("nc"), F.lit(FLOOR))
+    term = F.when(F.col("bin").isNotNull(), (c - b) * F.log(c / b))
+    out = per_bin.groupBy(*keys).agg(
+        F.first("nb").alias("baseline_rows"), F.first("nc").alias("current_rows"),
+        F.sum(term).alias("total"), F.max("spread").alias("spread"))
+    valid = ((F.col("baseline_rows") > 0) & (F.col("current_rows") > 0)
+             & F.coalesce(F.col("spread"), F.lit(False)))
+    return out.select(*keys, F.col("baseline_rows").cast("long"), F.col("current_rows").cast("long"),
+                      F.when(valid, F.col("total")).alias("psi"))
 
 
 def data_drift(bars: DataFrame, recent_rows: int = 60) -> DataFrame:

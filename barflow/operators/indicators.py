@@ -41,9 +41,11 @@ from barflow.functions import nan_to_null
 
 KEY = "symbol"
 ORDER = "date"
-BLOCK_ROWS = 64
+BLOCK_ROWS = 256
 # Weights below this are treated as exactly zero (far below double epsilon).
 NEGLIGIBLE_WEIGHT = 1e-30
+# Largest in-block scale factor w**-(B-1) allowed, as a natural log (e**300).
+MAX_LOG_SCALE = 300.0
 
 FEATURE_OUTPUT = [
     "symbol", "date", "close", "volume", "ema_10", "ema_12", "ema_26", "macd",
@@ -81,7 +83,12 @@ def smooth(df: DataFrame, recurrences: Sequence[Recurrence], index: str, marker:
     input; rows without input repeat the previous number, -1 before the
     first).  ``marker`` is true on rows that carry input.
     """
-    B = block_rows
+    for r in recurrences:
+        if not 0.0 < r.alpha < 1.0:
+            raise ValueError(f"smoothing factor of {r.name} must be in (0, 1), got {r.alpha}")
+    # Keep w**-(B-1) far from overflow for the fastest-decaying recurrence.
+    steepest = max(-math.log1p(-r.alpha) for r in recurrences)
+    B = max(2, min(block_rows, int(MAX_LOG_SCALE / steepest) + 1))
     blk, off = "__blk", "__off"
     out = (df.withColumn(blk, F.floor(F.col(index) / B).cast("long"))
              .withColumn(off, (F.col(index) - F.col(blk) * B).cast("int")))
