@@ -138,45 +138,69 @@ def conflicting_copies(conformed: DataFrame) -> DataFrame:
                 F.col("last.volume").alias("last_volume")))
 
 
-def late_keys(conformed: DataFrame) -> DataFrame:
-    """Per (symbol, date), whether its first copy arrived after a later date.
-
-    A key is late when some row that arrived before its first copy carried
-    a later date.  "Before" spans earlier responses (a running maximum over
-    the symbol's responses, one row per response) and earlier lines of the
-    same response (a running maximum within the response).  No step orders
-    all of a symbol's lines in one task.
-    """
-    lines = conformed.select("symbol", "date", *ARRIVAL)
+def _lines_with_prior(feed: DataFrame) -> DataFrame:
+    """Conformed lines with the latest date seen earlier in the same response."""
+    lines = feed.select("delivery_id", "line_no", "fetched_at", F.col("symbol").alias("raw"),
+                        canonical_symbol("symbol").alias("symbol"), F.to_date("Date").alias("date"),
+                        *[F.col(c.capitalize()).alias(c) for c in PRICES], F.col("Volume").alias("volume"))
     in_response = Window.partitionBy("delivery_id").orderBy("line_no").rowsBetween(
         Window.unboundedPreceding, -1)
-    lines = lines.withColumn("line_prior", F.max("date").over(in_response))
+    return lines.withColumn("line_prior", F.max("date").over(in_response))
+
+
+def _response_prior(lines: DataFrame) -> DataFrame:
+    """Per response: the latest date any earlier response of its symbol carried.
+
+    One row per response, so the per-symbol running maximum orders
+    responses, not lines; a symbol's responses are bounded by its polls.
+    """
     responses = lines.groupBy("symbol", "fetched_at", "delivery_id").agg(F.max("date").alias("dmax"))
     by_arrival = Window.partitionBy("symbol").orderBy("fetched_at", "delivery_id").rowsBetween(
         Window.unboundedPreceding, -1)
-    responses = responses.select("delivery_id", F.max("dmax").over(by_arrival).alias("response_prior"))
+    return responses.select("delivery_id", F.max("dmax").over(by_arrival).alias("response_prior"))
+
+
+def late_keys(feed: DataFrame) -> DataFrame:
+    """Per (symbol, date), whether its first copy arrived after a later date.
+
+    A key is late when some line that arrived before its first copy carried
+    a later date: either an earlier response of the symbol or an earlier
+    line of the same response.  No step orders all of a symbol's lines in
+    one task.
+    """
+    lines = _lines_with_prior(feed)
     firsts = lines.groupBy(*KEY).agg(earliest(ARRIVAL, ["line_prior"]).alias("f")).select(
         *KEY, F.col("f.delivery_id").alias("delivery_id"), F.col("f.line_prior").alias("line_prior"))
     prior = F.greatest("line_prior", "response_prior")
-    return (firsts.join(responses, "delivery_id", "left")
+    return (firsts.join(_response_prior(lines), "delivery_id", "left")
             .select(*KEY, F.coalesce(prior > F.col("date"), F.lit(False)).alias("late")))
 
 
-def feed_quality_report(feed: DataFrame, conformed: DataFrame) -> DataFrame:
-    """Per-symbol feed health: responses, repeated, conflicting and late keys."""
-    raw = feed.select(canonical_symbol("symbol").alias("symbol"), F.col("symbol").alias("raw"),
-                      "delivery_id")
-    per_symbol = raw.groupBy("symbol").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.countDistinct("delivery_id").alias("responses"),
-        F.countDistinct("raw").alias("raw_spellings"))
-    per_key = (conformed.groupBy(*KEY).agg(F.countDistinct(F.struct(*OHLCV)).alias("variants"))
-               .join(late_keys(conformed), KEY))
-    keys = per_key.groupBy("symbol").agg(
-        F.count(F.lit(1)).alias("keys"),
-        F.count_if(F.col("variants") > 1).alias("conflicting_keys"),
-        F.count_if("late").alias("late_keys"))
-    return (per_symbol.join(keys, "symbol")
+def feed_quality_report(feed: DataFrame) -> DataFrame:
+    """Per-symbol feed health: responses, repeated, conflicting and late keys.
+
+    The lines are shuffled once by response (for the in-response running
+    maximum) and once, pre-aggregated, by key.  A key's copies conflict when
+    the smallest and largest value tuples differ, which needs no DISTINCT.
+    Everything after that works on one row per response, key or symbol.
+    """
+    lines = _lines_with_prior(feed)
+    values = F.struct(*OHLCV)
+    per_key = lines.groupBy(*KEY).agg(
+        F.count(F.lit(1)).alias("copies"),
+        (~F.min(values).eqNullSafe(F.max(values))).alias("conflicting"),
+        earliest(ARRIVAL, ["line_prior"]).alias("f"))
+    prior = F.greatest(F.col("f.line_prior"), F.col("response_prior"))
+    keyed = (per_key.join(_response_prior(lines), F.col("f.delivery_id") == F.col("delivery_id"), "left")
+             .select("symbol", "copies", "conflicting",
+                     F.coalesce(prior > F.col("date"), F.lit(False)).alias("late")))
+    keys = keyed.groupBy("symbol").agg(
+        F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("keys"),
+        F.count_if("conflicting").alias("conflicting_keys"), F.count_if("late").alias("late_keys"))
+    spellings = (lines.groupBy("symbol", "delivery_id", "raw").agg(F.count(F.lit(1)).alias("n"))
+                 .groupBy("symbol").agg(F.countDistinct("delivery_id").alias("responses"),
+                                        F.countDistinct("raw").alias("raw_spellings")))
+    return (keys.join(spellings, "symbol")
             .select("symbol", "rows", "responses", "keys",
                     (F.col("rows") - F.col("keys")).alias("extra_copies"),
                     "conflicting_keys", "late_keys", "raw_spellings"))

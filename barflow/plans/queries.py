@@ -358,8 +358,7 @@ def quarantine_bad_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    feed = Tables(spark, tables_dir).feed()
-    return quality.feed_quality_report(feed, ingest.conform_bars(feed))
+    return quality.feed_quality_report(Tables(spark, tables_dir).feed())
 
 
 def conflicting_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
