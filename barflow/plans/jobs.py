@@ -36,7 +36,17 @@ def _append_if_any(rows: DataFrame, path: str | None) -> bool:
 
 
 def _refuse_stored_keys(rows: DataFrame, bars: DataFrame) -> None:
-    clash = rows.select(*KEY).join(ingest.stored_keys(bars), KEY, "left_semi")
+    """Raise if any key of the (materialised) ``rows`` is already stored.
+
+    Only stored rows dated on or after the earliest new date can clash, so
+    the check reads the stored keys through that date filter, which Parquet
+    applies to its row-group statistics instead of scanning all history.
+    """
+    earliest_new = rows.agg(F.min("date")).first()[0]
+    if earliest_new is None:
+        return
+    recent = ingest.stored_keys(bars.where(F.col("date") >= F.lit(earliest_new)))
+    clash = rows.select(*KEY).join(recent, KEY, "left_semi")
     if not clash.isEmpty():
         raise ingest.AppendConflictError(clash.count())
 
@@ -75,7 +85,7 @@ def refresh_bars(bars: DataFrame, feed: DataFrame, listed: DataFrame, target: st
     fetch windows are one small row per listed symbol and are broadcast
     after a size check; the feed is never shuffled to find them.
     """
-    windows = bounded_broadcast(ingest.next_fetch_window(bars, listed, as_of))
+    windows = bounded_broadcast(materialize(ingest.next_fetch_window(bars, listed, as_of)))
     candidates = ingest.rows_in_window(ingest.conform_bars(feed), windows)
     added = materialize(ingest.stamp_audit(ingest.first_arrival(candidates, keep=()), batch_ts)
                         .select(*BAR_COLUMNS))

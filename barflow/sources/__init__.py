@@ -6,12 +6,12 @@ from barflow.sources.tables import (
     read_stored_features, read_table, read_watchlists, table_path,
 )
 from barflow.sources.universe import (
-    bounded_broadcast, listed_symbols, scope_to_symbols, symbol_universe,
+    bounded_broadcast, listed_symbols, read_ticker_map, scope_to_symbols, symbol_universe,
 )
 
 __all__ = [
     "append_rows", "materialize", "write_new_table", "read_bars", "read_corrections",
     "read_feed", "read_if_exists", "read_predictions", "read_stored_features",
     "read_table", "read_watchlists", "table_path", "bounded_broadcast",
-    "listed_symbols", "scope_to_symbols", "symbol_universe",
+    "listed_symbols", "read_ticker_map", "scope_to_symbols", "symbol_universe",
 ]

@@ -27,12 +27,24 @@ def _as_list(paths: Paths) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
-def read_table(spark: SparkSession, paths: Paths, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(*_as_list(paths))
+def read_table(spark: SparkSession, paths: Paths, schema: StructType, fmt: str = "parquet",
+               **options: str) -> DataFrame:
+    """Read ``paths`` as one table of ``schema``.
+
+    ``fmt`` is any file source (``parquet``, ``csv``, ``json``, ``orc``);
+    the schema is always the declared one, never inferred.
+    """
+    if fmt == "parquet" and not options:
+        return spark.read.schema(schema).parquet(*_as_list(paths))
+    reader = spark.read.schema(schema).format(fmt)
+    if fmt == "csv":
+        reader = reader.option("header", "true")
+    return reader.options(**options).load(_as_list(paths))
 
 
-def read_feed(spark: SparkSession, paths: Paths) -> DataFrame:
-    return read_table(spark, paths, schemas.FEED)
+def read_feed(spark: SparkSession, paths: Paths, fmt: str = "parquet", **options: str) -> DataFrame:
+    """Landed vendor responses, in whatever file format they landed."""
+    return read_table(spark, paths, schemas.FEED, fmt, **options)
 
 
 def read_bars(spark: SparkSession, paths: Paths) -> DataFrame:

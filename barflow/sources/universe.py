@@ -7,8 +7,9 @@ The universe is the set of canonical, non-empty tickers of all lists.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StringType, StructField, StructType
 
 from barflow.functions import canonical_symbol
 
@@ -22,6 +23,22 @@ def _canonical_tickers(watchlists: DataFrame) -> DataFrame:
             .where(F.col("symbol").isNotNull() & (F.col("symbol") != "")))
 
 
+# A ticker file: {"ticker": {"0": "AAPL", "1": "TSLA", ...}} (position -> ticker).
+TICKER_MAP = StructType([StructField("ticker", MapType(StringType(), StringType()))])
+
+
+def read_ticker_map(spark: SparkSession, path: str, list_name: str = "tickers") -> DataFrame:
+    """A JSON ticker file as watchlist rows (``list_name``, ``slot``, ``ticker``).
+
+    The file holds one object whose ``ticker`` field maps list positions to
+    tickers; it is read with a declared map schema and exploded, so the
+    result scopes jobs exactly like a watchlist table.
+    """
+    return (spark.read.schema(TICKER_MAP).option("multiLine", "true").json(path)
+            .select(F.explode("ticker").alias("slot", "ticker"))
+            .select(F.lit(list_name).alias("list_name"), "slot", "ticker"))
+
+
 def symbol_universe(watchlists: DataFrame) -> DataFrame:
     """One row per listed symbol with its number of lists and entries."""
     return (_canonical_tickers(watchlists).groupBy("symbol")
