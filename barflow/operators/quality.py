@@ -206,6 +206,29 @@ def feed_quality_report(feed: DataFrame) -> DataFrame:
                     "conflicting_keys", "late_keys", "raw_spellings"))
 
 
+def corporate_actions(feed: DataFrame) -> DataFrame:
+    """Dividends and stock splits the vendor reported, one row per (symbol, date).
+
+    Splits and dividends break the continuity of unadjusted closes, and so
+    of every indicator built on them; this lists where they happen.  Values
+    come from the earliest-arriving copy that carries an action; ``agree``
+    says whether every such copy reports the same pair.  Pre-aggregated per
+    key, like the other feed reports.
+    """
+    lines = feed.select(canonical_symbol("symbol").alias("symbol"), F.to_date("Date").alias("date"),
+                        *ARRIVAL, F.col("Dividends").alias("dividend"),
+                        F.col("Stock_Splits").alias("split"))
+    has_action = (F.col("dividend") != 0) | (F.col("split") != 0)
+    action = F.when(has_action, F.struct(*ARRIVAL, "dividend", "split"))
+    pair = F.when(has_action, F.struct("dividend", "split"))
+    return (lines.groupBy(*KEY).agg(
+        F.count(F.lit(1)).alias("copies"), F.count_if(has_action).alias("action_copies"),
+        F.min(action).alias("first"), F.min(pair).alias("lo"), F.max(pair).alias("hi"))
+        .where(F.col("action_copies") > 0)
+        .select(*KEY, F.col("first.dividend").alias("dividend"), F.col("first.split").alias("split"),
+                "copies", "action_copies", F.col("lo").eqNullSafe(F.col("hi")).alias("agree")))
+
+
 def gap_report(bars: DataFrame) -> DataFrame:
     """Bars that follow their previous stored bar with trading days missing."""
     w = Window.partitionBy("symbol").orderBy("date")
@@ -384,6 +407,18 @@ JOIN (SELECT symbol, count(*) AS keys, count(*) FILTER (WHERE variants > 1) AS c
 _TRADING_DAY_SQL = ("(isodow(d) <= 5 AND NOT ((month(d) = 1 AND day(d) = 1) "
                     "OR (month(d) = 7 AND day(d) = 4) OR (month(d) = 12 AND day(d) = 25)))")
 
+CORPORATE_ACTIONS_SQL = """
+WITH c AS (SELECT upper(trim(symbol)) AS symbol, CAST("Date" AS DATE) AS date, fetched_at, delivery_id,
+                  line_no, "Dividends" AS dividend, "Stock_Splits" AS split,
+                  "Dividends" <> 0 OR "Stock_Splits" <> 0 AS has_action
+           FROM feed)
+SELECT symbol, date,
+       first(dividend ORDER BY fetched_at, delivery_id, line_no) FILTER (WHERE has_action) AS dividend,
+       first(split ORDER BY fetched_at, delivery_id, line_no) FILTER (WHERE has_action) AS split,
+       count(*) AS copies, count(*) FILTER (WHERE has_action) AS action_copies,
+       count(DISTINCT (dividend, split)) FILTER (WHERE has_action) = 1 AS agree
+FROM c GROUP BY symbol, date HAVING count(*) FILTER (WHERE has_action) > 0"""
+
 GAP_REPORT_SQL = f"""
 WITH b AS (SELECT symbol, date, lag(date) OVER (PARTITION BY symbol ORDER BY date) AS prev_date
            FROM daily_bars),

@@ -361,6 +361,10 @@ def feed_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.feed_quality_report(Tables(spark, tables_dir).feed())
 
 
+def corporate_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.corporate_actions(Tables(spark, tables_dir).feed())
+
+
 def conflicting_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.conflicting_copies(ingest.conform_bars(Tables(spark, tables_dir).feed()))
 

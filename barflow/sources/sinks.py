@@ -35,4 +35,7 @@ def materialize(df: DataFrame) -> DataFrame:
     a local checkpoint, so a check and a later write of the same rows see
     the same data even if the cluster loses nodes in between.
     """
+    from barflow.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)

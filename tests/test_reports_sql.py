@@ -20,6 +20,7 @@ CASES = [
     ("clean_bars", q.clean_bars, qa.CLEAN_BARS_SQL, ["symbol", "date"]),
     ("conflicting_copies", q.conflicting_copies, qa.CONFLICTING_COPIES_SQL, ["symbol", "date"]),
     ("feed_quality_report", q.feed_quality_report, qa.FEED_QUALITY_REPORT_SQL, ["symbol"]),
+    ("corporate_actions", q.corporate_actions, qa.CORPORATE_ACTIONS_SQL, ["symbol", "date"]),
     ("gap_report", q.gap_report, qa.GAP_REPORT_SQL, ["symbol", "date"]),
     ("missed_late_bars", q.missed_late_bars, qa.MISSED_LATE_BARS_SQL, ["symbol", "date"]),
     ("daily_coverage", q.daily_coverage, qa.DAILY_COVERAGE_SQL, ["date"]),
