@@ -146,19 +146,27 @@ def latest_predictions(predictions: DataFrame) -> DataFrame:
             .select(*RERUN_KEY, *[F.col(f"r.{c}") for c in values], F.col("r.created_at")))
 
 
-def forecast_actuals(predictions: DataFrame, bars: DataFrame) -> DataFrame:
-    """Each latest forecast beside the actual close of its target day."""
+def forecast_actuals(predictions: DataFrame, bars: DataFrame,
+                     latest_runs: DataFrame | None = None) -> DataFrame:
+    """Each latest forecast beside the actual close of its target day.
+
+    ``latest_runs`` may pass an already deduplicated frame
+    (:func:`latest_predictions`) so that several reports share one shuffle.
+    """
     actual = bars.select(canonical_symbol("symbol").alias("symbol"),
                          F.col("date").alias("target_date"), F.col("close").alias("actual_close"))
     error = F.when(usable("predicted_close") & usable("actual_close"),
                    F.col("predicted_close") - F.col("actual_close"))
-    return (latest_predictions(predictions).join(actual, ["symbol", "target_date"], "left")
+    runs = latest_runs if latest_runs is not None else latest_predictions(predictions)
+    return (runs.join(actual, ["symbol", "target_date"], "left")
             .select("prediction_id", "model_name", "symbol", "origin_date", "horizon",
                     "target_date", "predicted_close", "actual_close", error.alias("error")))
 
 
-def scored_predictions(predictions: DataFrame, bars: DataFrame) -> DataFrame:
-    return forecast_actuals(predictions, bars).where(F.col("error").isNotNull())
+def scored_predictions(predictions: DataFrame, bars: DataFrame,
+                       latest_runs: DataFrame | None = None) -> DataFrame:
+    """Latest forecasts whose prediction and actual both exist (not NaN)."""
+    return forecast_actuals(predictions, bars, latest_runs).where(F.col("error").isNotNull())
 
 
 def _error_stats(err: str = "error") -> list[Column]:
@@ -216,9 +224,11 @@ def retrain_flags(drift: DataFrame, volume_psi: DataFrame, ratio_limit: float =
                          flag.alias("retrain"))
 
 
-def best_model_forecasts(predictions: DataFrame, best: DataFrame) -> DataFrame:
+def best_model_forecasts(predictions: DataFrame, best: DataFrame,
+                         latest_runs: DataFrame | None = None) -> DataFrame:
     """The best model's forecasts from its latest origin, per symbol and horizon."""
-    latest_runs = latest_predictions(predictions)
+    if latest_runs is None:
+        latest_runs = latest_predictions(predictions)
     chosen = best.where("is_best").select("symbol", "model_name")
     runs = latest_runs.join(chosen, ["symbol", "model_name"])
     newest = runs.groupBy("symbol", "model_name").agg(F.max("origin_date").alias("origin_date"))

@@ -447,8 +447,9 @@ def dashboard_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     actual = datasets.latest_rows(bars.select("symbol", "date", "close"), 60).select(
         "symbol", "date", F.lit("actual").alias("kind"), F.col("close").alias("value"),
         F.lit(None).cast("string").alias("model_name"))
-    best = forecast.select_best_model(forecast.scored_predictions(t.predictions(), t.bars()))
-    fc = (forecast.best_model_forecasts(t.predictions(), best).join(listed, "symbol", "left_semi")
+    runs = forecast.latest_predictions(t.predictions())
+    best = forecast.select_best_model(forecast.scored_predictions(None, t.bars(), runs))
+    fc = (forecast.best_model_forecasts(None, best, runs).join(listed, "symbol", "left_semi")
           .select("symbol", F.col("target_date").alias("date"), F.lit("forecast").alias("kind"),
                   F.col("predicted_close").alias("value"), "model_name"))
     return actual.unionByName(fc)
