@@ -294,8 +294,9 @@ def forward_select(features: DataFrame, candidates: Sequence[str], holdout_share
 
     Complete rows (target and every candidate usable) are split by date:
     the last ``holdout_share`` of each symbol's rows are held out.  Spark
-    aggregates the Gram matrices of ``[1, x..., y]`` for both parts per
-    symbol; the selection itself then works on one small row per symbol.
+    aggregates the Gram matrix of ``[1, x..., y]`` per symbol and part
+    (training or holdout); the selection itself then works on two small
+    rows per symbol.
     """
     names = ["one", *candidates, "target"]
     w = Window.partitionBy("symbol").orderBy("date")
@@ -307,26 +308,22 @@ def forward_select(features: DataFrame, candidates: Sequence[str], holdout_share
                                    *[F.col(c).cast("double").alias(c) for c in [*candidates, "target"]])
     df = df.withColumns({"__pos": F.row_number().over(w),
                          "__n": F.count(F.lit(1)).over(Window.partitionBy("symbol"))})
-    hold = F.col("__pos") > F.floor(F.col("__n") * (1 - holdout_share))
-    aggs = [F.count_if(~hold).alias("train_rows"), F.count_if(hold).alias("holdout_rows")]
-    for i, j in _gram_columns(names):
-        prod = F.col(names[i]) * F.col(names[j])
-        aggs.append(F.sum(F.when(~hold, prod)).alias(f"t_{i}_{j}"))
-        aggs.append(F.sum(F.when(hold, prod)).alias(f"h_{i}_{j}"))
-    grams = (df.groupBy("symbol").agg(*aggs)
-             .where((F.col("train_rows") >= min_rows) & (F.col("holdout_rows") >= 1)).fillna(0.0))
+    part = F.when(F.col("__pos") > F.floor(F.col("__n") * (1 - holdout_share)), "h").otherwise("t")
+    sums = [F.sum(F.col(names[i]) * F.col(names[j])).alias(f"g_{i}_{j}") for i, j in _gram_columns(names)]
+    grams = df.groupBy("symbol", part.alias("part")).agg(F.count(F.lit(1)).alias("rows"), *sums)
     size = len(names)
     cands = list(candidates)
 
     def select(pdf: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        for _, row in pdf.iterrows():
-            steps = _greedy(_unpack(row, "t", size), _unpack(row, "h", size),
-                            int(row["holdout_rows"]), cands)
-            for step, (feat, rmse_) in enumerate(steps):
-                out.append((row["symbol"], step, feat, float(rmse_), int(row["train_rows"]),
-                            int(row["holdout_rows"])))
-        return pd.DataFrame(out, columns=SELECTION_SCHEMA.fieldNames())
+        parts = {row["part"]: row for _, row in pdf.iterrows()}
+        if "t" not in parts or "h" not in parts or parts["t"]["rows"] < min_rows:
+            return pd.DataFrame([], columns=SELECTION_SCHEMA.fieldNames())
+        train, hold = parts["t"], parts["h"]
+        steps = _greedy(_unpack(train, "g", size), _unpack(hold, "g", size), int(hold["rows"]), cands)
+        return pd.DataFrame(
+            [(train["symbol"], step, feat, float(rmse_), int(train["rows"]), int(hold["rows"]))
+             for step, (feat, rmse_) in enumerate(steps)],
+            columns=SELECTION_SCHEMA.fieldNames())
 
     return grams.groupBy("symbol").applyInPandas(select, SELECTION_SCHEMA)
 
