@@ -19,13 +19,14 @@ the JVM and never gathers a symbol's series in one place:
   (exponents stay below ``B``, so nothing overflows);
 * the value entering block ``b`` is the geometric sum of earlier blocks'
   end values ``P_c = w**(B-1) * S_end(c)``, weighted ``W**(b-1-c)`` with
-  ``W = w**B``.  A sliding RANGE frame over block numbers collects the ends
-  of the previous ``M`` blocks, where ``W**M < 1e-30``: older blocks weigh
-  less than double precision can represent, so the sum is complete;
+  ``W = w**B``.  A RANGE frame over block numbers collects the end value of
+  every earlier block (one small struct per block, about six per 25 years
+  of daily bars), and each weight is computed directly, so the sum is
+  exact: weights only shrink, and underflow to zero at worst;
 * ``e_k = w**(k-s) * seed + alpha * (w**i * S_k + w**(i+1) * Q_b)``.
 
-Each step is a window function or column arithmetic, all codegen'd, and
-the cost per row is constant whatever the length of a series.
+Each step is a window function or column arithmetic.  The result agrees
+with the sequential recurrence to about 1e-15 relative.
 """
 
 from __future__ import annotations
@@ -41,9 +42,7 @@ from barflow.functions import nan_to_null
 
 KEY = "symbol"
 ORDER = "date"
-BLOCK_ROWS = 256
-# Weights below this are treated as exactly zero (far below double epsilon).
-NEGLIGIBLE_WEIGHT = 1e-30
+BLOCK_ROWS = 1024
 # Largest in-block scale factor w**-(B-1) allowed, as a natural log (e**300).
 MAX_LOG_SCALE = 300.0
 
@@ -69,12 +68,6 @@ class Recurrence:
     seed_index: int = 0
 
 
-def carry_blocks(alpha: float, block_rows: int) -> int:
-    """How many earlier blocks still weigh more than ``NEGLIGIBLE_WEIGHT``."""
-    per_block = -block_rows * math.log1p(-alpha)
-    return max(1, math.ceil(-math.log(NEGLIGIBLE_WEIGHT) / per_block))
-
-
 def smooth(df: DataFrame, recurrences: Sequence[Recurrence], index: str, marker: Column,
            key: str = KEY, order: str = ORDER, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Add one column per recurrence, evaluated by the block scan.
@@ -105,8 +98,7 @@ def smooth(df: DataFrame, recurrences: Sequence[Recurrence], index: str, marker:
     ends = F.struct(F.col(blk).alias("b"), *[
         (F.col(f"__s_{r.name}") * (1.0 - r.alpha) ** (B - 1)).alias(r.name)
         for r in recurrences])
-    m = max(carry_blocks(r.alpha, B) for r in recurrences)
-    earlier_blocks = Window.partitionBy(key).orderBy(blk).rangeBetween(-m, -1)
+    earlier_blocks = Window.partitionBy(key).orderBy(blk).rangeBetween(Window.unboundedPreceding, -1)
     out = out.withColumn("__ends", F.collect_list(F.when(is_end, ends)).over(earlier_blocks))
 
     results = {}
