@@ -5,11 +5,11 @@ from barflow.functions.calendar import (
 )
 from barflow.functions.symbols import canonical_symbol, with_canonical_symbol
 from barflow.functions.values import (
-    earliest, latest, nan_to_null, same_values, usable,
+    earliest, latest, nan_to_null, ntz_literal, same_values, usable,
 )
 
 __all__ = [
-    "canonical_symbol", "with_canonical_symbol", "nan_to_null", "usable",
+    "canonical_symbol", "with_canonical_symbol", "nan_to_null", "ntz_literal", "usable",
     "same_values", "earliest", "latest", "is_trading_day",
     "trading_days_between", "nth_trading_day_after",
 ]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
@@ -12,6 +13,16 @@ def _c(col: str | Column) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def ntz_literal(ts: dt.datetime) -> Column:
+    """A zone-free timestamp literal.
+
+    Built from text, so the value never depends on the Python process's or
+    the session's time zone (a ``datetime`` literal would be converted
+    through both).
+    """
+    return F.lit(ts.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def nan_to_null(col: str | Column) -> Column:
     """The value, with NaN turned into NULL (so aggregates skip it)."""
     return F.nanvl(_c(col), F.lit(None).cast("double"))

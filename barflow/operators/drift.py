@@ -26,17 +26,41 @@ FLOOR = 1e-6
 
 def psi_by_group(df: DataFrame, group: Sequence[str], order: str, values: Sequence[str],
                  recent_rows: int = 60, bins: int = 10) -> DataFrame:
-    """Long-format PSI per group and value column.
+    """Long-format PSI per group and value column: the last ``recent_rows``
+    rows of each group (by ``order``) against all earlier rows.
 
     Returns ``*group, feature, baseline_rows, current_rows, psi``; ``psi`` is
-    NULL when a side has no value or the baseline has a single value.  A bin
-    empty on both sides adds exactly 0, so only observed bins are summed.
+    NULL when a side has no value or the baseline has a single value.
     """
     group = list(group)
-    keys = [*group, "feature"]
     newest_first = Window.partitionBy(*group).orderBy(F.col(order).desc())
     marked = (df.select(*group, order, *[nan_to_null(F.col(v).cast("double")).alias(v) for v in values])
               .withColumn("__current", F.row_number().over(newest_first) <= recent_rows))
+    return _psi(marked, group, values, bins)
+
+
+def psi_between(baseline: DataFrame, current: DataFrame, group: Sequence[str],
+                values: Sequence[str], bins: int = 10) -> DataFrame:
+    """PSI of two samples, e.g. training rows against serving rows, per group.
+
+    Bins come from the baseline's range per group and column, exactly as in
+    :func:`psi_by_group`.
+    """
+    group = list(group)
+    cols = [*group, *[nan_to_null(F.col(v).cast("double")).alias(v) for v in values]]
+    marked = (baseline.select(*cols).withColumn("__current", F.lit(False))
+              .unionByName(current.select(*cols).withColumn("__current", F.lit(True))))
+    return _psi(marked, group, values, bins)
+
+
+def _psi(marked: DataFrame, group: list[str], values: Sequence[str], bins: int) -> DataFrame:
+    """PSI from rows flagged ``__current`` (True) or baseline (False).
+
+    A bin empty on both sides adds exactly 0, so only observed bins are
+    summed.  Every step is keyed by (group, column, ...), so a frame already
+    hash-partitioned by the group is never shuffled again.
+    """
+    keys = [*group, "feature"]
     cells = F.array(*[F.struct(F.lit(v).alias("feature"), F.col(v).alias("v")) for v in values])
     long = (marked.select(*group, "__current", F.explode(cells).alias("__e"))
             .select(*group, "__current", "__e.feature", "__e.v"))

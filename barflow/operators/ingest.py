@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barflow.functions import canonical_symbol, earliest, latest, same_values
+from barflow.functions import canonical_symbol, earliest, latest, ntz_literal, same_values
 
 KEY = ["symbol", "date"]
 ARRIVAL = ["fetched_at", "delivery_id", "line_no"]
@@ -47,7 +47,7 @@ def conform_bars(feed: DataFrame) -> DataFrame:
 
 def stamp_audit(rows: DataFrame, batch_ts: dt.datetime = DEFAULT_BATCH_TS) -> DataFrame:
     """Set ``created_at`` and ``last_modified_at`` to one batch timestamp."""
-    ts = F.lit(batch_ts).cast("timestamp_ntz")
+    ts = ntz_literal(batch_ts)
     return rows.withColumns({"created_at": ts, "last_modified_at": ts})
 
 
@@ -150,7 +150,7 @@ def touch_on_update(bars: DataFrame, corrections: DataFrame,
         wins.withColumnRenamed("symbol", "__sym"), ["__sym", "date"], "left")
     hit = F.col("correction_id").isNotNull()
     cols = [F.when(hit, F.col(f"new_{c}")).otherwise(F.col(c)).alias(c) for c in OHLCV]
-    modified = F.when(hit, F.lit(update_ts).cast("timestamp_ntz")).otherwise(F.col("last_modified_at"))
+    modified = F.when(hit, ntz_literal(update_ts)).otherwise(F.col("last_modified_at"))
     return joined.select("symbol", "date", *cols, "created_at", modified.alias("last_modified_at"))
 
 

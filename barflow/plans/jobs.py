@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.functions import canonical_symbol
+from barflow.functions import canonical_symbol, ntz_literal
 from barflow.operators import datasets, forecast, ingest, quality
 from barflow.operators.indicators import all_features
 from barflow.operators.ingest import BAR_COLUMNS, KEY
@@ -162,7 +162,7 @@ def reload_symbols(bars: DataFrame, feed: DataFrame, symbols: Sequence[str], tar
         spark = out.sparkSession
         queue = spark.createDataFrame([(s.strip().upper(), "reload") for s in symbols],
                                       "symbol string, reason string")
-        append_rows(queue.withColumn("queued_at", F.lit(batch_ts).cast("timestamp_ntz")),
+        append_rows(queue.withColumn("queued_at", ntz_literal(batch_ts)),
                     rebuild_queue)
     return out.sparkSession.read.schema(out.schema).parquet(target)
 

@@ -73,3 +73,19 @@ def test_forward_select_finds_planted_features(spark):
         errors = [r.holdout_rmse for r in steps if r.symbol == sym]
         assert errors == sorted(errors, reverse=True)
         assert errors[2] < 0.05
+
+
+def test_psi_between_two_samples_by_hand(spark):
+    from barflow.operators.drift import psi_between
+    # Made-up samples: baseline spread evenly over [0, 10), current piled up high.
+    base = [("A", float(v)) for v in range(10)] + [("A", None)]
+    cur = [("A", 9.5), ("A", 9.9), ("A", 12.0), ("A", -3.0)]
+    b = spark.createDataFrame(base, "symbol string, x double")
+    c = spark.createDataFrame(cur, "symbol string, x double")
+    row = psi_between(b, c, ["symbol"], ["x"]).first()
+    assert (row.baseline_rows, row.current_rows) == (10, 4)
+    # Baseline range [0, 9]: bins of width 0.9; 9.5, 9.9 and 12 land in bin 9, -3 in bin 0.
+    shares_b = [0.1] * 10
+    shares_c = [0.25] + [0.0] * 8 + [0.75]
+    expected = sum((max(c_, 1e-6) - b_) * math.log(max(c_, 1e-6) / b_) for b_, c_ in zip(shares_b, shares_c))
+    assert math.isclose(row.psi, expected, rel_tol=1e-12)

@@ -157,3 +157,16 @@ def test_calendar_against_day_by_day_count(spark):
         after = [r.a + dt.timedelta(days=k) for k in range(1, 30)]
         nxt = [d for d in after if _trading(d)]
         assert [r[f"t{h}"] for h in range(1, 6)] == nxt[:5]
+
+
+def test_audit_stamps_do_not_depend_on_the_session_time_zone(spark, tables):
+    stamp = dt.datetime(2027, 1, 4, 7, 0, 0)
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/New_York", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            row = ingest.stamp_audit(ingest.conform_bars(tables.feed()), stamp).select(
+                "created_at", "last_modified_at", "date").first()
+            assert row.created_at == stamp and row.last_modified_at == stamp, zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
