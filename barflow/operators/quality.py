@@ -23,17 +23,20 @@ RULES = ["missing_value", "nonpositive_price", "negative_volume", "high_below_lo
 
 
 def _missing(c: str) -> Column:
+    """NULL, or NaN for the floating-point price columns."""
     col = F.col(c)
-    return col.isNull() | F.isnan(col) if c != "volume" else col.isNull()
+    if c == "volume":
+        return col.isNull()
+    return col.isNull() | F.isnan(col)
 
 
 def broken_rule(open_: str = "open", high: str = "high", low: str = "low",
                 close: str = "close", volume: str = "volume") -> Column:
     """The first value rule a bar breaks, or NULL for a good bar."""
     prices = [open_, high, low, close]
-    missing = F.lit(False)
-    for c in [*prices, volume]:
-        missing = missing | (F.col(c).isNull() | (F.isnan(F.col(c)) if c != volume else F.lit(False)))
+    missing = F.col(volume).isNull()
+    for c in prices:
+        missing = missing | F.col(c).isNull() | F.isnan(F.col(c))
     nonpositive = F.lit(False)
     for c in prices:
         nonpositive = nonpositive | (F.col(c) <= 0)

@@ -27,3 +27,14 @@ def test_feed_landed_as_csv_or_json_reads_the_same(spark, tmp_path):
         back = read_feed(spark, str(tmp_path / fmt), fmt=fmt)
         assert back.schema == schemas.FEED
         assert sorted(map(repr, back.collect())) == expected, fmt
+
+
+def test_jdbc_write_refuses_nan_before_connecting(spark):
+    import pytest
+
+    from barflow.sources.jdbc import nan_cells, write_jdbc
+    df = spark.createDataFrame([("A", 1.0), ("B", float("nan")), ("C", None)], "symbol string, close double")
+    assert nan_cells(df).first().asDict() == {"close": 1}
+    # The URL names no reachable database: the refusal must come first.
+    with pytest.raises(ValueError, match="NaN"):
+        write_jdbc(df, "jdbc:unreachable:test", "bars", {})
