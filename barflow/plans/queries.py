@@ -475,6 +475,8 @@ def stream_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_bars_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the streaming ingest over the vendor responses landed in ``tables_dir``."""
     from barflow import streaming
+    from barflow.streaming.jobs import INGEST_COLUMNS
     feed = streaming.read_landed(spark, tables_dir, schemas.FEED, "feed.parquet")
     work = new_work_dir(spark, "stream-bars")
-    return streaming.run_to_table(streaming.stream_bars_ingest(feed), f"{work}/table", f"{work}/checkpoint")
+    stored = streaming.run_to_table(streaming.stream_bars_ingest(feed), f"{work}/table", f"{work}/checkpoint")
+    return stored.select(*INGEST_COLUMNS)

@@ -70,12 +70,18 @@ def _ingest_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
     yield accepted[[f.name for f in INGEST_OUT.fields]]
 
 
+INGEST_COLUMNS = ["symbol", "date", *PRICES, "volume", "delivery_id", "line_no"]
+
+
 def stream_bars_ingest(feed_stream: DataFrame) -> DataFrame:
-    """Accepted bars of a stream of landed vendor lines.
+    """Accepted bars of a stream of landed vendor lines, ready to store.
 
     A line is accepted only when its date is later than every date already
     accepted for its (canonical) symbol, so repeats, overlapping polls and
     late bars are dropped.  State per symbol: the latest accepted date.
+    Rows carry ``created_at`` and ``last_modified_at`` set to their
+    micro-batch's time (kept in the offset log, so a replayed batch gets
+    the same stamp) and the ``delivery_id``/``line_no`` they came from.
     """
     lines = feed_stream.select(
         canonical_symbol("symbol").alias("symbol"), F.to_date("Date").alias("date"),
@@ -84,7 +90,9 @@ def stream_bars_ingest(feed_stream: DataFrame) -> DataFrame:
     accepted = (_nan_flags(lines, PRICES).groupBy("symbol")
                 .applyInPandasWithState(_ingest_group, INGEST_OUT, INGEST_STATE, "append",
                                         GroupStateTimeout.NoTimeout))
-    return _restore_nan(accepted, PRICES)
+    stamp = F.current_timestamp().cast("timestamp_ntz")
+    return (_restore_nan(accepted, PRICES).select(*INGEST_COLUMNS)
+            .withColumns({"created_at": stamp, "last_modified_at": stamp}))
 
 
 # --- features -----------------------------------------------------------------

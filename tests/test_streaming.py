@@ -77,3 +77,38 @@ def test_stream_features_restart(spark):
         g = got[(e.symbol, e.date)]
         for col in schemas.FEATURE_COLUMNS[2:]:
             assert _same(g[col], e[col]), (e.symbol, e.date, col, g[col], e[col])
+
+
+def test_stream_ingest_restart_and_batch_boundaries(spark):
+    # Made-up vendor lines: overlapping polls, a repeat, a late bar and case/space noise.
+    def line(did, no, sym, day, close, fetched):
+        return (did, no, sym, dt.datetime(2026, 3, day), close, close, close, close, 100,
+                0.0, 0.0, dt.datetime(2026, 3, fetched, 7))
+    files = [
+        [line(1, 0, "abc", 2, 10.0, 3), line(1, 1, "ABC", 3, 11.0, 3), line(2, 0, "XYZ", 2, 5.0, 3)],
+        [line(3, 0, " Abc ", 3, 11.5, 4), line(3, 1, "ABC", 4, 12.0, 4), line(3, 2, "ABC", 4, 12.0, 4),
+         line(4, 0, "xyz", 3, float("nan"), 4)],
+        [line(5, 0, "ABC", 2, 9.0, 5), line(5, 1, "ABC", 5, 13.0, 5), line(6, 0, "XYZ", 4, 6.0, 5)],
+    ]
+    expected = {("ABC", dt.date(2026, 3, 2)): (1, 0), ("ABC", dt.date(2026, 3, 3)): (1, 1),
+                ("ABC", dt.date(2026, 3, 4)): (3, 1), ("ABC", dt.date(2026, 3, 5)): (5, 1),
+                ("XYZ", dt.date(2026, 3, 2)): (2, 0), ("XYZ", dt.date(2026, 3, 3)): (4, 0),
+                ("XYZ", dt.date(2026, 3, 4)): (6, 0)}
+    land = tempfile.mkdtemp(prefix="landed-")
+    work = tempfile.mkdtemp(prefix="stream-")
+
+    def run():
+        stream = (spark.readStream.schema(schemas.FEED).option("maxFilesPerTrigger", 1)
+                  .parquet(f"{land}/*"))
+        return sj.run_to_table(sj.stream_bars_ingest(stream), f"{work}/out", f"{work}/ckpt")
+
+    spark.createDataFrame(files[0], schemas.FEED).coalesce(1).write.parquet(f"{land}/f0")
+    run()
+    for n in (1, 2):
+        spark.createDataFrame(files[n], schemas.FEED).coalesce(1).write.parquet(f"{land}/f{n}")
+    rows = run().collect()
+    got = {(r.symbol, r.date): (r.delivery_id, r.line_no) for r in rows}
+    assert len(rows) == len(expected) and got == expected
+    nan_row = [r for r in rows if (r.symbol, r.date) == ("XYZ", dt.date(2026, 3, 3))][0]
+    assert math.isnan(nan_row.close)
+    assert all(r.created_at is not None and r.created_at == r.last_modified_at for r in rows)
