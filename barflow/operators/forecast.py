@@ -328,6 +328,68 @@ def forward_select(features: DataFrame, candidates: Sequence[str], holdout_share
     return grams.groupBy("symbol").applyInPandas(select, SELECTION_SCHEMA)
 
 
+# --- several features ---------------------------------------------------------
+
+FIT_SCHEMA = T.StructType([
+    T.StructField("symbol", T.StringType()), T.StructField("horizon", T.IntegerType()),
+    T.StructField("n_train", T.LongType()), T.StructField("coefficients", T.ArrayType(T.DoubleType())),
+    T.StructField("forecast", T.DoubleType()),
+])
+
+
+def linear_forecast_on(features: DataFrame, columns: Sequence[str], horizons: Sequence[int] = HORIZONS,
+                       cutoff=None) -> DataFrame:
+    """Per symbol and horizon: least squares of the close h rows ahead on
+    ``columns`` (plus an intercept), and its forecast from the latest row.
+
+    Only rows whose target date is before ``cutoff`` (when given) train the
+    fit, so no target leaks in from the evaluation period.  Spark aggregates
+    the Gram matrix of ``[1, x..., y]`` per symbol and horizon; each small
+    system is then solved with NumPy (minimum-norm when columns are
+    collinear).  ``coefficients`` lists the intercept first, then
+    ``columns`` in order; NULL when fewer rows than unknowns.
+    """
+    cols = list(columns)
+    names = ["one", *cols, "y"]
+    w = Window.partitionBy("symbol").orderBy("date")
+    usable_x = F.lit(True)
+    for c in cols:
+        usable_x = usable_x & usable(F.col(c).cast("double"))
+    rows = features.select("symbol", "date", *[F.col(c).cast("double").alias(c) for c in cols],
+                           *[F.lead("close", h).over(w).alias(f"y{h}") for h in horizons],
+                           *[F.lead("date", h).over(w).alias(f"d{h}") for h in horizons])
+    rows = rows.where(usable_x)
+    per_h = F.explode(F.array(*[F.struct(F.lit(h).alias("horizon"), F.col(f"y{h}").alias("y"),
+                                         F.col(f"d{h}").alias("target_date")) for h in horizons]))
+    pairs = rows.select("symbol", "date", F.lit(1.0).alias("one"), *cols, per_h.alias("p")).select(
+        "symbol", "date", "one", *cols, "p.horizon", "p.y", "p.target_date")
+    train = usable("y")
+    if cutoff is not None:
+        train = train & (F.col("target_date") < F.lit(cutoff))
+    # One pass per (symbol, horizon): the Gram matrix over training rows, and
+    # the latest row's features (which has no target yet) for the forecast.
+    sums = [F.sum(F.when(train, F.col(names[i]) * F.col(names[j]))).alias(f"g_{i}_{j}")
+            for i, j in _gram_columns(names)]
+    grams = pairs.groupBy("symbol", "horizon").agg(
+        F.count_if(train).alias("n_train"), F.max_by(F.struct(*cols), "date").alias("last"), *sums)
+    size = len(names)
+
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for _, row in pdf.iterrows():
+            n = int(row["n_train"])
+            coef, fc = None, None
+            if n >= size - 1:
+                g = np.nan_to_num(_unpack(row, "g", size))
+                beta = np.linalg.lstsq(g[:-1, :-1], g[:-1, -1], rcond=None)[0]
+                x = np.array([1.0, *[row["last"][c] for c in cols]])
+                coef, fc = [float(b) for b in beta], float(beta @ x)
+            out.append((row["symbol"], int(row["horizon"]), n, coef, fc))
+        return pd.DataFrame(out, columns=FIT_SCHEMA.fieldNames())
+
+    return grams.groupBy("symbol", "horizon").applyInPandas(solve, FIT_SCHEMA)
+
+
 # --- DuckDB statements of the forecast jobs (used by the tests) -----------------
 
 _USABLE_SQL = """

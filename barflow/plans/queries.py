@@ -403,6 +403,15 @@ def linear_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.linear_forecast(Tables(spark, tables_dir).bars())
 
 
+FORECAST_COLUMNS = ["close", "ema_10", "ema_26", "sma_20", "std_20", "rsi_14", "volume_change_perc"]
+
+
+def linear_forecast_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares forecasts of the close 1-5 rows ahead from several indicators."""
+    feats = indicators.extended_features(Tables(spark, tables_dir).bars())
+    return forecast.linear_forecast_on(feats, FORECAST_COLUMNS)
+
+
 def walk_forward_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.walk_forward_backtest(Tables(spark, tables_dir).bars())
 

@@ -89,3 +89,21 @@ def test_psi_between_two_samples_by_hand(spark):
     shares_c = [0.25] + [0.0] * 8 + [0.75]
     expected = sum((max(c_, 1e-6) - b_) * math.log(max(c_, 1e-6) / b_) for b_, c_ in zip(shares_b, shares_c))
     assert math.isclose(row.psi, expected, rel_tol=1e-12)
+
+
+def test_multi_feature_forecast_recovers_planted_coefficients(spark):
+    # Made-up series where the next close is an exact linear function of two columns.
+    rnd = random.Random(9)
+    rows, close = [], 50.0
+    for t in range(300):
+        x1, x2 = rnd.gauss(0, 1), rnd.gauss(0, 1)
+        rows.append(("AAA", dt.date(2020, 1, 1) + dt.timedelta(days=t), close, x1, x2))
+        close = 2.0 + 0.5 * x1 - 1.5 * x2
+    df = spark.createDataFrame(rows, "symbol string, date date, close double, x1 double, x2 double")
+    fits = {r.horizon: r for r in forecast.linear_forecast_on(df, ["x1", "x2"], horizons=(1, 2)).collect()}
+    assert fits[1].n_train == 299 and fits[2].n_train == 298
+    assert all(abs(a - b) < 1e-8 for a, b in zip(fits[1].coefficients, [2.0, 0.5, -1.5]))
+    last = rows[-1]
+    assert abs(fits[1].forecast - (2.0 + 0.5 * last[3] - 1.5 * last[4])) < 1e-8
+    cut = forecast.linear_forecast_on(df, ["x1", "x2"], horizons=(1,), cutoff=dt.date(2020, 2, 1)).first()
+    assert cut.n_train == 30
