@@ -22,7 +22,7 @@ from barflow.operators import datasets, forecast, ingest, quality
 from barflow.operators.indicators import all_features
 from barflow.operators.ingest import BAR_COLUMNS, KEY
 from barflow.schemas import FEATURE_COLUMNS, FEATURES
-from barflow.sources import append_rows, materialize, write_new_table
+from barflow.sources import append_rows, materialize, replace_table, write_new_table
 from barflow.sources.universe import bounded_broadcast
 
 
@@ -276,7 +276,7 @@ def assemble_dataset(bars: DataFrame, features: DataFrame, listed: DataFrame,
     f = features.withColumn("symbol", canonical_symbol("symbol")).join(scope, "symbol", "left_semi")
     dataset = datasets.join_bars_features(b, f)
     if target is not None:
-        write_new_table(dataset, target)
+        replace_table(dataset, target)
         dataset = dataset.sparkSession.read.schema(dataset.schema).parquet(target)
     missing = datasets.missing_from_dataset(listed, b, f, dataset)
     return dataset, missing
@@ -326,10 +326,10 @@ def morning_refresh(spark: SparkSession, tables: MorningTables, feed: DataFrame,
 # --- serving tables ------------------------------------------------------------
 
 def publish(df: DataFrame, target: str | None) -> DataFrame:
-    """Write ``df`` as a new table for its readers and return it read back."""
+    """Replace the derived table at ``target`` with ``df``; return it read back."""
     if target is None:
         return df
-    write_new_table(df, target)
+    replace_table(df, target)
     return df.sparkSession.read.schema(df.schema).parquet(target)
 
 
@@ -341,7 +341,7 @@ def store_best_models(scored: DataFrame, target: str | None) -> DataFrame:
     """Score models per symbol; write the best model of each symbol as a row."""
     ranked = materialize(forecast.select_best_model(scored))
     if target is not None:
-        write_new_table(ranked.where("is_best").select("symbol", "model_name", "rmse", "mae", "n"), target)
+        replace_table(ranked.where("is_best").select("symbol", "model_name", "rmse", "mae", "n"), target)
     return ranked
 
 

@@ -28,6 +28,18 @@ def write_new_table(df: DataFrame, path: str, sources: list[str] | tuple[str, ..
     df.write.mode("errorifexists").parquet(path)
 
 
+def replace_table(df: DataFrame, path: str, sources: list[str] | tuple[str, ...] = ()) -> None:
+    """Replace a derived table (a dataset, a serving table) with ``df``.
+
+    For tables no job reads back, so a restarted job can simply rewrite
+    them; replacing one of the frame's own ``sources`` is refused.
+    """
+    norm = path.rstrip("/")
+    if any(norm == s.rstrip("/") for s in sources):
+        raise ValueError(f"refusing to replace a table being read: {path}")
+    df.write.mode("overwrite").parquet(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the checkpoint folder and cut its lineage.
 

@@ -118,9 +118,10 @@ def test_morning_refresh_second_run_adds_nothing(spark, tmp_path):
     tables_dir = data_dir("sf0.01")
     t = q.Tables(spark, tables_dir)
     bars_append, feats_append = str(tmp_path / "bars"), str(tmp_path / "features")
+    # The same layout twice: a second run, or a restart, rewrites the dataset in place.
     layout = [jobs.MorningTables([t.path("daily_bars"), bars_append], bars_append,
                                  [t.path("stored_features"), feats_append], feats_append,
-                                 str(tmp_path / f"dataset{i}")) for i in range(2)]
+                                 str(tmp_path / "dataset"))] * 2
 
     def read_b(paths):
         return read_if_exists(spark, list(paths), schemas.BARS)
@@ -170,3 +171,22 @@ def test_audit_stamps_do_not_depend_on_the_session_time_zone(spark, tables):
             assert row.created_at == stamp and row.last_modified_at == stamp, zone
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+@pytest.mark.parametrize("job", ["incremental", "append_new"])
+def test_feature_appends_rerun_to_nothing(spark, tables, tmp_path, job):
+    from barflow.operators.indicators import all_features
+    target = str(tmp_path / "features")
+    legacy = tables.path("stored_features")
+    if job == "incremental":
+        first = jobs.incremental_features(tables.bars(), tables.features(), target)
+    else:
+        first = jobs.append_new_features(all_features(tables.bars()), tables.features(), target)
+    assert first.count() > 0
+    stored = q.feature_table(spark, [legacy], [target])
+    if job == "incremental":
+        again = jobs.incremental_features(tables.bars(), stored, target)
+    else:
+        again = jobs.append_new_features(all_features(tables.bars()), stored, target)
+    assert again.count() == 0
+    assert read_if_exists(spark, target, schemas.FEATURES).count() == first.count()
