@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from barflow.functions import canonical_symbol, earliest, latest, ntz_literal, same_values
 
@@ -30,15 +31,26 @@ class AppendConflictError(ValueError):
         self.conflicts = conflicts
 
 
-def conform_bars(feed: DataFrame) -> DataFrame:
+def trading_date(col: str, dtype, exchange_tz: str | None = None) -> F.Column:
+    """The trading day of a vendor timestamp.
+
+    A zone-free timestamp's own calendar date is the day.  A zoned one is
+    an instant: its day is taken on the exchange's clock (``exchange_tz``),
+    never on the session's.
+    """
+    if isinstance(dtype, TimestampType) and exchange_tz:
+        return F.to_date(F.from_utc_timestamp(F.col(col), exchange_tz))
+    return F.to_date(F.col(col))
+
+
+def conform_bars(feed: DataFrame, exchange_tz: str | None = None) -> DataFrame:
     """Vendor lines as bar rows: canonical symbol, trading date, lower-case OHLCV.
 
     One row per feed line; the arrival columns are kept to order copies.
-    The timestamp's own calendar date is the trading day (no zone shift).
     """
     return feed.select(
         "delivery_id", "line_no", canonical_symbol("symbol").alias("symbol"),
-        F.to_date("Date").alias("date"),
+        trading_date("Date", feed.schema["Date"].dataType, exchange_tz).alias("date"),
         F.col("Open").alias("open"), F.col("High").alias("high"),
         F.col("Low").alias("low"), F.col("Close").alias("close"),
         F.col("Volume").alias("volume"), "fetched_at",

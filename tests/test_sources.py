@@ -38,3 +38,22 @@ def test_jdbc_write_refuses_nan_before_connecting(spark):
     # The URL names no reachable database: the refusal must come first.
     with pytest.raises(ValueError, match="NaN"):
         write_jdbc(df, "jdbc:unreachable:test", "bars", {})
+
+
+def test_zoned_vendor_timestamps_use_the_exchange_clock(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from barflow.operators.ingest import conform_bars
+    # Made-up line stamped 2026-03-03 02:00 UTC: still 2 March in New York.
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    try:
+        feed = spark.createDataFrame([(1, 0, "abc", dt.datetime(2026, 3, 3, 2, 0), 1.0, 1.0, 1.0, 1.0, 5,
+                                       0.0, 0.0, dt.datetime(2026, 3, 3, 7, 0))], schemas.FEED)
+        zoned = feed.withColumn("Date", F.to_timestamp(F.col("Date").cast("string")))
+        assert conform_bars(zoned, "America/New_York").first().date == dt.date(2026, 3, 2)
+        assert conform_bars(feed).first().date == dt.date(2026, 3, 3)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
