@@ -21,8 +21,11 @@ from barflow.functions import canonical_symbol, ntz_literal
 from barflow.operators import datasets, forecast, ingest, quality
 from barflow.operators.indicators import all_features
 from barflow.operators.ingest import BAR_COLUMNS, KEY
-from barflow.schemas import FEATURE_COLUMNS, FEATURES
-from barflow.sources import append_rows, materialize, replace_table, write_new_table
+from barflow.schemas import BARS, FEATURE_COLUMNS, FEATURES
+from barflow.sources import (
+    append_rows, listed_symbols, materialize, read_feature_table, read_if_exists, replace_table,
+    write_new_table,
+)
 from barflow.sources.universe import bounded_broadcast
 
 
@@ -299,14 +302,19 @@ class MorningTables:
 
 
 def morning_refresh(spark: SparkSession, tables: MorningTables, feed: DataFrame, watchlists: DataFrame,
-                    read_bars, read_features, as_of: dt.date,
-                    batch_ts: dt.datetime = ingest.DEFAULT_BATCH_TS) -> DataFrame:
+                    as_of: dt.date, batch_ts: dt.datetime = ingest.DEFAULT_BATCH_TS) -> DataFrame:
     """Refresh bars, then append new features, then rebuild the dataset.
 
     Each step reads the tables as the previous step left them and starts
-    only after it succeeded.  Reports per listed symbol what each step did.
+    only after it succeeded.  The first feature location holds legacy
+    32-bit rows, the others rows this library appended.  Reports per listed
+    symbol what each step did.
     """
-    from barflow.sources import listed_symbols
+    def read_bars(paths: Sequence[str]) -> DataFrame:
+        return read_if_exists(spark, list(paths), BARS)
+
+    def read_features(paths: Sequence[str]) -> DataFrame:
+        return read_feature_table(spark, [paths[0]], list(paths[1:]))
 
     listed = materialize(listed_symbols(watchlists))
     refresh = refresh_bars(read_bars(tables.bars), feed, listed, tables.bars_append, as_of, batch_ts)

@@ -20,7 +20,8 @@ from barflow.operators import datasets, drift, forecast, indicators, ingest, qua
 from barflow.plans import jobs
 from barflow.session import new_work_dir
 from barflow.sources import (
-    listed_symbols, read_bars, read_corrections, read_feed, read_if_exists, read_predictions,
+    listed_symbols, read_bars, read_corrections, read_feature_table, read_feed, read_if_exists,
+    read_predictions,
     read_stored_features, read_watchlists, scope_to_symbols, table_path,
 )
 from barflow.sources import symbol_universe as universe_of
@@ -63,15 +64,6 @@ class Tables:
         return listed_symbols(self.watchlists())
 
 
-def feature_table(spark: SparkSession, legacy: list[str], appended: list[str]) -> DataFrame:
-    """The feature table as one double-typed frame: legacy 32-bit rows
-    (widened exactly) plus rows this library appended."""
-    old = read_if_exists(spark, legacy, schemas.STORED_FEATURES)
-    old = old.select(*[F.col(c).cast(schemas.FEATURES[c].dataType) for c in schemas.FEATURE_COLUMNS])
-    new = read_if_exists(spark, appended, schemas.FEATURES)
-    return old.unionByName(new)
-
-
 # --- sources -------------------------------------------------------------------
 
 def symbol_universe(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -313,7 +305,7 @@ def rebuild_symbol_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def update_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Appends listed symbols' feature rows for dates the feature table lacks."""
     t = Tables(spark, tables_dir)
-    stored = feature_table(spark, [t.path("stored_features")], [])
+    stored = read_feature_table(spark, [t.path("stored_features")])
     return jobs.update_features(t.bars(), stored, t.listed(), new_work_dir(spark, "features-append"))
 
 
@@ -355,14 +347,7 @@ def morning_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
         features=[t.path("stored_features"), features_append], features_append=features_append,
         dataset=new_work_dir(spark, "dataset"))
 
-    def bars_reader(paths):
-        return read_if_exists(spark, list(paths), schemas.BARS)
-
-    def features_reader(paths):
-        return feature_table(spark, [paths[0]], list(paths[1:]))
-
-    return jobs.morning_refresh(spark, tables, t.feed(), t.watchlists(), bars_reader,
-                                features_reader, AS_OF, BATCH_TS)
+    return jobs.morning_refresh(spark, tables, t.feed(), t.watchlists(), AS_OF, BATCH_TS)
 
 
 def dedupe_stored_features(spark: SparkSession, tables_dir: str) -> DataFrame:

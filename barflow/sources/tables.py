@@ -86,3 +86,18 @@ def read_if_exists(spark: SparkSession, paths: Paths, schema: StructType) -> Dat
     if not present:
         return spark.createDataFrame([], schema)
     return read_table(spark, present, schema)
+
+
+def read_feature_table(spark: SparkSession, legacy: Paths, appended: Paths = ()) -> DataFrame:
+    """The feature table as one double-typed frame.
+
+    ``legacy`` locations hold rows of the old 32-bit layout (widened
+    exactly); ``appended`` locations hold rows this library wrote.  Missing
+    locations read as empty.
+    """
+    from pyspark.sql import functions as F
+
+    old = read_if_exists(spark, legacy, schemas.STORED_FEATURES)
+    old = old.select(*[F.col(c).cast(schemas.FEATURES[c].dataType) for c in schemas.FEATURE_COLUMNS])
+    new = read_if_exists(spark, appended, schemas.FEATURES)
+    return old.unionByName(new)

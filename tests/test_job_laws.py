@@ -10,7 +10,7 @@ from barflow.functions import nth_trading_day_after, trading_days_between
 from barflow.operators import ingest
 from barflow.plans import jobs
 from barflow.plans import queries as q
-from barflow.sources import listed_symbols, read_bars, read_if_exists
+from barflow.sources import listed_symbols, read_bars, read_feature_table, read_if_exists
 from tests.conftest import data_dir
 
 AS_OF = dt.date(2027, 1, 4)
@@ -126,11 +126,8 @@ def test_morning_refresh_second_run_adds_nothing(spark, tmp_path):
     def read_b(paths):
         return read_if_exists(spark, list(paths), schemas.BARS)
 
-    def read_f(paths):
-        return q.feature_table(spark, [paths[0]], list(paths[1:]))
-
-    first = jobs.morning_refresh(spark, layout[0], t.feed(), t.watchlists(), read_b, read_f, AS_OF).collect()
-    second = jobs.morning_refresh(spark, layout[1], t.feed(), t.watchlists(), read_b, read_f, AS_OF).collect()
+    first = jobs.morning_refresh(spark, layout[0], t.feed(), t.watchlists(), AS_OF).collect()
+    second = jobs.morning_refresh(spark, layout[1], t.feed(), t.watchlists(), AS_OF).collect()
     assert sum(r.bars_added for r in first) > 0 and sum(r.features_added for r in first) > 0
     assert all(r.bars_added == 0 and r.features_added == 0 for r in second)
     stored = {r.symbol for r in read_b([t.path("daily_bars"), bars_append]).collect()}
@@ -183,7 +180,7 @@ def test_feature_appends_rerun_to_nothing(spark, tables, tmp_path, job):
     else:
         first = jobs.append_new_features(all_features(tables.bars()), tables.features(), target)
     assert first.count() > 0
-    stored = q.feature_table(spark, [legacy], [target])
+    stored = read_feature_table(spark, [legacy], [target])
     if job == "incremental":
         again = jobs.incremental_features(tables.bars(), stored, target)
     else:
