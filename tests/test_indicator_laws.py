@@ -92,6 +92,7 @@ def test_empty_input_keeps_the_schema(spark):
 
 
 def _random_rows(seed, symbols=4, length=700):
+    """Made-up random-walk closes with missing, NaN and zero/NULL volumes mixed in."""
     rnd = random.Random(seed)
     rows = []
     for s in range(symbols):

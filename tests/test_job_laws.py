@@ -79,6 +79,7 @@ def test_strict_append_refuses_and_writes_nothing(spark, tables, tmp_path):
 
 
 def test_strict_append_of_a_clean_batch(spark, tmp_path):
+    # Made-up stored bar and batch.
     stored = spark.createDataFrame(
         [("AAA", dt.date(2026, 1, 2), 1.0, 1.0, 1.0, 1.0, 5, None, None)], schemas.BARS)
     stored = stored.withColumns({"created_at": stored.created_at, "last_modified_at": stored.last_modified_at})

@@ -1,5 +1,7 @@
 """Plan shape: one shuffle for series jobs, no Python in JVM jobs, pushdown and pruning."""
 
+import contextlib
+import io
 import re
 
 import pytest
@@ -9,7 +11,11 @@ from tests.conftest import data_dir
 
 
 def physical_plan(spark, df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as ``explain()`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 @pytest.fixture()
