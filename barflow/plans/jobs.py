@@ -80,16 +80,40 @@ class RefreshResult:
 
 
 def refresh_bars(bars: DataFrame, feed: DataFrame, listed: DataFrame, target: str | None,
-                 as_of: dt.date, batch_ts: dt.datetime = ingest.DEFAULT_BATCH_TS) -> RefreshResult:
+                 as_of: dt.date, batch_ts: dt.datetime = ingest.DEFAULT_BATCH_TS,
+                 bars_arrive_after_their_day: bool = False) -> RefreshResult:
     """Append each listed symbol's new bars and report a status per symbol.
 
     New bars are those in ``[latest stored date + 1, as_of)``; a symbol
     with nothing stored gets its whole landed history ('Backfilled').  The
     fetch windows are one small row per listed symbol and are broadcast
     after a size check; the feed is never shuffled to find them.
+
+    With ``bars_arrive_after_their_day`` (the vendor never delivers a bar
+    before its trading day), a line fetched before a window opens cannot
+    fall inside it, so for symbols with stored bars only lines landed since
+    the earliest window start are read: a filter on ``fetched_at`` that the
+    Parquet scan applies to file statistics, turning a scan of all landed
+    history into a scan of the latest landings.  Never-stored symbols still
+    read their whole history.
     """
     windows = bounded_broadcast(materialize(ingest.next_fetch_window(bars, listed, as_of)))
-    candidates = ingest.rows_in_window(ingest.conform_bars(feed), windows)
+    conformed = ingest.conform_bars(feed)
+    if bars_arrive_after_their_day:
+        stats = windows.agg(F.min("start_date").alias("first_start"),
+                            F.count_if(F.col("start_date").isNull()).alias("backfills")).first()
+        stored_windows = windows.where(F.col("start_date").isNotNull())
+        parts = []
+        if stats.first_start is not None:
+            landed = conformed.where(F.col("fetched_at") >= F.lit(stats.first_start).cast("timestamp_ntz"))
+            parts.append(ingest.rows_in_window(landed, stored_windows))
+        if stats.backfills:
+            parts.append(ingest.rows_in_window(conformed, windows.where(F.col("start_date").isNull())))
+        candidates = parts[0] if parts else conformed.limit(0)
+        for part in parts[1:]:
+            candidates = candidates.unionByName(part)
+    else:
+        candidates = ingest.rows_in_window(conformed, windows)
     added = materialize(ingest.stamp_audit(ingest.first_arrival(candidates, keep=()), batch_ts)
                         .select(*BAR_COLUMNS))
     _refuse_stored_keys(added, bars)

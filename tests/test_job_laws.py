@@ -188,3 +188,27 @@ def test_feature_appends_rerun_to_nothing(spark, tables, tmp_path, job):
         again = jobs.append_new_features(all_features(tables.bars()), stored, target)
     assert again.count() == 0
     assert read_if_exists(spark, target, schemas.FEATURES).count() == first.count()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_refresh_reading_only_recent_landings_gives_the_same_result(spark, scale):
+    t = q.Tables(spark, data_dir(scale))
+    listed = listed_symbols(t.watchlists())
+    full = jobs.refresh_bars(t.bars(), t.feed(), listed, None, AS_OF)
+    recent = jobs.refresh_bars(t.bars(), t.feed(), listed, None, AS_OF, bars_arrive_after_their_day=True)
+    assert rows_of(full.status) == rows_of(recent.status)
+    assert rows_of(full.added) == rows_of(recent.added)
+
+
+def test_recent_landings_filter_reaches_the_scan(spark):
+    import contextlib
+    import io
+
+    t = q.Tables(spark, data_dir("sf0.01"))
+    windows = ingest.next_fetch_window(t.bars(), listed_symbols(t.watchlists()), AS_OF)
+    start = windows.agg({"start_date": "min"}).first()[0]
+    landed = ingest.conform_bars(t.feed()).where(f"fetched_at >= timestamp_ntz'{start} 00:00:00'")
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        landed.explain()
+    assert "GreaterThanOrEqual(fetched_at" in out.getvalue()
