@@ -70,7 +70,7 @@ def _psi(marked: DataFrame, group: list[str], values: Sequence[str], bins: int)
     long = long.withColumns({"__lo": F.min(baseline).over(per_feature),
                              "__hi": F.max(baseline).over(per_feature)})
     lo, hi = F.col("__lo"), F.col("__hi")
-    raw_bin = F.floor(bins * (value - lo) / (hi - lo))
+    raw_bin = F.floor(F.try_divide(bins * (value - lo), hi - lo))
     # greatest/least skip NULLs, so a missing value must be kept out explicitly.
     bin_ = F.when(value.isNotNull() & (hi > lo), F.least(F.greatest(raw_bin, F.lit(0)), F.lit(bins - 1)))
     per_bin = long.groupBy(*keys, bin_.alias("bin")).agg(
@@ -79,8 +79,10 @@ def _psi(marked: DataFrame, group: list[str], values: Sequence[str], bins: int)
         F.max(hi > lo).alias("spread"))
     totals = Window.partitionBy(*keys)
     per_bin = per_bin.withColumns({"nb": F.sum("cb").over(totals), "nc": F.sum("cc").over(totals)})
-    b = F.greatest(F.col("cb") / F.col("nb"), F.lit(FLOOR))
-    c = F.greatest(F.col("cc") / F.col("nc"), F.lit(FLOOR))
+    # A side with no values makes psi NULL below; try_divide keeps ANSI mode
+    # from raising on its zero total before that.
+    b = F.greatest(F.try_divide(F.col("cb"), F.col("nb")), F.lit(FLOOR))
+    c = F.greatest(F.try_divide(F.col("cc"), F.col("nc")), F.lit(FLOOR))
     term = F.when(F.col("bin").isNotNull(), (c - b) * F.log(c / b))
     out = per_bin.groupBy(*keys).agg(
         F.first("nb").alias("baseline_rows"), F.first("nc").alias("current_rows"),

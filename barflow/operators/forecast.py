@@ -104,11 +104,11 @@ def walk_forward_backtest(bars: DataFrame, origins: int = 20, horizons: Sequence
     errors = []
     for h in horizons:
         n = F.col(f"n{h}")
-        sxx = F.col(f"suu{h}") - F.col(f"su{h}") * F.col(f"su{h}") / n
-        sxy = F.col(f"suv{h}") - F.col(f"su{h}") * F.col(f"sv{h}") / n
-        slope = sxy / sxx
-        mean_x = F.col("c0") + F.col(f"su{h}") / n
-        mean_y = F.col("c0") + F.col(f"sv{h}") / n
+        sxx = F.col(f"suu{h}") - F.try_divide(F.col(f"su{h}") * F.col(f"su{h}"), n)
+        sxy = F.col(f"suv{h}") - F.try_divide(F.col(f"su{h}") * F.col(f"sv{h}"), n)
+        slope = F.try_divide(sxy, sxx)
+        mean_x = F.col("c0") + F.try_divide(F.col(f"su{h}"), n)
+        mean_y = F.col("c0") + F.try_divide(F.col(f"sv{h}"), n)
         pred = mean_y - slope * mean_x + slope * F.col(f"y{h}")
         origin = F.col("k") + h
         in_range = ((origin >= F.col("m") - (origins + last_gap - 1)) & (origin <= F.col("m") - last_gap)
@@ -205,7 +205,7 @@ def model_drift(scored: DataFrame, ratio_limit: float = 1.2) -> DataFrame:
     early = F.col("pos") <= F.ceil(F.col("m") / 2)
 
     def rmse(flag: Column) -> Column:
-        return F.sqrt(F.sum(F.when(flag, F.col("sse"))) / F.sum(F.when(flag, F.col("n"))))
+        return F.sqrt(F.try_divide(F.sum(F.when(flag, F.col("sse"))), F.sum(F.when(flag, F.col("n")))))
 
     out = per_origin.groupBy(*keys).agg(rmse(early).alias("rmse_before"),
                                         rmse(~early).alias("rmse_recent"))

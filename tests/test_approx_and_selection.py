@@ -107,3 +107,13 @@ def test_multi_feature_forecast_recovers_planted_coefficients(spark):
     assert abs(fits[1].forecast - (2.0 + 0.5 * last[3] - 1.5 * last[4])) < 1e-8
     cut = forecast.linear_forecast_on(df, ["x1", "x2"], horizons=(1,), cutoff=dt.date(2020, 2, 1)).first()
     assert cut.n_train == 30
+
+
+def test_psi_with_an_empty_side_is_null_not_an_error(spark):
+    from barflow.operators.drift import data_drift
+    # Made-up bars: the last 60 volumes are all NULL, so the current side is empty.
+    rows = [("A", dt.date(2020, 1, 1) + dt.timedelta(days=i), 1.0, 1.0, 1.0, 1.0,
+             (i % 7) if i < 40 else None, None, None) for i in range(100)]
+    from barflow import schemas
+    out = data_drift(spark.createDataFrame(rows, schemas.BARS)).first()
+    assert (out.baseline_rows, out.current_rows, out.psi) == (40, 0, None)
