@@ -6,7 +6,11 @@ simply the next row.  A NaN close counts as NULL everywhere.
 Plan shape: every window is partitioned by ``symbol``, so the whole table
 is hash-partitioned once and each symbol's rows are sorted once.  The
 moving average, deviation, lags and running counts share one window spec
-(Spark fuses them into one Window operator).
+(Spark fuses them into one Window operator).  Stored bars are unique per
+(symbol, date), so one symbol's partition holds at most its trading days:
+about 252 rows a year, 25,000 for a century, whatever the table's size;
+many symbols spread over the tasks, and Spark's window operator spills if
+a partition outgrows memory.
 
 Exponential smoothing (EMA and Wilder's RSI averages) is a recurrence,
 ``e_k = w * e_(k-1) + alpha * y_k`` with ``w = 1 - alpha``, which Spark SQL
