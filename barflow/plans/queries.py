@@ -542,3 +542,30 @@ def stream_bars_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "stream-bars")
     stored = streaming.run_to_table(streaming.stream_bars_ingest(feed), f"{work}/table", f"{work}/checkpoint")
     return stored.select(*INGEST_COLUMNS)
+
+
+# --- DuckDB statements of the scans (used by the tests) ----------------------------
+
+_LISTED_SQL = """
+SELECT DISTINCT upper(trim(ticker)) FROM watchlists WHERE ticker IS NOT NULL AND trim(ticker) <> ''"""
+
+SYMBOL_UNIVERSE_SQL = """
+SELECT upper(trim(ticker)) AS symbol, count(DISTINCT list_name) AS lists, count(*) AS entries
+FROM watchlists WHERE ticker IS NOT NULL AND trim(ticker) <> '' GROUP BY 1"""
+
+HISTORY_SCAN_SQL = f"SELECT * FROM feed WHERE upper(trim(symbol)) IN ({_LISTED_SQL})"
+
+RANGE_SCAN_SQL = """
+SELECT * FROM daily_bars WHERE date >= DATE '2026-06-01' AND date < DATE '2026-07-01'"""
+
+SCAN_CLOSE_VOLUME_SQL = f"""
+SELECT symbol, date, close, volume FROM daily_bars WHERE upper(trim(symbol)) IN ({_LISTED_SQL})"""
+
+SCAN_OPEN_HIGH_LOW_SQL = f"""
+SELECT symbol, date, open, high, low FROM daily_bars WHERE upper(trim(symbol)) IN ({_LISTED_SQL})"""
+
+SCAN_FEATURES_SQL = f"""
+SELECT * REPLACE (upper(trim(symbol)) AS symbol) FROM stored_features
+WHERE upper(trim(symbol)) IN ({_LISTED_SQL})"""
+
+READ_IF_EXISTS_SQL = "SELECT * FROM stored_features"

@@ -9,6 +9,13 @@ from tests.compare import duck, mismatches
 from tests.conftest import data_dir
 
 CASES = [
+    ("symbol_universe", q.symbol_universe, q.SYMBOL_UNIVERSE_SQL, ["symbol"]),
+    ("history_scan", q.history_scan, q.HISTORY_SCAN_SQL, ["delivery_id", "line_no"]),
+    ("range_scan", q.range_scan, q.RANGE_SCAN_SQL, ["symbol", "date"]),
+    ("scan_close_volume", q.scan_close_volume, q.SCAN_CLOSE_VOLUME_SQL, ["symbol", "date"]),
+    ("scan_open_high_low", q.scan_open_high_low, q.SCAN_OPEN_HIGH_LOW_SQL, ["symbol", "date"]),
+    ("scan_features", q.scan_features, q.SCAN_FEATURES_SQL, None),
+    ("read_if_exists", q.read_if_exists_features, q.READ_IF_EXISTS_SQL, None),
     ("conform_bars", q.conform_bars, ing.CONFORM_BARS_SQL, ["delivery_id", "line_no"]),
     ("stamp_audit", q.stamp_audit, ing.STAMP_AUDIT_SQL, ["delivery_id", "line_no"]),
     ("new_rows", q.new_rows, ing.NEW_ROWS_SQL, ["delivery_id", "line_no"]),
