@@ -212,3 +212,19 @@ def test_recent_landings_filter_reaches_the_scan(spark):
     with contextlib.redirect_stdout(out):
         landed.explain()
     assert "GreaterThanOrEqual(fetched_at" in out.getvalue()
+
+
+def test_ticker_case_and_spaces_do_not_matter(spark, tables):
+    from pyspark.sql import functions as F
+
+    from barflow.sources import symbol_universe
+    watch = tables.watchlists()
+    # The same lists typed differently: lower case with padding on every ticker.
+    retyped = watch.withColumn("ticker", F.concat(F.lit("  "), F.lower("ticker"), F.lit(" ")))
+    assert rows_of(symbol_universe(watch)) == rows_of(symbol_universe(retyped))
+    feed = tables.feed()
+    load = jobs.initial_load(feed, listed_symbols(watch), None)
+    reload = jobs.initial_load(feed.withColumn("symbol", F.lower("symbol")), listed_symbols(retyped), None)
+    assert rows_of(load) == rows_of(reload)
+    history = q.scope_to_symbols(feed, listed_symbols(retyped))
+    assert history.count() == q.history_scan(spark, data_dir("sf0.01")).count()
