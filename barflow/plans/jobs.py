@@ -292,11 +292,12 @@ def incremental_features(bars: DataFrame, stored: DataFrame, target: str | None)
 # --- dataset and morning run ------------------------------------------------------
 
 def assemble_dataset(bars: DataFrame, features: DataFrame, listed: DataFrame,
-                     target: str | None) -> tuple[DataFrame, DataFrame]:
+                     target: str | None, missing_target: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Join listed symbols' bars and features; report listed symbols left out.
 
     Returns ``(dataset, missing)``.  The dataset is written as one table for
-    all symbols.
+    all symbols at ``target``; the report of absent symbols (with the
+    reason) at ``missing_target``.
     """
     scope = bounded_broadcast(listed.select("symbol"))
     b = bars.withColumn("symbol", canonical_symbol("symbol")).join(scope, "symbol", "left_semi")
@@ -306,6 +307,8 @@ def assemble_dataset(bars: DataFrame, features: DataFrame, listed: DataFrame,
         replace_table(dataset, target)
         dataset = dataset.sparkSession.read.schema(dataset.schema).parquet(target)
     missing = datasets.missing_from_dataset(listed, b, f, dataset)
+    if missing_target is not None:
+        missing = publish(missing, missing_target)
     return dataset, missing
 
 

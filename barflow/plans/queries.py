@@ -326,7 +326,8 @@ def incremental_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def assemble_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the model dataset: listed symbols' bars joined to feature rows."""
     t = Tables(spark, tables_dir)
-    dataset, _ = jobs.assemble_dataset(t.bars(), t.features(), t.listed(), new_work_dir(spark, "dataset"))
+    dataset, _ = jobs.assemble_dataset(t.bars(), t.features(), t.listed(), new_work_dir(spark, "dataset"),
+                                       new_work_dir(spark, "dataset-missing"))
     return dataset
 
 

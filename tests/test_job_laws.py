@@ -228,3 +228,25 @@ def test_ticker_case_and_spaces_do_not_matter(spark, tables):
     assert rows_of(load) == rows_of(reload)
     history = q.scope_to_symbols(feed, listed_symbols(retyped))
     assert history.count() == q.history_scan(spark, data_dir("sf0.01")).count()
+
+
+def test_quarantine_and_clean_account_for_every_line(spark, tables, tmp_path):
+    from pyspark.sql import functions as F
+
+    from barflow.operators import quality
+    bad, clean = jobs.quarantine_and_clean(tables.feed(), str(tmp_path / "bad"), str(tmp_path / "clean"))
+    conformed = ingest.conform_bars(tables.feed())
+    good = conformed.join(bad.select("delivery_id", "line_no"), ["delivery_id", "line_no"], "left_anti")
+    assert bad.count() + good.count() == conformed.count()
+    assert clean.count() == good.select("symbol", "date").distinct().count()
+    assert clean.where(quality.broken_rule().isNotNull()).count() == 0
+    assert bad.groupBy("delivery_id", "line_no").count().where(F.col("count") > 1).count() == 0
+
+
+def test_assemble_dataset_writes_its_missing_report(spark, tables, tmp_path):
+    listed = listed_symbols(tables.watchlists())
+    dataset, missing = jobs.assemble_dataset(tables.bars(), tables.features(), listed,
+                                             str(tmp_path / "ds"), str(tmp_path / "missing"))
+    assert spark.read.parquet(str(tmp_path / "missing")).count() == missing.count() > 0
+    present = {r.symbol for r in dataset.select("symbol").distinct().collect()}
+    assert not present & {r.symbol for r in missing.collect()}
