@@ -29,6 +29,7 @@ def _is_holiday(d: Column) -> Column:
 
 
 def is_trading_day(col: str | Column) -> Column:
+    """True on weekdays that are not 1 January, 4 July or 25 December."""
     d = _c(col)
     return F.dayofweek(d).between(2, 6) & ~_is_holiday(d)
 

@@ -67,6 +67,7 @@ def latest_rows(bars: DataFrame, n: int = 60) -> DataFrame:
 
 
 def latest_window(bars: DataFrame, n: int = 60) -> DataFrame:
+    """Each symbol's ``n`` newest bars (date, close) with their recency rank."""
     return latest_rows(bars.select("symbol", "date", "close"), n).select(
         "symbol", "date", "close", F.col("recency").cast("int"))
 
@@ -123,6 +124,7 @@ WHERE recency <= 60"""
 
 
 def latest_snapshot_sql(all_features_sql: str) -> str:
+    """The newest feature row per symbol of ``all_features_sql``."""
     return f"""
 SELECT symbol, date, close, ema_10, ema_12, ema_26, macd, sma_20, upper_band, lower_band,
        volume_change_perc

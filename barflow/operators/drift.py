@@ -145,4 +145,5 @@ FROM ({psi_sql("SELECT symbol, date, volume FROM daily_bars", ["volume"])}) p"""
 
 
 def feature_drift_report_sql(all_features_sql: str, columns: list[str]) -> str:
+    """PSI per symbol and indicator column of ``all_features_sql``."""
     return f"SELECT symbol, feature, psi FROM ({psi_sql(all_features_sql, list(columns))}) p"

@@ -483,6 +483,7 @@ FROM g"""
 
 
 def retrain_flags_sql(data_drift_sql: str) -> str:
+    """Retrain decisions from the error-drift statement and ``data_drift_sql``."""
     return f"""
 SELECT d.symbol, d.model_name, d.ratio AS rmse_ratio, v.psi,
        coalesce(d.ratio > 1.2, false) OR coalesce(v.psi > 0.2, false) AS retrain

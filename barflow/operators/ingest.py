@@ -78,6 +78,7 @@ def latest_arrival(conformed: DataFrame) -> DataFrame:
 
 
 def stored_keys(bars: DataFrame) -> DataFrame:
+    """The (canonical symbol, date) keys of a bar table."""
     return bars.select(canonical_symbol("symbol").alias("symbol"), "date")
 
 

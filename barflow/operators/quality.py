@@ -266,6 +266,7 @@ def daily_coverage(bars: DataFrame) -> DataFrame:
 
 
 def feature_keys(features: DataFrame) -> DataFrame:
+    """The (canonical symbol, date) keys of a feature table, repeats kept."""
     return features.select(canonical_symbol("symbol").alias("symbol"), "date")
 
 
@@ -473,6 +474,7 @@ FROM stored_features GROUP BY ALL"""
 
 
 def stale_feature_rows_sql(all_features_sql: str) -> str:
+    """Stored feature keys compared with ``all_features_sql``."""
     cols = INDICATOR_COLUMNS
     diffs = " + ".join(
         f"(NOT coalesce((s.{c} IS NULL AND r.{c} IS NULL) OR ((CAST(s.{c} AS VARCHAR) IN ('nan', '-nan')) AND (CAST(r.{c} AS VARCHAR) IN ('nan', '-nan'))) "

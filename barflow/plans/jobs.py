@@ -75,6 +75,8 @@ def initial_load(feed: DataFrame, listed: DataFrame, target: str | None,
 
 @dataclass
 class RefreshResult:
+    """Status per listed symbol, and the bars the refresh appended."""
+
     status: DataFrame
     added: DataFrame
 
@@ -198,6 +200,8 @@ def reload_symbols(bars: DataFrame, feed: DataFrame, symbols: Sequence[str], tar
 
 @dataclass
 class CorrectionResult:
+    """Fate of each correction, the corrected bars and the rebuilt features."""
+
     outcomes: DataFrame
     corrected: DataFrame
     rebuilt: DataFrame
@@ -369,6 +373,7 @@ def publish(df: DataFrame, target: str | None) -> DataFrame:
 
 
 def next_five_day_forecast(bars: DataFrame, listed: DataFrame, target: str | None) -> DataFrame:
+    """Write the next five trading days' linear forecasts for the dashboard."""
     return publish(forecast.next_trading_day_forecasts(bars, bounded_broadcast(listed)), target)
 
 
@@ -391,6 +396,7 @@ def quarantine_and_clean(feed: DataFrame, quarantine_target: str | None,
 
 def dedupe_stored_features(features: DataFrame, target: str | None,
                            sources: Sequence[str] = ()) -> DataFrame:
+    """Write the distinct legacy feature rows, with copy counts, to a new location."""
     out = quality.dedupe_stored_features(features)
     if target is None:
         return out

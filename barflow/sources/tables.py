@@ -48,22 +48,27 @@ def read_feed(spark: SparkSession, paths: Paths, fmt: str = "parquet", **options
 
 
 def read_bars(spark: SparkSession, paths: Paths) -> DataFrame:
+    """The stored bar table."""
     return read_table(spark, paths, schemas.BARS)
 
 
 def read_stored_features(spark: SparkSession, paths: Paths) -> DataFrame:
+    """The legacy feature table (32-bit EMAs and MACD)."""
     return read_table(spark, paths, schemas.STORED_FEATURES)
 
 
 def read_corrections(spark: SparkSession, paths: Paths) -> DataFrame:
+    """Pending restatements of stored bars."""
     return read_table(spark, paths, schemas.BAR_CORRECTIONS)
 
 
 def read_predictions(spark: SparkSession, paths: Paths) -> DataFrame:
+    """Stored model forecasts."""
     return read_table(spark, paths, schemas.PREDICTIONS)
 
 
 def read_watchlists(spark: SparkSession, paths: Paths) -> DataFrame:
+    """The watchlists that scope every job."""
     return read_table(spark, paths, schemas.WATCHLISTS)
 
 
