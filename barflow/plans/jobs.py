@@ -26,6 +26,7 @@ from barflow.sources import (
     append_rows, listed_symbols, materialize, read_feature_table, read_if_exists, replace_table,
     write_new_table,
 )
+from barflow.sources.sinks import SERIES_CLUSTERING
 from barflow.sources.universe import bounded_broadcast
 
 
@@ -34,7 +35,7 @@ def _append_if_any(rows: DataFrame, path: str | None) -> bool:
     if rows.isEmpty():
         return False
     if path is not None:
-        append_rows(rows, path)
+        append_rows(rows, path, SERIES_CLUSTERING)
     return True
 
 
@@ -69,7 +70,7 @@ def initial_load(feed: DataFrame, listed: DataFrame, target: str | None,
     bars = ingest.stamp_audit(ingest.first_arrival(conformed, keep=()), batch_ts).select(*BAR_COLUMNS)
     if target is None:
         return bars
-    bars.write.mode("overwrite").parquet(target)
+    bars.sortWithinPartitions(*SERIES_CLUSTERING).write.mode("overwrite").parquet(target)
     return bars.sparkSession.read.schema(bars.schema).parquet(target)
 
 
@@ -147,7 +148,7 @@ def insert_ignore(bars: DataFrame, feed: DataFrame, target: str | None) -> DataF
     rows = materialize(ingest.insert_ignore(ingest.conform_bars(feed), bars)
                        .select(*KEY, *ingest.OHLCV, "delivery_id", "line_no"))
     if target is not None and not rows.isEmpty():
-        append_rows(ingest.stamp_audit(rows).select(*BAR_COLUMNS), target)
+        append_rows(ingest.stamp_audit(rows).select(*BAR_COLUMNS), target, SERIES_CLUSTERING)
     return rows
 
 
@@ -161,7 +162,7 @@ def append_strict(bars: DataFrame, batch: DataFrame, target: str | None) -> Data
     rows = materialize(batch.select(*KEY, *ingest.OHLCV))
     ingest.check_strict_append(rows, bars)
     if target is not None and not rows.isEmpty():
-        append_rows(ingest.stamp_audit(rows).select(*BAR_COLUMNS), target)
+        append_rows(ingest.stamp_audit(rows).select(*BAR_COLUMNS), target, SERIES_CLUSTERING)
     return rows
 
 
@@ -171,7 +172,7 @@ def reset_symbols(bars: DataFrame, symbols: Sequence[str], target: str | None,
     out = ingest.reset_symbols(bars, symbols)
     if target is None:
         return out
-    write_new_table(out, target, tuple(sources))
+    write_new_table(out, target, tuple(sources), SERIES_CLUSTERING)
     return out.sparkSession.read.schema(out.schema).parquet(target)
 
 
@@ -186,7 +187,7 @@ def reload_symbols(bars: DataFrame, feed: DataFrame, symbols: Sequence[str], tar
     out = ingest.reload_symbols(bars, ingest.conform_bars(feed), symbols, batch_ts)
     if target is None:
         return out
-    write_new_table(out, target, tuple(sources))
+    write_new_table(out, target, tuple(sources), SERIES_CLUSTERING)
     if rebuild_queue is not None:
         spark = out.sparkSession
         queue = spark.createDataFrame([(s.strip().upper(), "reload") for s in symbols],
@@ -219,7 +220,7 @@ def apply_corrections(bars: DataFrame, corrections: DataFrame, features: DataFra
     outcomes = ingest.correction_outcomes(corrections, bars)
     corrected = ingest.touch_on_update(bars, corrections, update_ts)
     if bars_target is not None:
-        write_new_table(corrected, bars_target, tuple(sources))
+        write_new_table(corrected, bars_target, tuple(sources), SERIES_CLUSTERING)
         corrected = corrected.sparkSession.read.schema(corrected.schema).parquet(bars_target)
     rebuilt = rebuild_symbol_features(corrected, corrections, bars, features, features_target, sources)
     return CorrectionResult(outcomes, corrected, rebuilt)
@@ -246,7 +247,7 @@ def rebuild_symbol_features(corrected: DataFrame, corrections: DataFrame, origin
     kept = (features.withColumn("__sym", canonical_symbol("symbol"))
             .join(affected.withColumnRenamed("symbol", "__sym"), "__sym", "left_anti").drop("__sym"))
     table = kept.select(*[F.col(c).cast(FEATURES[c].dataType) for c in FEATURE_COLUMNS]).unionByName(rebuilt)
-    write_new_table(table, target, tuple(sources))
+    write_new_table(table, target, tuple(sources), SERIES_CLUSTERING)
     return rebuilt
 
 
@@ -400,7 +401,7 @@ def dedupe_stored_features(features: DataFrame, target: str | None,
     out = quality.dedupe_stored_features(features)
     if target is None:
         return out
-    write_new_table(out, target, tuple(sources))
+    write_new_table(out, target, tuple(sources), SERIES_CLUSTERING)
     return out.sparkSession.read.schema(out.schema).parquet(target)
 
 

@@ -8,15 +8,27 @@ commit of Spark's file committer makes each write visible all at once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
+# Bar and feature tables are clustered by date, then symbol, inside each
+# written file, so Parquet row-group statistics let date-bounded reads skip
+# most of a large table.  Sorting within write partitions needs no shuffle.
+SERIES_CLUSTERING = ("date", "symbol")
+
+
+def _clustered(df: DataFrame, cluster_by: Sequence[str] | None) -> DataFrame:
+    return df.sortWithinPartitions(*cluster_by) if cluster_by else df
+
 
-def append_rows(df: DataFrame, path: str) -> None:
+def append_rows(df: DataFrame, path: str, cluster_by: Sequence[str] | None = None) -> None:
     """Append the rows to the table at ``path`` (created if absent)."""
-    df.write.mode("append").parquet(path)
+    _clustered(df, cluster_by).write.mode("append").parquet(path)
 
 
-def write_new_table(df: DataFrame, path: str, sources: list[str] | tuple[str, ...] = ()) -> None:
+def write_new_table(df: DataFrame, path: str, sources: list[str] | tuple[str, ...] = (),
+                    cluster_by: Sequence[str] | None = None) -> None:
     """Write ``df`` to a location that must not exist yet.
 
     ``sources`` lists the locations the frame was read from; writing over
@@ -25,7 +37,7 @@ def write_new_table(df: DataFrame, path: str, sources: list[str] | tuple[str, ..
     norm = path.rstrip("/")
     if any(norm == s.rstrip("/") for s in sources):
         raise ValueError(f"refusing to write over a table being read: {path}")
-    df.write.mode("errorifexists").parquet(path)
+    _clustered(df, cluster_by).write.mode("errorifexists").parquet(path)
 
 
 def replace_table(df: DataFrame, path: str, sources: list[str] | tuple[str, ...] = ()) -> None:

@@ -250,3 +250,15 @@ def test_assemble_dataset_writes_its_missing_report(spark, tables, tmp_path):
     assert spark.read.parquet(str(tmp_path / "missing")).count() == missing.count() > 0
     present = {r.symbol for r in dataset.select("symbol").distinct().collect()}
     assert not present & {r.symbol for r in missing.collect()}
+
+
+def test_rewritten_bar_tables_are_date_ordered_within_files(spark, tables, tmp_path):
+    import pyarrow.parquet as pq
+
+    target = tmp_path / "bars"
+    jobs.reset_symbols(tables.bars(), ["XQZV"], str(target), [tables.path("daily_bars")])
+    files = sorted(target.glob("*.parquet"))
+    assert files
+    for f in files:
+        dates = pq.read_table(f, columns=["date"]).column("date").to_pylist()
+        assert dates == sorted(dates)
