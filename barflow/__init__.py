@@ -15,4 +15,13 @@ all symbols at once.  Modules:
   feature jobs.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run in Python workers (grouped pandas steps, streaming
+# state) are shipped by value, so executors need no installed copy of this
+# package and a job runs the same from any working directory.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["session", "schemas"]

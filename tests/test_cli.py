@@ -15,3 +15,24 @@ def test_runs_a_job_to_parquet(spark, tmp_path):
     out = str(tmp_path / "out")
     assert main(["symbol_universe", data_dir("sf0.01"), out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_pandas_steps_run_from_any_directory(tmp_path):
+    import os
+    import subprocess
+    import sys
+    from pathlib import Path
+
+    repo = Path(__file__).resolve().parents[1]
+    script = (
+        "import sys; sys.path.insert(0, %r)\n"
+        "from barflow.session import build_session\n"
+        "from barflow.plans import queries\n"
+        "spark = build_session('local[2]', shuffle_partitions=2)\n"
+        "print('ROWS', queries.forward_select(spark, %r).count())\n"
+    ) % (str(repo), data_dir("sf0.001"))
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    out = subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=env, capture_output=True,
+                         text=True, timeout=600)
+    assert out.returncode == 0, out.stderr[-2000:]
+    assert "ROWS" in out.stdout
