@@ -334,7 +334,8 @@ class MorningTables:
 
 
 def morning_refresh(spark: SparkSession, tables: MorningTables, feed: DataFrame, watchlists: DataFrame,
-                    as_of: dt.date, batch_ts: dt.datetime = ingest.DEFAULT_BATCH_TS) -> DataFrame:
+                    as_of: dt.date, batch_ts: dt.datetime = ingest.DEFAULT_BATCH_TS,
+                    bars_arrive_after_their_day: bool = False) -> DataFrame:
     """Refresh bars, then append new features, then rebuild the dataset.
 
     Each step reads the tables as the previous step left them and starts
@@ -349,7 +350,8 @@ def morning_refresh(spark: SparkSession, tables: MorningTables, feed: DataFrame,
         return read_feature_table(spark, [paths[0]], list(paths[1:]))
 
     listed = materialize(listed_symbols(watchlists))
-    refresh = refresh_bars(read_bars(tables.bars), feed, listed, tables.bars_append, as_of, batch_ts)
+    refresh = refresh_bars(read_bars(tables.bars), feed, listed, tables.bars_append, as_of, batch_ts,
+                           bars_arrive_after_their_day)
     status = materialize(refresh.status)
     added_features = update_features(read_bars(tables.bars), read_features(tables.features),
                                      listed, tables.features_append)
