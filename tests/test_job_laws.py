@@ -262,3 +262,16 @@ def test_rewritten_bar_tables_are_date_ordered_within_files(spark, tables, tmp_p
     for f in files:
         dates = pq.read_table(f, columns=["date"]).column("date").to_pylist()
         assert dates == sorted(dates)
+
+
+def test_morning_run_with_recent_landings_reports_the_same(spark, tmp_path):
+    t = q.Tables(spark, data_dir("sf0.01"))
+    reports = []
+    for flag in (False, True):
+        base = tmp_path / str(flag)
+        layout = jobs.MorningTables([t.path("daily_bars"), str(base / "bars")], str(base / "bars"),
+                                    [t.path("stored_features"), str(base / "features")],
+                                    str(base / "features"), str(base / "dataset"))
+        reports.append(rows_of(jobs.morning_refresh(spark, layout, t.feed(), t.watchlists(), AS_OF,
+                                                    bars_arrive_after_their_day=flag)))
+    assert reports[0] == reports[1]
