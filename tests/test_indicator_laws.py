@@ -145,3 +145,36 @@ def test_block_scan_equals_sequential_recurrence(spark, block_rows):
 def test_smoothing_factor_is_checked(spark):
     with pytest.raises(ValueError):
         ind.ema(bars(spark, [("A", 0, 1.0, 1)]), span=1).collect()
+
+
+def _wilder(closes, period=14):
+    """Sequential Wilder RSI over the usable closes; None elsewhere."""
+    out = [None] * len(closes)
+    idx = [i for i, c in enumerate(closes) if c is not None and not math.isnan(c)]
+    vals = [closes[i] for i in idx]
+    g = l_ = None
+    for k in range(1, len(vals)):
+        c = vals[k] - vals[k - 1]
+        gain, loss = max(c, 0.0), max(-c, 0.0)
+        if k < period:
+            continue
+        if k == period:
+            ch = [vals[j] - vals[j - 1] for j in range(1, period + 1)]
+            g = sum(max(x, 0.0) for x in ch) / period
+            l_ = sum(max(-x, 0.0) for x in ch) / period
+        else:
+            g, l_ = g + (gain - g) / period, l_ + (loss - l_) / period
+        out[idx[k]] = None if g + l_ == 0 else 100 * g / (g + l_)
+    return out
+
+
+@pytest.mark.parametrize("block_rows", [5, 64])
+def test_rsi_block_scan_equals_wilder(spark, block_rows):
+    rows = _random_rows(21, symbols=2, length=800)
+    got = by_key(ind.compute_indicators(bars(spark, rows), spans=(), macd_spans=None, sma_rows=None,
+                                        volume_lag=None, rsi_period=14, block_rows=block_rows))
+    for sym in ("S0", "S1"):
+        series = [r for r in rows if r[0] == sym]
+        expected = _wilder([c for _, _, c, _ in series])
+        for (_, d, _, _), e in zip(series, expected):
+            assert close_enough(got[(sym, D0 + dt.timedelta(days=d))]["rsi_14"], e, 1e-10), (sym, d)
