@@ -263,7 +263,7 @@ def append_new_features(computed: DataFrame, stored: DataFrame | None, target: s
     """
     rows = computed.withColumn("symbol", canonical_symbol("symbol"))
     if stored is not None:
-        rows = rows.join(quality.feature_keys(stored).distinct(), KEY, "left_anti")
+        rows = rows.join(quality.feature_keys(stored), KEY, "left_anti")
     rows = materialize(rows.select(*FEATURE_COLUMNS))
     _append_if_any(rows, target)
     return rows

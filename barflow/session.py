@@ -15,6 +15,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # A join on (symbol, date) may reuse an input already hash-partitioned by
+    # symbol (every series job's output) and move only the other side.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Job-level commit: an append becomes visible all at once or not at all,
     # so a restarted job never sees half of an earlier append.
