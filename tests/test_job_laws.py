@@ -275,3 +275,30 @@ def test_morning_run_with_recent_landings_reports_the_same(spark, tmp_path):
         reports.append(rows_of(jobs.morning_refresh(spark, layout, t.feed(), t.watchlists(), AS_OF,
                                                     bars_arrive_after_their_day=flag)))
     assert reports[0] == reports[1]
+
+
+def test_reload_queues_features_for_rebuild(spark, tables, tmp_path):
+    queue = str(tmp_path / "queue")
+    out = jobs.reload_symbols(tables.bars(), tables.feed(), [" xqzv "], str(tmp_path / "bars"), queue,
+                              [tables.path("daily_bars")])
+    assert [r.symbol for r in spark.read.parquet(queue).collect()] == ["XQZV"]
+    others = tables.bars().where("symbol <> 'XQZV'")
+    assert rows_of(out.where("symbol <> 'XQZV'")) == rows_of(others)
+
+
+def test_corrections_rebuild_only_affected_symbols(spark, tables, tmp_path):
+    from barflow.functions import canonical_symbol
+
+    result = jobs.apply_corrections(tables.bars(), tables.corrections(), tables.features(),
+                                    str(tmp_path / "bars"), str(tmp_path / "features"),
+                                    sources=[tables.path("daily_bars"), tables.path("stored_features")])
+    affected = {r.symbol for r in jobs.affected_symbols(tables.corrections(), tables.bars()).collect()}
+    assert affected
+    table = spark.read.parquet(str(tmp_path / "features"))
+    kept = table.where(~canonical_symbol("symbol").isin(sorted(affected)))
+    legacy = tables.features().where(~canonical_symbol("symbol").isin(sorted(affected)))
+    assert kept.count() == legacy.count()
+    rebuilt = table.where(canonical_symbol("symbol").isin(sorted(affected)))
+    assert rebuilt.count() == result.rebuilt.count()
+    assert rows_of(result.corrected.select("symbol", "date", "created_at")) == rows_of(
+        tables.bars().select("symbol", "date", "created_at"))
