@@ -271,17 +271,24 @@ def feature_keys(features: DataFrame) -> DataFrame:
 
 
 def feature_lag_report(bars: DataFrame, features: DataFrame, listed: DataFrame) -> DataFrame:
-    """Per listed symbol with bars: how far stored features trail stored bars."""
-    bar_dates = bars.select(canonical_symbol("symbol").alias("symbol"), "date").distinct()
+    """Per listed symbol with bars: how far stored features trail stored bars.
+
+    One left join of the bar keys with the feature keys flags the dates
+    without a feature row, so a single aggregation gives each symbol's
+    latest bar date and its count of unfeatured dates.
+    """
+    scope = listed.select("symbol")
+    bar_dates = (bars.select(canonical_symbol("symbol").alias("symbol"), "date")
+                 .join(scope, "symbol", "left_semi").distinct())
     fkeys = feature_keys(features).distinct()
+    flagged = bar_dates.join(fkeys.withColumn("featured", F.lit(True)), KEY, "left")
+    per_symbol = flagged.groupBy("symbol").agg(
+        F.max("date").alias("last_bar_date"),
+        F.count_if(F.col("featured").isNull()).alias("bars_without_features"))
     last_feature = fkeys.groupBy("symbol").agg(F.max("date").alias("last_feature_date"))
-    missing = (bar_dates.join(fkeys, KEY, "left_anti").groupBy("symbol")
-               .agg(F.count(F.lit(1)).alias("missing")))
-    per_symbol = bar_dates.groupBy("symbol").agg(F.max("date").alias("last_bar_date"))
-    return (per_symbol.join(listed.select("symbol"), "symbol", "left_semi")
-            .join(last_feature, "symbol", "left").join(missing, "symbol", "left")
+    return (per_symbol.join(last_feature, "symbol", "left")
             .select("symbol", "last_bar_date", "last_feature_date",
-                    F.coalesce("missing", F.lit(0)).cast("long").alias("bars_without_features")))
+                    F.col("bars_without_features").cast("long")))
 
 
 def _differs(stored: Column, fresh: Column, tolerance: float) -> Column:
