@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.llm import exact_dedup, license_scan, mixing, url_filter
+from barflow.llm import (embedding_dedup, exact_dedup, license_scan, mixing, piece_encoding, quality, simhash_dedup,
+                         token_counts, toxicity, url_filter)
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -26,6 +29,12 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint and its group of near copies."""
+    found = simhash_dedup.find_near_copies(read(spark, tables_dir, "documents"), shingle_words=3, max_bits=2)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
 #: Address rules: a host with all its subdomains, and the start of a path.
 URL_RULES = [
     ("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
@@ -49,3 +58,34 @@ def licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.array_min(starts).cast("long").alias("first_word"), F.array_max(starts).cast("long").alias("last_word"),
         joined(base).alias("base_labels"), joined(F.col("matches")).alias("labels"),
         F.coalesce(F.array_max(F.transform("matches", lambda m: m["agreement"])), F.lit(0.0)).alias("score"))
+
+
+def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's near neighbours of its label, and which one of a group stays."""
+    found = embedding_dedup.find_near_vectors(read(spark, tables_dir, "embeddings"), least_cosine=0.98)
+    return found.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def token_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's length in tokens, and whether it exceeds a context of 1024."""
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counted = token_counts.count_tokens(read(spark, tables_dir, "documents"), file)
+    return counted.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's quality, learnt from labelled ones."""
+    scored = quality.score_quality(read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's toxicity, learnt from confirmed toxic ones and unlabelled text."""
+    scored = toxicity.score_toxicity(read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as SentencePiece numbers, checked by decoding them."""
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return piece_encoding.encode_documents(read(spark, tables_dir, "documents"), file)
