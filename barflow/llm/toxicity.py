@@ -21,9 +21,9 @@ from barflow.llm.text_features import described_texts, first_by_hash, held_out,
 
 #: Confirmed texts, and as many unlabelled ones, that training uses at most.
 TRAINING_TEXTS = 3000
-#: A trait counts if it is in this share of the confirmed texts (and in some
-#: texts at least), and if at least this share of the texts with it are toxic.
-LEAST_SHARE, LEAST_TEXTS, LEAST_TOXIC = 0.003, 4, 0.6
+#: A trait counts if it is in this share of the confirmed texts, in clearly more
+#: than chance would put there, and if this share of the texts with it are toxic.
+LEAST_SHARE, LEAST_TOXIC = 0.003, 0.6
 #: Unlabelled texts that each trait is taken to be in besides those seen.
 DOUBT = 5
 
@@ -57,10 +57,15 @@ def train(texts: list[list[str]], toxic: np.ndarray, prior: float, passes: int =
     a confirmed text, every score is near zero.
     """
     confirmed, other = (Counter(w for t, is_toxic in zip(texts, toxic) if is_toxic == side for w in t) for side in (True, False))
-    share_of, least = 1 / max(1, toxic.sum()), max(LEAST_TEXTS, LEAST_SHARE * toxic.sum())
-    telling = sorted(w for w, n in confirmed.items()
-                     if n >= least and prior * n * share_of >= LEAST_TOXIC * (other[w] + DOUBT) / max(1, (~toxic).sum()))
-    vocabulary = {w: i for i, w in enumerate(telling)}
+    n_confirmed, n_other = toxic.sum(), max(1, (~toxic).sum())
+
+    def telling(trait: str, count: int) -> bool:
+        by_chance = n_confirmed * (other[trait] + 1) / n_other
+        share = prior * count / n_confirmed * n_other / (other[trait] + DOUBT)
+        return (count >= LEAST_SHARE * n_confirmed and share >= LEAST_TOXIC
+                and count >= by_chance + 4 * by_chance ** 0.5 + 2)
+
+    vocabulary = {w: i for i, w in enumerate(sorted(t for t, n in confirmed.items() if telling(t, n)))}
     if not vocabulary:
         return WordScorer({}, -5.0)
     row = np.array([r for r, t in enumerate(texts) for w in t if w in vocabulary])
