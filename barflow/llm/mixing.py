@@ -121,7 +121,9 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     parts = placed.filter("size > 0").select("row", "copy", "source_no", "start", "size", block.alias("block"))
     from_word = F.greatest(F.col("start"), F.col("block") * block_words)
     to_word = F.least(F.col("start") + F.col("size"), F.col("block") * block_words + F.col("take"))
-    passages = (parts.join(_slots(targets, block_words, shard_slots, seed), ["source_no", "block"])
+    # Slots unfold from a tiny plan but are as many as blocks: never broadcast them.
+    slots = _slots(targets, block_words, shard_slots, seed).hint("merge")
+    passages = (parts.join(slots, ["source_no", "block"])
                 .select("shard", "slot", "row", "copy", (from_word - F.col("start")).alias("first_word"),
                         (to_word - from_word).alias("n_words")).filter("n_words > 0"))
     return placed.select("row", "copy", "doc_id", "size", "source_size", "target"), passages
@@ -149,8 +151,9 @@ def _slots(targets: DataFrame, block_words: int, shard_slots: int, seed: int) ->
             .withColumn("slots", F.sum("draws").over(Window.partitionBy()))
             .filter("draws > 0"))
     # Unfolded in two steps, so that a large source's draws come from many tasks.
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     runs = (plan.withColumn("run", F.explode(F.sequence(F.lit(0), F.floor((F.col("draws") - 1) / RUN))))
-            .repartition("source_no", "run"))
+            .repartition(tasks, "source_no", "run"))
     draws = runs.withColumn("draw", F.explode(F.sequence(
         F.col("run") * RUN, F.least((F.col("run") + 1) * RUN, F.col("draws")) - 1)))
     turn = F.col("draw") % F.col("blocks")
