@@ -22,8 +22,10 @@ from pyspark.sql import DataFrame
 SPACE = "▁"  # stands for a space inside pieces
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Characters indexed at once, and words one worker remembers between batches.
-INDEXED_AT_ONCE = 4_000_000
-REMEMBERED = 400_000
+INDEXED_AT_ONCE = 1_000_000
+REMEMBERED = 300_000
+#: Encoded rows handed back at once.
+ROWS_AT_ONCE = 1000
 #: Places for remembered pairs of neighbouring pieces.
 BORDERS = (1 << 20) - 3
 
@@ -113,7 +115,7 @@ def suffix_order(codes: np.ndarray, length: int) -> np.ndarray:
         following = np.zeros_like(rank)
         following[:-step] = rank[step:]
         key = rank * (int(rank.max()) + 1) + following
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         step *= 2
         if step >= length:
             return order
@@ -189,7 +191,7 @@ class Encoder:
         start, row = self.occurrences(codes)
         end, piece = start + self.lengths[row], self.numbers[row]
         inside = end - np.repeat(first, size + 1)[start]  # of all words, relax the first position, then the next
-        order = np.argsort(inside, kind="stable")
+        order = np.argsort(inside)
         start, end, piece = start[order], end[order], piece[order]
         steps = np.flatnonzero(np.diff(inside[order], prepend=0, append=0))
         last = np.full(len(codes) + 1, -1, np.int64)  # the piece that ends here; -1: none, or a character of no piece
@@ -282,10 +284,12 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
         pieces = sent.value
         encoder = Encoder(pieces)
         for batch in batches:
-            ids = list(encoder.encode(batch["text"].tolist()))
-            yield pd.DataFrame({
-                "doc_id": batch["doc_id"], "ids": ids, "n_tokens": [len(i) for i in ids],
-                "round_trip": [decode(i, pieces) == (t or "") for i, t in zip(ids, batch["text"])]})
+            for start in range(0, len(batch), ROWS_AT_ONCE):
+                rows = batch.iloc[start:start + ROWS_AT_ONCE]
+                ids = list(encoder.encode(rows["text"].tolist()))
+                yield pd.DataFrame({
+                    "doc_id": rows["doc_id"].to_numpy(), "ids": ids, "n_tokens": [len(i) for i in ids],
+                    "round_trip": [decode(i, pieces) == (t or "") for i, t in zip(ids, rows["text"])]})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInPandas(
