@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from barflow.llm.text_features import described_texts, first_by_hash, held_out
 
 #: Texts of each label value that training uses at most.
-TRAINING_TEXTS = 2000
+TRAINING_TEXTS = 1500
 #: Places for hashed words, and steps into which each measure is cut.
 WORD_PLACES, STEPS = 1 << 12, 16
 MEASURES = ("length", "recorded length", "capitals", "marks", "lone marks", "digits", "word length",

@@ -9,7 +9,6 @@ from fitting the unlabelled toxic ones as clean.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -17,7 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barflow.llm.text_features import described_texts, first_by_hash, held_out, words_of
+from barflow.llm.text_features import first_by_hash, held_out, words_of
+from barflow.llm.work import checkpointed
 
 #: Confirmed texts, and as many unlabelled ones, that training uses at most.
 TRAINING_TEXTS = 3000
@@ -56,20 +56,11 @@ def train(texts: list[list[str]], toxic: np.ndarray, prior: float, passes: int =
     ``prior`` is the share of toxic texts among the unlabelled ones.  Without
     a confirmed text, every score is near zero.
     """
-    confirmed, other = (Counter(w for t, is_toxic in zip(texts, toxic) if is_toxic == side for w in t) for side in (True, False))
-    n_confirmed, n_other = toxic.sum(), max(1, (~toxic).sum())
-
-    def telling(trait: str, count: int) -> bool:
-        by_chance = n_confirmed * (other[trait] + 1) / n_other
-        share = prior * count / n_confirmed * n_other / (other[trait] + DOUBT)
-        return (count >= LEAST_SHARE * n_confirmed and share >= LEAST_TOXIC
-                and count >= by_chance + 4 * by_chance ** 0.5 + 2)
-
-    vocabulary = {w: i for i, w in enumerate(sorted(t for t, n in confirmed.items() if telling(t, n)))}
+    vocabulary = {t: i for i, t in enumerate(sorted({t for text in texts for t in text}))}
     if not vocabulary:
         return WordScorer({}, -5.0)
-    row = np.array([r for r, t in enumerate(texts) for w in t if w in vocabulary])
-    column = np.array([vocabulary[w] for t in texts for w in t if w in vocabulary])
+    row = np.array([r for r, t in enumerate(texts) for _ in t])
+    column = np.array([vocabulary[w] for t in texts for w in t])
     weights, bias = np.zeros(len(vocabulary)), 0.0
     share = np.where(toxic, 1 / toxic.sum(), 0.0), np.where(toxic, 0.0, 1 / max(1, (~toxic).sum()))
     moments = np.zeros((2, len(weights) + 1))
@@ -96,8 +87,27 @@ def train_on(docs: DataFrame, labels: DataFrame) -> WordScorer:
     prior = known.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0
     confirmed = first_by_hash(known.filter("toxic = 1").select("doc_id"), TRAINING_TEXTS).withColumn("label", F.lit(1))
     any_text = first_by_hash(docs.filter(~held_out(F.col("doc_id"))).select("doc_id"), TRAINING_TEXTS).withColumn("label", F.lit(0))
-    sample = described_texts(docs, confirmed.unionByName(any_text), listed_traits, "array<string>", F.col("text"))
-    return train([list(t) for t in sample["described"]], sample["label"].to_numpy() == 1, prior)
+    described = F.pandas_udf(listed_traits, "array<string>")
+    sample = checkpointed(docs.select("doc_id", "text").join(F.broadcast(confirmed.unionByName(any_text)), "doc_id")
+                          .select("doc_id", "label", described("text").alias("traits")))
+    telling = [row[0] for row in telling_traits(sample, prior).collect()]
+    known = F.array(*map(F.lit, telling)).cast("array<string>")
+    rows = (sample.select("doc_id", "label", F.array_intersect("traits", known).alias("traits"))
+            .toPandas().sort_values(["doc_id", "label"], kind="stable"))
+    return train([list(t) for t in rows["traits"]], rows["label"].to_numpy() == 1, prior)
+
+
+def telling_traits(sample: DataFrame, prior: float) -> DataFrame:
+    """Traits that speak for toxicity: trait.  ``sample``: label (1 confirmed, 0 any text), traits."""
+    total = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
+    n_confirmed, n_other = max(1, total.get(1, 0)), max(1, total.get(0, 0))
+    found, other = F.col("confirmed"), F.col("other")
+    by_chance = n_confirmed * (other + 1) / n_other
+    toxic_share = prior * found / n_confirmed * n_other / (other + DOUBT)
+    return (sample.select("label", F.explode("traits").alias("trait")).groupBy("trait")
+            .agg(F.sum("label").alias("confirmed"), F.sum(1 - F.col("label")).alias("other"))
+            .filter((found >= LEAST_SHARE * n_confirmed) & (toxic_share >= LEAST_TOXIC)
+                    & (found >= by_chance + 4 * F.sqrt(by_chance) + 2)).select("trait"))
 
 
 def _scorer(docs: DataFrame, labels: DataFrame) -> Callable[[Column], Column]:
