@@ -256,7 +256,17 @@ def _unpack(row: pd.Series, prefix: str, size: int) -> np.ndarray:
     return g
 
 
-def _greedy(gram_train: np.ndarray, gram_hold: np.ndarray, n_hold: int,
+def _least_squares(gram: np.ndarray, moments: np.ndarray) -> np.ndarray:
+    """Solve the normal equations with every column scaled to the same size.
+
+    Unscaled, the solver takes small columns (a ratio beside a volume) for zero.
+    """
+    size = np.sqrt(np.diag(gram))
+    scale = np.where(size > 0, 1 / np.where(size > 0, size, 1), 0.0)
+    return scale * np.linalg.lstsq(gram * np.outer(scale, scale), moments * scale, rcond=None)[0]
+
+
+def _greedy(gram_train: np.ndarray, gram_hold: np.ndarray, n_train: int, n_hold: int,
             candidates: Sequence[str]) -> list[tuple[str, float]]:
     """Greedy forward selection on Gram matrices of [1, x..., y]."""
     p = len(candidates)
@@ -268,7 +278,7 @@ def _greedy(gram_train: np.ndarray, gram_hold: np.ndarray, n_hold: int,
     def holdout_rmse(cols: list[int]) -> float:
         idx = [0] + [c + 1 for c in cols]
         xtx, xty = gram_train[np.ix_(idx, idx)], gram_train[idx, y]
-        beta = np.linalg.lstsq(xtx, xty, rcond=None)[0]
+        beta = _least_squares(xtx, xty)
         hx, hy = gram_hold[np.ix_(idx, idx)], gram_hold[idx, y]
         sse = gram_hold[y, y] - 2 * beta @ hy + beta @ hx @ beta
         return math.sqrt(max(sse, 0.0) / n_hold)
@@ -276,7 +286,7 @@ def _greedy(gram_train: np.ndarray, gram_hold: np.ndarray, n_hold: int,
     base = holdout_rmse([])
     steps.append(("(intercept)", base))
     best_rmse = base
-    while len(chosen) < p:
+    while len(chosen) < p and n_train > len(chosen) + 2:  # more rows than unknowns
         trials = [(holdout_rmse(chosen + [c]), c) for c in range(p) if c not in chosen]
         rmse_, c = min(trials)
         if not rmse_ < best_rmse:
@@ -287,13 +297,13 @@ def _greedy(gram_train: np.ndarray, gram_hold: np.ndarray, n_hold: int,
     return steps
 
 
-def forward_select(features: DataFrame, candidates: Sequence[str], holdout_share: float = 0.2,
-                   min_rows: int = 30) -> DataFrame:
+def forward_select(features: DataFrame, candidates: Sequence[str], holdout_share: float = 0.2) -> DataFrame:
     """Per symbol, greedily add the indicator that most lowers holdout RMSE
     of a linear model of the next row's close.
 
     Complete rows (target and every candidate usable) are split by date:
-    the last ``holdout_share`` of each symbol's rows are held out.  Spark
+    the last ``holdout_share`` of each symbol's rows are held out.  A symbol
+    with a row on either side has at least the intercept's step.  Spark
     aggregates the Gram matrix of ``[1, x..., y]`` per symbol and part
     (training or holdout); the selection itself then works on two small
     rows per symbol.
@@ -316,10 +326,11 @@ def forward_select(features: DataFrame, candidates: Sequence[str], holdout_share
 
     def select(pdf: pd.DataFrame) -> pd.DataFrame:
         parts = {row["part"]: row for _, row in pdf.iterrows()}
-        if "t" not in parts or "h" not in parts or parts["t"]["rows"] < min_rows:
+        if "t" not in parts or "h" not in parts:
             return pd.DataFrame([], columns=SELECTION_SCHEMA.fieldNames())
         train, hold = parts["t"], parts["h"]
-        steps = _greedy(_unpack(train, "g", size), _unpack(hold, "g", size), int(hold["rows"]), cands)
+        steps = _greedy(_unpack(train, "g", size), _unpack(hold, "g", size),
+                        int(train["rows"]), int(hold["rows"]), cands)
         return pd.DataFrame(
             [(train["symbol"], step, feat, float(rmse_), int(train["rows"]), int(hold["rows"]))
              for step, (feat, rmse_) in enumerate(steps)],
@@ -381,13 +392,13 @@ def linear_forecast_on(features: DataFrame, columns: Sequence[str], horizons: Se
             coef, fc = None, None
             if n >= size - 1:
                 g = np.nan_to_num(_unpack(row, "g", size))
-                beta = np.linalg.lstsq(g[:-1, :-1], g[:-1, -1], rcond=None)[0]
+                beta = _least_squares(g[:-1, :-1], g[:-1, -1])
                 x = np.array([1.0, *[row["last"][c] for c in cols]])
                 coef, fc = [float(b) for b in beta], float(beta @ x)
             out.append((row["symbol"], int(row["horizon"]), n, coef, fc))
         return pd.DataFrame(out, columns=FIT_SCHEMA.fieldNames())
 
-    return grams.groupBy("symbol", "horizon").applyInPandas(solve, FIT_SCHEMA)
+    return grams.mapInPandas(lambda batches: map(solve, batches), FIT_SCHEMA)
 
 
 # --- DuckDB statements of the forecast jobs (used by the tests) -----------------

@@ -200,7 +200,7 @@ def compute_indicators(bars: DataFrame, *, column: str = "close", spans: Sequenc
         derived["lower_band"] = mid - band_width * dev
     if volume_lag:
         derived["volume_change_perc"] = (
-            F.try_divide((F.col("volume") - F.col("prev_volume")).cast("double"),
+            F.try_divide(F.col("volume").cast("double") - F.col("prev_volume").cast("double"),
                          F.col("prev_volume").cast("double")) * 100.0)
     if rsi_period:
         g, lo = F.col("__avg_gain"), F.col("__avg_loss")

@@ -24,7 +24,7 @@ DEFAULT_BATCH_TS = dt.datetime(2027, 1, 4, 7, 0, 0)
 
 
 class AppendConflictError(ValueError):
-    """A strict append found keys that repeat in the batch or are stored."""
+    """Rows about to be appended have keys that are already stored."""
 
     def __init__(self, conflicts: int):
         super().__init__(f"append refused: {conflicts} conflicting keys")
@@ -39,7 +39,8 @@ def trading_date(col: str, dtype, exchange_tz: str | None = None) -> F.Column:
     never on the session's.
     """
     if isinstance(dtype, TimestampType) and exchange_tz:
-        return F.to_date(F.from_utc_timestamp(F.col(col), exchange_tz))
+        session_time = F.col(col).cast("timestamp_ntz")
+        return F.to_date(F.convert_timezone(F.current_timezone(), F.lit(exchange_tz), session_time))
     return F.to_date(F.col(col))
 
 
@@ -97,19 +98,12 @@ def insert_ignore(conformed: DataFrame, bars: DataFrame) -> DataFrame:
 
 
 def strict_conflicts(batch: DataFrame, bars: DataFrame) -> DataFrame:
-    """Keys of ``batch`` that repeat in it or are already stored."""
+    """Per symbol, how many keys of ``batch`` repeat in it or are already stored."""
     counts = batch.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n"))
     stored = stored_keys(bars).distinct().withColumn("stored", F.lit(True))
     return (counts.join(stored, KEY, "left")
             .where((F.col("n") > 1) | F.col("stored").isNotNull())
-            .select(*KEY))
-
-
-def check_strict_append(batch: DataFrame, bars: DataFrame) -> None:
-    """Raise :class:`AppendConflictError` unless every key is new and unique."""
-    conflicts = strict_conflicts(batch, bars).count()
-    if conflicts:
-        raise AppendConflictError(conflicts)
+            .groupBy("symbol").agg(F.count(F.lit(1)).alias("conflicts")))
 
 
 def latest_stored_dates(bars: DataFrame) -> DataFrame:

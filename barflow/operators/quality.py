@@ -141,62 +141,25 @@ def conflicting_copies(conformed: DataFrame) -> DataFrame:
                 F.col("last.volume").alias("last_volume")))
 
 
-def _lines_with_prior(feed: DataFrame) -> DataFrame:
-    """Conformed lines with the latest date seen earlier in the same response."""
-    lines = feed.select("delivery_id", "line_no", "fetched_at", F.col("symbol").alias("raw"),
-                        canonical_symbol("symbol").alias("symbol"), F.to_date("Date").alias("date"),
-                        *[F.col(c.capitalize()).alias(c) for c in PRICES], F.col("Volume").alias("volume"))
-    in_response = Window.partitionBy("delivery_id").orderBy("line_no").rowsBetween(
-        Window.unboundedPreceding, -1)
-    return lines.withColumn("line_prior", F.max("date").over(in_response))
-
-
-def _response_prior(lines: DataFrame) -> DataFrame:
-    """Per response: the latest date any earlier response of its symbol carried.
-
-    One row per response, so the per-symbol running maximum orders
-    responses, not lines; a symbol's responses are bounded by its polls.
-    """
-    responses = lines.groupBy("symbol", "fetched_at", "delivery_id").agg(F.max("date").alias("dmax"))
-    by_arrival = Window.partitionBy("symbol").orderBy("fetched_at", "delivery_id").rowsBetween(
-        Window.unboundedPreceding, -1)
-    return responses.select("delivery_id", F.max("dmax").over(by_arrival).alias("response_prior"))
-
-
-def late_keys(feed: DataFrame) -> DataFrame:
-    """Per (symbol, date), whether its first copy arrived after a later date.
-
-    A key is late when some line that arrived before its first copy carried
-    a later date: either an earlier response of the symbol or an earlier
-    line of the same response.  No step orders all of a symbol's lines in
-    one task.
-    """
-    lines = _lines_with_prior(feed)
-    firsts = lines.groupBy(*KEY).agg(earliest(ARRIVAL, ["line_prior"]).alias("f")).select(
-        *KEY, F.col("f.delivery_id").alias("delivery_id"), F.col("f.line_prior").alias("line_prior"))
-    prior = F.greatest("line_prior", "response_prior")
-    return (firsts.join(_response_prior(lines), "delivery_id", "left")
-            .select(*KEY, F.coalesce(prior > F.col("date"), F.lit(False)).alias("late")))
-
-
 def feed_quality_report(feed: DataFrame) -> DataFrame:
     """Per-symbol feed health: responses, repeated, conflicting and late keys.
 
-    The lines are shuffled once by response (for the in-response running
-    maximum) and once, pre-aggregated, by key.  A key's copies conflict when
-    the smallest and largest value tuples differ, which needs no DISTINCT.
-    Everything after that works on one row per response, key or symbol.
+    Lines are only ever aggregated, per key and per spelling, so a symbol with
+    very many of them needs no single task.  A key's copies conflict when the
+    smallest and largest value tuples differ.  A key is late when the first
+    copy of some later date arrived before its own; that takes one row per
+    trading date of a symbol.
     """
-    lines = _lines_with_prior(feed)
+    lines = feed.select("delivery_id", "line_no", "fetched_at", F.col("symbol").alias("raw"),
+                        canonical_symbol("symbol").alias("symbol"), F.to_date("Date").alias("date"),
+                        *[F.col(c.capitalize()).alias(c) for c in PRICES], F.col("Volume").alias("volume"))
     values = F.struct(*OHLCV)
-    per_key = lines.groupBy(*KEY).agg(
+    later = Window.partitionBy("symbol").orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, -1)
+    keyed = (lines.groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("copies"),
         (~F.min(values).eqNullSafe(F.max(values))).alias("conflicting"),
-        earliest(ARRIVAL, ["line_prior"]).alias("f"))
-    prior = F.greatest(F.col("f.line_prior"), F.col("response_prior"))
-    keyed = (per_key.join(_response_prior(lines), F.col("f.delivery_id") == F.col("delivery_id"), "left")
-             .select("symbol", "copies", "conflicting",
-                     F.coalesce(prior > F.col("date"), F.lit(False)).alias("late")))
+        F.min(F.struct(*ARRIVAL)).alias("arrived"))
+        .withColumn("late", F.coalesce(F.min("arrived").over(later) < F.col("arrived"), F.lit(False))))
     keys = keyed.groupBy("symbol").agg(
         F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("keys"),
         F.count_if("conflicting").alias("conflicting_keys"), F.count_if("late").alias("late_keys"))
@@ -209,6 +172,37 @@ def feed_quality_report(feed: DataFrame) -> DataFrame:
                     "conflicting_keys", "late_keys", "raw_spellings"))
 
 
+def adjusted_close(bars: DataFrame, feed: DataFrame) -> DataFrame:
+    """Stored closes adjusted for cash dividends: symbol, date, close, adj_close.
+
+    Closes before an ex-date are lowered by the dividend's share of the last
+    usable close before it that exceeds the dividend.  A dividend counts once
+    per symbol and ex-date, as it first arrived with a positive amount, and not
+    at all after the symbol's latest stored bar or without such a close.
+    Stored closes already reflect splits.
+    """
+    paid = (feed.select(canonical_symbol("symbol").alias("symbol"), F.to_date("Date").alias("date"),
+                        *ARRIVAL, F.col("Dividends").alias("dividend"))
+            .where((F.col("dividend") > 0) & (F.col("dividend") < float("inf")))
+            .groupBy(*KEY).agg(earliest(ARRIVAL, ["dividend"]).alias("first"))
+            .select(*KEY, F.col("first.dividend").alias("dividend")))
+    stored = bars.select(canonical_symbol("symbol").alias("symbol"), "date", "close")
+    latest_bar = stored.groupBy("symbol").agg(F.max("date").alias("latest_date"))
+    paid = paid.join(latest_bar, "symbol").where("date <= latest_date")
+    before = stored.where("close < double('inf')").select("symbol", F.col("date").alias("bar_date"), "close")
+    shares = (paid.join(before, "symbol").where("bar_date < date AND close > dividend")
+              .groupBy(*KEY).agg((F.first("dividend") / F.max_by("close", "bar_date")).alias("share")))
+    rows = bars.select("symbol", "date", "close", canonical_symbol("symbol").alias("key"), F.lit(0.0).alias("share"),
+                       F.lit(True).alias("stored"))
+    marks = shares.select("symbol", "date", F.lit(None).cast("double").alias("close"), F.col("symbol").alias("key"),
+                          "share", F.lit(False).alias("stored"))
+    later = (Window.partitionBy("key").orderBy(F.desc(F.unix_date("date")))
+             .rangeBetween(Window.unboundedPreceding, -1))
+    factor = F.exp(F.coalesce(F.sum(F.log1p(-F.col("share"))).over(later), F.lit(0.0)))
+    return (rows.unionByName(marks).withColumn("adj_close", F.col("close") * factor)
+            .where("stored").select("symbol", "date", "close", "adj_close"))
+
+
 def corporate_actions(feed: DataFrame) -> DataFrame:
     """Dividends and stock splits the vendor reported, one row per (symbol, date).
 

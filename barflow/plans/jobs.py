@@ -62,15 +62,15 @@ def initial_load(feed: DataFrame, listed: DataFrame, target: str | None,
     """Build the bar table from every landed response of the listed symbols.
 
     Each key takes its earliest-arriving copy, so loading the feed in
-    several parts in arrival order gives the same table.  The result
-    replaces whatever is at ``target``.
+    several parts in arrival order gives the same table.  ``target`` must
+    not exist yet, so a failed run never costs an older table.
     """
     conformed = ingest.conform_bars(feed).join(bounded_broadcast(listed.select("symbol")),
                                                "symbol", "left_semi")
     bars = ingest.stamp_audit(ingest.first_arrival(conformed, keep=()), batch_ts).select(*BAR_COLUMNS)
     if target is None:
         return bars
-    bars.sortWithinPartitions(*SERIES_CLUSTERING).write.mode("overwrite").parquet(target)
+    write_new_table(bars, target, (), SERIES_CLUSTERING)
     return bars.sparkSession.read.schema(bars.schema).parquet(target)
 
 
@@ -143,27 +143,34 @@ def backfill_missing_symbols(bars: DataFrame, feed: DataFrame, listed: DataFrame
     return rows
 
 
-def insert_ignore(bars: DataFrame, feed: DataFrame, target: str | None) -> DataFrame:
+def insert_ignore(bars: DataFrame, feed: DataFrame, target: str | None,
+                  batch_ts: dt.datetime = ingest.DEFAULT_BATCH_TS) -> DataFrame:
     """Insert landed bars whose key is not stored; first arrival wins."""
     rows = materialize(ingest.insert_ignore(ingest.conform_bars(feed), bars)
                        .select(*KEY, *ingest.OHLCV, "delivery_id", "line_no"))
-    if target is not None and not rows.isEmpty():
-        append_rows(ingest.stamp_audit(rows).select(*BAR_COLUMNS), target, SERIES_CLUSTERING)
+    _append_if_any(ingest.stamp_audit(rows, batch_ts).select(*BAR_COLUMNS), target)
     return rows
 
 
-def append_strict(bars: DataFrame, batch: DataFrame, target: str | None) -> DataFrame:
-    """Append ``batch`` only if no key repeats in it or is already stored.
+@dataclass
+class StrictAppend:
+    """Rows appended, and refused symbols with their number of conflicting keys."""
+
+    appended: DataFrame
+    refused: DataFrame
+
 
-    The whole batch is checked before anything is written; on a conflict
-    :class:`~barflow.operators.ingest.AppendConflictError` is raised and
-    nothing is appended.
+def append_strict(bars: DataFrame, batch: DataFrame, target: str | None,
+                  batch_ts: dt.datetime = ingest.DEFAULT_BATCH_TS) -> StrictAppend:
+    """Append each symbol's rows of ``batch``, all of them or none.
+
+    A symbol is refused whole if any of its keys repeats in the batch or is
+    already stored; other symbols are appended all the same.
     """
-    rows = materialize(batch.select(*KEY, *ingest.OHLCV))
-    ingest.check_strict_append(rows, bars)
-    if target is not None and not rows.isEmpty():
-        append_rows(ingest.stamp_audit(rows).select(*BAR_COLUMNS), target, SERIES_CLUSTERING)
-    return rows
+    refused = materialize(ingest.strict_conflicts(batch, bars))
+    rows = materialize(batch.select(*KEY, *ingest.OHLCV).join(refused, "symbol", "left_anti"))
+    _append_if_any(ingest.stamp_audit(rows, batch_ts).select(*BAR_COLUMNS), target)
+    return StrictAppend(rows, refused)
 
 
 def reset_symbols(bars: DataFrame, symbols: Sequence[str], target: str | None,

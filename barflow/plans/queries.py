@@ -22,7 +22,7 @@ from barflow.session import new_work_dir
 from barflow.sources import (
     listed_symbols, read_bars, read_corrections, read_feature_table, read_feed, read_if_exists,
     read_predictions,
-    read_stored_features, read_watchlists, scope_to_symbols, table_path,
+    read_watchlists, scope_to_symbols, table_path,
 )
 from barflow.sources import symbol_universe as universe_of
 
@@ -49,7 +49,7 @@ class Tables:
         return read_bars(self.spark, self.path("daily_bars"))
 
     def features(self) -> DataFrame:
-        return read_stored_features(self.spark, self.path("stored_features"))
+        return read_if_exists(self.spark, self.path("stored_features"), schemas.STORED_FEATURES)
 
     def corrections(self) -> DataFrame:
         return read_corrections(self.spark, self.path("bar_corrections"))
@@ -252,14 +252,14 @@ def backfill_missing_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
 def insert_ignore(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inserts landed bars whose key is not stored; the first arrival wins."""
     t = Tables(spark, tables_dir)
-    return jobs.insert_ignore(t.bars(), t.feed(), new_work_dir(spark, "bars-append"))
+    return jobs.insert_ignore(t.bars(), t.feed(), new_work_dir(spark, "bars-append"), BATCH_TS)
 
 
 def append_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Strict append of the batch fetched on the run day (raises on conflicts)."""
+    """Appends each symbol's batch fetched on the run day, unless one of its keys conflicts."""
     t = Tables(spark, tables_dir)
     batch = ingest.conform_bars(t.feed()).where(F.to_date("fetched_at") == F.lit(STRICT_BATCH_DAY))
-    return jobs.append_strict(t.bars(), batch, new_work_dir(spark, "bars-append"))
+    return jobs.append_strict(t.bars(), batch, new_work_dir(spark, "bars-append"), BATCH_TS).appended
 
 
 def reset_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -525,12 +525,18 @@ def forward_select(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
+def adjusted_close(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored closes adjusted for the dividends the vendor reported."""
+    t = Tables(spark, tables_dir)
+    return quality.adjusted_close(t.bars(), t.feed())
+
+
 # --- streaming ------------------------------------------------------------------------
 
 def stream_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the streaming feature job over the stored bars landed in ``tables_dir``."""
     from barflow import streaming
-    bars = streaming.read_landed(spark, tables_dir, schemas.BARS, "daily_bars.parquet")
+    bars = streaming.read_landed(spark, table_path(tables_dir, "daily_bars"), schemas.BARS)
     work = new_work_dir(spark, "stream-features")
     return streaming.run_to_table(streaming.stream_features(bars), f"{work}/table", f"{work}/checkpoint")
 
@@ -539,7 +545,7 @@ def stream_bars_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the streaming ingest over the vendor responses landed in ``tables_dir``."""
     from barflow import streaming
     from barflow.streaming.jobs import INGEST_COLUMNS
-    feed = streaming.read_landed(spark, tables_dir, schemas.FEED, "feed.parquet")
+    feed = streaming.read_landed(spark, table_path(tables_dir, "feed"), schemas.FEED)
     work = new_work_dir(spark, "stream-bars")
     stored = streaming.run_to_table(streaming.stream_bars_ingest(feed), f"{work}/table", f"{work}/checkpoint")
     return stored.select(*INGEST_COLUMNS)

@@ -19,8 +19,7 @@ RECOMMENDED_CONF = {
     # symbol (every series job's output) and move only the other side.
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # Job-level commit: an append becomes visible all at once or not at all,
-    # so a restarted job never sees half of an earlier append.
+    # Files become visible when the job commits, not as each task ends.
     "spark.hadoop.mapreduce.fileoutputcommitter.algorithm.version": "1",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -2,8 +2,10 @@
 
 Parquet has no keys or transactions, so the jobs keep two rules: appends
 only ever add rows whose keys were checked against what is stored, and
-rewrites go to a new location, never over a table being read.  The job
-commit of Spark's file committer makes each write visible all at once.
+rewrites go to a new location, never over a table being read.  A write that
+is cut short may leave some of its files visible, so appended rows are dealt to
+files by symbol: a symbol's new rows are there in full or not at all, and a
+rerun, which looks at what each symbol has, adds exactly the missing ones.
 """
 
 from __future__ import annotations
@@ -23,8 +25,8 @@ def _clustered(df: DataFrame, cluster_by: Sequence[str] | None) -> DataFrame:
 
 
 def append_rows(df: DataFrame, path: str, cluster_by: Sequence[str] | None = None) -> None:
-    """Append the rows to the table at ``path`` (created if absent)."""
-    _clustered(df, cluster_by).write.mode("append").parquet(path)
+    """Append the rows to the table at ``path`` (created if absent), each symbol's in one file."""
+    _clustered(df.repartition("symbol"), cluster_by).write.mode("append").parquet(path)
 
 
 def write_new_table(df: DataFrame, path: str, sources: list[str] | tuple[str, ...] = (),

@@ -23,7 +23,7 @@ def _canonical_tickers(watchlists: DataFrame) -> DataFrame:
             .where(F.col("symbol").isNotNull() & (F.col("symbol") != "")))
 
 
-# A ticker file: {"ticker": {"0": "AAPL", "1": "TSLA", ...}} (position -> ticker).
+# A ticker file: {"ticker": {"0": "ABCD", "1": "ABCD-B", ...}} (position -> ticker).
 TICKER_MAP = StructType([StructField("ticker", MapType(StringType(), StringType()))])
 
 

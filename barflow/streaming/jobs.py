@@ -3,9 +3,8 @@
 Both keep a small per-symbol state in Spark's state store
 (``applyInPandasWithState``), write to a file sink whose commit log gives
 exactly-once output, and checkpoint progress and state, so a stopped query
-resumes without losing or repeating rows.  A micro-batch holds at most
-``max_files_per_trigger`` landed files, which bounds what one symbol's
-group can hold in one task.
+resumes without losing or repeating rows.  Of a symbol's lines in a batch, a
+task holds the first arrival per date only.
 
 Values cross into Python through Arrow, where NULL and NaN become the same
 pandas value; NaN flags are computed in the JVM before and the NaN values
@@ -29,13 +28,14 @@ from barflow.streaming.state import accept_newer, continue_features
 PRICES = ["open", "high", "low", "close"]
 
 
-def read_landed(spark: SparkSession, folder: str, schema: T.StructType, pattern: str = "*.parquet",
-                max_files_per_trigger: int = 64) -> DataFrame:
-    """Stream the Parquet files landing in ``folder`` with a declared schema."""
-    return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", pattern)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(folder))
+def read_landed(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """Stream a Parquet table, one file or a folder where files land, with a declared schema.
+
+    All that is there when a run starts is one batch, whatever files it lies
+    in, so that it is taken in order of arrival.
+    """
+    # As a pattern, a path may name a file as well as a folder.
+    return spark.readStream.schema(schema).parquet(f"{table[:-1]}[{table[-1]}]")
 
 
 def _nan_flags(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -60,8 +60,10 @@ INGEST_STATE = T.StructType([T.StructField("last_date", T.DateType())])
 
 
 def _ingest_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows.sort_values(["fetched_at", "delivery_id", "line_no"], kind="stable")
+    rows = None
+    for lines in batches:  # later copies of a date are never accepted: drop them as they come
+        rows = lines if rows is None else pd.concat([rows, lines], ignore_index=True)
+        rows = rows.sort_values(["fetched_at", "delivery_id", "line_no"], kind="stable").drop_duplicates("date")
     last = state.get[0] if state.exists else None
     keep = accept_newer(rows["date"].to_numpy(), last)
     accepted = rows[keep]

@@ -69,29 +69,35 @@ def test_initial_load_in_two_parts_equals_one_load(spark, tables, tmp_path):
     assert rows_of(split) == rows_of(whole, [*ingest.KEY, *ingest.OHLCV])
 
 
-def test_strict_append_refuses_and_writes_nothing(spark, tables, tmp_path):
-    target = str(tmp_path / "bars")
-    batch = ingest.conform_bars(tables.feed()).where("to_date(fetched_at) = '2027-01-04'")
-    with pytest.raises(ingest.AppendConflictError) as err:
-        jobs.append_strict(tables.bars(), batch, target)
-    assert err.value.conflicts > 0
-    assert read_if_exists(spark, target, schemas.BARS).count() == 0
-
-
-def test_strict_append_of_a_clean_batch(spark, tmp_path):
-    # Made-up stored bar and batch.
+def test_strict_append_is_per_symbol(spark, tmp_path):
+    # Made-up stored bar and batch: BBB repeats a key, CCC's is stored.
     stored = spark.createDataFrame(
-        [("AAA", dt.date(2026, 1, 2), 1.0, 1.0, 1.0, 1.0, 5, None, None)], schemas.BARS)
-    stored = stored.withColumns({"created_at": stored.created_at, "last_modified_at": stored.last_modified_at})
+        [("CCC", dt.date(2026, 1, 5), 1.0, 1.0, 1.0, 1.0, 5, dt.datetime(2026, 1, 6), dt.datetime(2026, 1, 6))],
+        schemas.BARS)
+    day = [dt.date(2026, 1, d) for d in (5, 6)]
     batch = spark.createDataFrame(
-        [("AAA", dt.date(2026, 1, 5), 2.0, 2.0, 2.0, 2.0, 6), ("BBB", dt.date(2026, 1, 5), 3.0, 3.0, 3.0, 3.0, 7)],
+        [(s, d, 2.0, 2.0, 2.0, 2.0, 6) for s, d in
+         [("AAA", day[0]), ("AAA", day[1]), ("BBB", day[0]), ("BBB", day[0]), ("BBB", day[1]), ("CCC", day[0]), ("CCC", day[1])]],
         "symbol string, date date, open double, high double, low double, close double, volume long")
     target = str(tmp_path / "bars")
-    assert jobs.append_strict(stored, batch, target).count() == 2
-    assert read_bars(spark, target).count() == 2
-    dup = batch.unionByName(batch.limit(1))
-    with pytest.raises(ingest.AppendConflictError):
-        jobs.append_strict(stored, dup, str(tmp_path / "other"))
+    first = jobs.append_strict(stored, batch, target)
+    assert {(r.symbol, r.date) for r in first.appended.collect()} == {("AAA", day[0]), ("AAA", day[1])}
+    assert {tuple(r) for r in first.refused.collect()} == {("BBB", 1), ("CCC", 1)}
+    again = jobs.append_strict(stored.unionByName(read_bars(spark, target)), batch, target)
+    assert again.appended.count() == 0 and read_bars(spark, target).count() == 2
+
+
+def test_refresh_after_a_cut_short_append_adds_the_rest(spark, tables, tmp_path):
+    listed, as_of = listed_symbols(tables.watchlists()), dt.date(2027, 1, 4)
+    whole, cut = str(tmp_path / "whole"), tmp_path / "cut"
+    full = rows_of(jobs.refresh_bars(tables.bars(), tables.feed(), listed, whole, as_of).added)
+    # As after a crash while files were made visible: every other file is there.
+    cut.mkdir()
+    for file in sorted((tmp_path / "whole").glob("part-*"))[::2]:
+        (cut / file.name).write_bytes(file.read_bytes())
+    stored = read_bars(spark, [tables.path("daily_bars"), str(cut)])
+    rerun = jobs.refresh_bars(stored, tables.feed(), listed, None, as_of).added
+    assert rows_of(rerun.unionByName(read_bars(spark, str(cut)))) == full
 
 
 def test_read_if_exists(spark, tmp_path):

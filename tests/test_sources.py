@@ -10,12 +10,12 @@ from tests.conftest import data_dir
 def test_ticker_map_file(spark, tmp_path):
     path = tmp_path / "tickers.json"
     # Made-up ticker list in the position -> ticker layout, with case and space noise.
-    path.write_text(json.dumps({"ticker": {"0": "AAPL", "1": " tsla", "2": "MSFT ",
-                                           "3": "amzn", "4": "NVDA", "5": "aapl", "6": ""}}))
+    path.write_text(json.dumps({"ticker": {"0": "QQXA", "1": " zvbn", "2": "KWLT\t",
+                                           "3": "qqxa", "4": ""}}))
     rows = read_ticker_map(spark, str(path))
-    assert sorted(r.symbol for r in listed_symbols(rows).collect()) == ["AAPL", "AMZN", "MSFT", "NVDA", "TSLA"]
+    assert sorted(r.symbol for r in listed_symbols(rows).collect()) == ["KWLT", "QQXA", "ZVBN"]
     universe = {r.symbol: (r.lists, r.entries) for r in symbol_universe(rows).collect()}
-    assert universe["AAPL"] == (1, 2)
+    assert universe["QQXA"] == (1, 2)
 
 
 def test_feed_landed_as_csv_or_json_reads_the_same(spark, tmp_path):

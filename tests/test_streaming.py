@@ -30,6 +30,16 @@ def test_stream_ingest_matches_sql(spark, scale):
     assert not problems, problems
 
 
+@pytest.mark.parametrize("job,table,sql", [
+    (q.stream_features, "daily_bars", ind.ALL_FEATURES_SQL),
+    (q.stream_bars_ingest, "feed", sj.STREAM_BARS_INGEST_SQL)], ids=["features", "ingest"])
+def test_streams_do_not_depend_on_files(spark, tmp_path, job, table, sql):
+    tables = data_dir("sf0.001")
+    spark.read.parquet(f"{tables}/{table}.parquet").repartition(100).write.parquet(str(tmp_path / f"{table}.parquet"))
+    problems = mismatches(job(spark, str(tmp_path)), duck(tables), sql, ["symbol", "date"])
+    assert not problems, problems
+
+
 def _bars(symbol, start, closes, created):
     out = []
     for i, c in enumerate(closes):
