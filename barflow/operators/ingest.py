@@ -145,14 +145,15 @@ def winning_corrections(corrections: DataFrame, bars: DataFrame) -> DataFrame:
 
 
 def touch_on_update(bars: DataFrame, corrections: DataFrame,
-                    update_ts: dt.datetime = DEFAULT_BATCH_TS) -> DataFrame:
+                    update_ts: dt.datetime = DEFAULT_BATCH_TS, wins: DataFrame | None = None) -> DataFrame:
     """The bar table after applying corrections.
 
     A matched bar takes all five values of its winning correction (NULLs
     included) and a new ``last_modified_at`` even when nothing changed;
     ``created_at`` never changes; unmatched corrections insert nothing.
+    ``wins`` may pass the winning corrections if they are known already.
     """
-    wins = winning_corrections(corrections, bars)
+    wins = winning_corrections(corrections, bars) if wins is None else wins
     joined = bars.withColumn("__sym", canonical_symbol("symbol")).join(
         wins.withColumnRenamed("symbol", "__sym"), ["__sym", "date"], "left")
     hit = F.col("correction_id").isNotNull()
@@ -161,13 +162,13 @@ def touch_on_update(bars: DataFrame, corrections: DataFrame,
     return joined.select("symbol", "date", *cols, "created_at", modified.alias("last_modified_at"))
 
 
-def correction_outcomes(corrections: DataFrame, bars: DataFrame) -> DataFrame:
+def correction_outcomes(corrections: DataFrame, bars: DataFrame, wins: DataFrame | None = None) -> DataFrame:
     """The fate of every correction: applied, superseded or missing.
 
     ``changed`` says whether an applied correction differs from the stored
     bar in any value (NULL equals NULL, NaN equals NaN); NULL otherwise.
     """
-    wins = winning_corrections(corrections, bars).select(
+    wins = (winning_corrections(corrections, bars) if wins is None else wins).select(
         F.col("correction_id").alias("winner"), F.col("symbol").alias("w_symbol"),
         F.col("date").alias("w_date"))
     current = bars.select(canonical_symbol("symbol").alias("c_symbol"), F.col("date").alias("c_date"),

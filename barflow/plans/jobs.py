@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.functions import canonical_symbol, ntz_literal
-from barflow.operators import datasets, forecast, ingest, quality
+from barflow.operators import datasets, forecast, ingest, quality, retraining, revisions
 from barflow.operators.indicators import all_features
 from barflow.operators.ingest import BAR_COLUMNS, KEY
 from barflow.schemas import BARS, FEATURE_COLUMNS, FEATURES
@@ -224,30 +224,25 @@ def apply_corrections(bars: DataFrame, corrections: DataFrame, features: DataFra
     The corrected bar table and the new feature table are written to new
     locations; unaffected symbols' feature rows are carried over as stored.
     """
-    outcomes = ingest.correction_outcomes(corrections, bars)
-    corrected = ingest.touch_on_update(bars, corrections, update_ts)
+    wins = materialize(ingest.winning_corrections(corrections, bars))
+    outcomes = ingest.correction_outcomes(corrections, bars, wins)
+    corrected = ingest.touch_on_update(bars, corrections, update_ts, wins)
     if bars_target is not None:
         write_new_table(corrected, bars_target, tuple(sources), SERIES_CLUSTERING)
         corrected = corrected.sparkSession.read.schema(corrected.schema).parquet(bars_target)
-    rebuilt = rebuild_symbol_features(corrected, corrections, bars, features, features_target, sources)
+    rebuilt = rebuild_features(corrected, wins, features, features_target, sources)
     return CorrectionResult(outcomes, corrected, rebuilt)
 
 
-def affected_symbols(corrections: DataFrame, bars: DataFrame) -> DataFrame:
-    """Symbols with at least one correction matching a stored bar."""
-    return ingest.winning_corrections(corrections, bars).select("symbol").distinct()
-
-
-def rebuild_symbol_features(corrected: DataFrame, corrections: DataFrame, original: DataFrame,
-                            features: DataFrame | None, target: str | None,
-                            sources: Sequence[str] = ()) -> DataFrame:
-    """Full feature history of every symbol whose bars were corrected.
+def rebuild_features(bars: DataFrame, affected: DataFrame, features: DataFrame | None, target: str | None,
+                     sources: Sequence[str] = ()) -> DataFrame:
+    """Full feature history, over ``bars``, of every symbol that ``affected`` names.
 
     With ``target``, writes a new feature table: the other symbols' stored
-    rows unchanged plus the rebuilt rows of the affected symbols.
+    rows unchanged plus the rebuilt rows, which are returned as written.
     """
-    affected = bounded_broadcast(affected_symbols(corrections, original))
-    scoped = corrected.withColumn("symbol", canonical_symbol("symbol")).join(affected, "symbol", "left_semi")
+    affected = bounded_broadcast(materialize(affected.select(canonical_symbol("symbol").alias("symbol")).distinct()))
+    scoped = bars.withColumn("symbol", canonical_symbol("symbol")).join(affected, "symbol", "left_semi")
     rebuilt = all_features(scoped)
     if target is None or features is None:
         return rebuilt
@@ -255,7 +250,32 @@ def rebuild_symbol_features(corrected: DataFrame, corrections: DataFrame, origin
             .join(affected.withColumnRenamed("symbol", "__sym"), "__sym", "left_anti").drop("__sym"))
     table = kept.select(*[F.col(c).cast(FEATURES[c].dataType) for c in FEATURE_COLUMNS]).unionByName(rebuilt)
     write_new_table(table, target, tuple(sources), SERIES_CLUSTERING)
-    return rebuilt
+    return (table.sparkSession.read.schema(table.schema).parquet(target)
+            .join(affected, "symbol", "left_semi").select(*rebuilt.columns))
+
+
+def rebuild_queued_symbols(bars: DataFrame, queue: DataFrame, features: DataFrame, target: str | None,
+                           since: dt.datetime | None = None, sources: Sequence[str] = ()) -> DataFrame:
+    """Rebuild the features of the symbols that reloads queued (after ``since``, if given)."""
+    if since is not None:
+        queue = queue.where(F.col("queued_at") > ntz_literal(since))
+    return rebuild_features(bars, queue, features, target, sources)
+
+
+def repair_history(bars: DataFrame, feed: DataFrame, features: DataFrame, bars_target: str, features_target: str,
+                   batch_ts: dt.datetime = ingest.DEFAULT_BATCH_TS, sources: Sequence[str] = ()) -> DataFrame:
+    """Heal the stored history from everything landed; returns the bars added or restated.
+
+    Writes the whole repaired bar table and a feature table with the touched
+    symbols' features rebuilt, both to new locations.  A second run on the
+    repaired table finds nothing to repair.
+    """
+    repairs = materialize(revisions.history_repairs(ingest.conform_bars(feed), bars))
+    repaired = revisions.repaired_bars(bars, repairs, batch_ts)
+    write_new_table(repaired, bars_target, tuple(sources), SERIES_CLUSTERING)
+    written = repaired.sparkSession.read.schema(repaired.schema).parquet(bars_target)
+    rebuild_features(written, repairs, features, features_target, sources)
+    return repairs
 
 
 # --- features ------------------------------------------------------------------
@@ -395,6 +415,28 @@ def store_best_models(scored: DataFrame, target: str | None) -> DataFrame:
     return ranked
 
 
+def retrain_and_deploy(scored: DataFrame, flags: DataFrame, bars: DataFrame, deployed_target: str,
+                       coefficients_target: str) -> DataFrame:
+    """Refit drifted serving models and deploy what forecasts better.
+
+    Writes the deployed model per symbol, and the coefficients of each refit
+    that takes over.
+    """
+    scored = materialize(scored)
+    compared = publish(retraining.compare_refits(scored, forecast.select_best_model(scored), flags, bars), deployed_target)
+    refitted = compared.where(F.col("deployed_model") == retraining.REFIT).select("symbol")
+    fits = forecast.linear_forecast(bars.withColumn("symbol", canonical_symbol("symbol")).join(refitted, "symbol", "left_semi"))
+    replace_table(fits.select("symbol", "horizon", "slope", "intercept", "n_train"), coefficients_target)
+    return compared
+
+
+def tune_window_regression(bars: DataFrame, target: str) -> DataFrame:
+    """Try all settings per symbol and horizon; write the best ones."""
+    tried = materialize(retraining.tune_window_regression(bars))
+    replace_table(tried.where("is_best").drop("is_best"), target)
+    return tried
+
+
 def quarantine_and_clean(feed: DataFrame, quarantine_target: str | None,
                          clean_target: str | None) -> tuple[DataFrame, DataFrame]:
     """Split landed lines into quarantined lines and the clean bar set."""

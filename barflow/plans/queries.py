@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from barflow import schemas
 from barflow.functions import canonical_symbol
-from barflow.operators import datasets, drift, forecast, indicators, ingest, quality
+from barflow.operators import correlation, datasets, drift, forecast, indicators, ingest, quality, revisions
 from barflow.plans import jobs
 from barflow.session import new_work_dir
 from barflow.sources import (
-    listed_symbols, read_bars, read_corrections, read_feature_table, read_feed, read_if_exists,
+    listed_symbols, materialize, read_bars, read_corrections, read_feature_table, read_feed, read_if_exists,
     read_predictions,
     read_watchlists, scope_to_symbols, table_path,
 )
@@ -295,9 +295,17 @@ def rebuild_symbol_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full feature history of every symbol whose bars were corrected."""
     t = Tables(spark, tables_dir)
     bars, corrections = t.bars(), t.corrections()
-    corrected = ingest.touch_on_update(bars, corrections, BATCH_TS)
-    return jobs.rebuild_symbol_features(corrected, corrections, bars, t.features(),
-                                        new_work_dir(spark, "features"), [t.path("stored_features")])
+    wins = materialize(ingest.winning_corrections(corrections, bars))
+    corrected = ingest.touch_on_update(bars, corrections, BATCH_TS, wins)
+    return jobs.rebuild_features(corrected, wins, t.features(), new_work_dir(spark, "features"),
+                                 [t.path("stored_features")])
+
+
+def repair_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Adds bars the daily refresh missed and takes over later restatements."""
+    t = Tables(spark, tables_dir)
+    return jobs.repair_history(t.bars(), t.feed(), t.features(), new_work_dir(spark, "bars"),
+                               new_work_dir(spark, "features"), BATCH_TS, [t.path("daily_bars"), t.path("stored_features")])
 
 
 # --- feature jobs (write) -----------------------------------------------------------
@@ -524,6 +532,31 @@ def forward_select(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.forward_select(feats, candidates)
 
 
+def retrain_and_deploy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refits drifted serving models and deploys the better one per symbol."""
+    t = Tables(spark, tables_dir)
+    scored = forecast.scored_predictions(t.predictions(), t.bars())
+    flags = forecast.retrain_flags(forecast.model_drift(scored), drift.data_drift(t.bars()))
+    return jobs.retrain_and_deploy(scored, flags, t.bars(), new_work_dir(spark, "deployed-models"),
+                                   new_work_dir(spark, "model-coefficients"))
+
+
+def tune_window_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holdout error of every lookback and penalty of a regression on closing-price windows."""
+    return jobs.tune_window_regression(Tables(spark, tables_dir).bars(), new_work_dir(spark, "window-settings"))
+
+
+def forecast_inputs_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 60 closes each stored forecast could see on its day, and how many changed since."""
+    t = Tables(spark, tables_dir)
+    return revisions.forecast_inputs_as_known(t.predictions(), t.feed(), t.bars())
+
+
+def watchlist_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlation of daily returns for every two symbols on the same watchlist."""
+    t = Tables(spark, tables_dir)
+    return correlation.watchlist_correlations(t.bars(), t.watchlists())
+
 
 def adjusted_close(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored closes adjusted for the dividends the vendor reported."""

@@ -3,6 +3,7 @@
 import pytest
 
 from barflow import schemas
+from barflow.operators import correlation, revisions
 from barflow.operators import datasets as ds
 from barflow.operators import drift as dr
 from barflow.operators import forecast as fc
@@ -47,6 +48,11 @@ CASES = [
     ("model_drift", q.model_drift, fc.MODEL_DRIFT_SQL, ["symbol", "model_name"]),
     ("retrain_flags", q.retrain_flags, fc.retrain_flags_sql(dr.DATA_DRIFT_SQL), ["symbol", "model_name"]),
     ("dashboard_data", q.dashboard_data, fc.DASHBOARD_DATA_SQL, ["symbol", "date", "kind"]),
+    ("repair_history", q.repair_history, revisions.REPAIR_HISTORY_SQL, ["symbol", "date"]),
+    ("forecast_inputs_as_known", q.forecast_inputs_as_known, revisions.FORECAST_INPUTS_AS_KNOWN_SQL,
+     ["symbol", "origin_date"]),
+    ("watchlist_correlations", q.watchlist_correlations, correlation.WATCHLIST_CORRELATIONS_SQL,
+     ["list_name", "symbol_a", "symbol_b"]),
     ("append_new_features", q.append_new_features, jobs.APPEND_NEW_FEATURES_SQL, ["symbol", "date"]),
     ("update_features", q.update_features, jobs.UPDATE_FEATURES_SQL, ["symbol", "date"]),
     ("incremental_features", q.incremental_features, jobs.INCREMENTAL_FEATURES_SQL, ["symbol", "date"]),
