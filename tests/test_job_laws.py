@@ -298,7 +298,7 @@ def test_corrections_rebuild_only_affected_symbols(spark, tables, tmp_path):
     result = jobs.apply_corrections(tables.bars(), tables.corrections(), tables.features(),
                                     str(tmp_path / "bars"), str(tmp_path / "features"),
                                     sources=[tables.path("daily_bars"), tables.path("stored_features")])
-    affected = {r.symbol for r in jobs.affected_symbols(tables.corrections(), tables.bars()).collect()}
+    affected = {r.symbol for r in ingest.winning_corrections(tables.corrections(), tables.bars()).collect()}
     assert affected
     table = spark.read.parquet(str(tmp_path / "features"))
     kept = table.where(~canonical_symbol("symbol").isin(sorted(affected)))
