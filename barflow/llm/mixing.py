@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from barflow.llm.work import checkpointed
 
-#: A word and the white space before it (and after it, at the end of a text).
 WORD = r"[^\x20\x09-\x0D]+"
+SPACES = " \t\n\x0b\x0c\r"
+#: A word and the white space before it (and after it, at the end of a text).
 SPACED_WORD = r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+(?:[\x20\x09-\x0D]+\z)?"
 
 #: Groups into which each source's documents are dealt to find their place in
@@ -95,7 +96,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     columns of ``docs`` are not read.  Reruns over the same rows agree.
     """
     sized = checkpointed(docs.select("doc_id", "source", document_key().alias("row"),
-                                     F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")))
+                                     word_count(F.col("text")).alias("size")))
     targets = checkpointed(source_targets(
         sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
         .withColumn("source_no", F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))))
@@ -129,6 +130,16 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     return placed.select("row", "copy", "doc_id", "size", "source_size", "target"), passages
 
 
+def word_count(text: Column) -> Column:
+    """Words of a text; null has none.
+
+    Each word, with the space after it, becomes one character: no list of a
+    long text's words is built.
+    """
+    trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(SPACES))
+    return F.length(F.regexp_replace(trimmed, WORD + r"[\x20\x09-\x0D]*", "x")).cast("long")
+
+
 def document_key() -> Column:
     """A number for a row of documents that depends on nothing but its values."""
     return F.xxhash64("doc_id", "source", "text")
@@ -176,9 +187,9 @@ def mixed_documents(docs: DataFrame, block_words: int = 2048, **options) -> Data
     taken = passages.groupBy("row", "copy").agg(F.collect_list(F.struct("first_word", "n_words")).alias("taken"))
     keyed = (docs.select(F.struct("*").alias("doc"), document_key().alias("row"))
              .withColumn("copy", F.row_number().over(Window.partitionBy("row").orderBy("row"))))
-    words = F.regexp_extract_all("doc.text", F.lit(SPACED_WORD), F.lit(0))
-    passage = F.array_join(F.slice("words", F.col("part.first_word") + 1, F.col("part.n_words")), "")
-    cut = (keyed.join(taken, ["row", "copy"]).select("doc", "taken", words.alias("words"))
-           .select("doc", "words", F.explode("taken").alias("part")).select("doc", passage.alias("passage")))
+    words = F.array(F.regexp_extract_all("doc.text", F.lit(SPACED_WORD), F.lit(0)))  # split once for all passages
+    cut = F.flatten(F.transform(words, lambda w: F.transform("taken", lambda part: F.array_join(
+        F.slice(w, part["first_word"] + 1, part["n_words"]), ""))))
+    passages = keyed.join(taken, ["row", "copy"]).select(F.col("doc").dropFields("text").alias("doc"), F.explode(cut).alias("passage"))
     new = {"text": F.col("passage"), "n_chars": F.length("passage").cast("long")}
-    return cut.select(*[new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
+    return passages.select(*[new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
