@@ -359,6 +359,20 @@ def morning_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.morning_refresh(spark, tables, t.feed(), t.watchlists(), AS_OF, BATCH_TS)
 
 
+def daily_run(spark: SparkSession, tables_dir: str, store: str, as_of: dt.date, batch_ts: dt.datetime) -> DataFrame:
+    """The morning refresh of one day, continuing from what earlier runs left in ``store``.
+
+    New bars and features are appended in that folder, beside the dataset, and
+    read again by the next run; the tables in ``tables_dir`` are only read.
+    """
+    t = Tables(spark, tables_dir)
+    bars, features = f"{store}/bars", f"{store}/features"
+    tables = jobs.MorningTables(bars=[t.path("daily_bars"), bars], bars_append=bars,
+                                features=[t.path("stored_features"), features], features_append=features,
+                                dataset=f"{store}/dataset")
+    return jobs.morning_refresh(spark, tables, t.feed(), t.watchlists(), as_of, batch_ts)
+
+
 def dedupe_stored_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct legacy feature rows with how often each was stored."""
     t = Tables(spark, tables_dir)

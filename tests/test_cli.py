@@ -17,6 +17,20 @@ def test_runs_a_job_to_parquet(spark, tmp_path):
     assert spark.read.parquet(out).count() > 0
 
 
+def test_daily_runs_go_on_from_the_store(spark, tmp_path):
+    store, reports = str(tmp_path / "store"), []
+    for day in ("2026-12-30", "2027-01-04", "2027-01-04"):
+        out = str(tmp_path / f"run-{len(reports)}")
+        assert main(["morning_refresh", data_dir("sf0.001"), out, "--store", store, "--as-of", day,
+                     "--batch-time", f"{day}T07:00:00"]) == 0
+        reports.append(sum(r.bars_added for r in spark.read.parquet(out).collect()))
+    assert reports[0] > 0 and reports[1] > 0 and reports[2] == 0
+    stored = spark.read.parquet(f"{store}/bars")
+    assert stored.count() == sum(reports) == stored.select("symbol", "date").distinct().count()
+    assert {str(r[0]) for r in stored.select("created_at").distinct().collect()} == {
+        "2026-12-30 07:00:00", "2027-01-04 07:00:00"}
+
+
 def test_pandas_steps_run_from_any_directory(tmp_path):
     import os
     import subprocess
