@@ -103,3 +103,13 @@ def test_classifiers_on_held_out_texts(spark, docs, no_docs):
     for score in (toxicity.score_toxicity, quality.score_quality):
         assert score(docs, labels).filter("score BETWEEN 0 AND 1").count() == docs.count()
         assert score(no_docs, labels).count() == 0 and score(docs, labels.limit(0)).count() == docs.count()
+
+
+def test_rare_toxicity_is_found(spark):
+    # Made-up texts: "grubnik" stands for an insult in one of 640 texts.
+    words = F.transform(F.sequence(F.lit(1), F.lit(12)), lambda i: F.concat(F.lit("w"), F.pmod(F.xxhash64("id", i), F.lit(500))))
+    toxic = F.col("id") % 640 == 0
+    table = spark.range(25600).select(F.col("id").alias("doc_id"), toxic.cast("int").alias("toxic"), F.concat_ws(
+        " ", words, F.when(toxic, "grubnik")).alias("text"))
+    kept = toxicity.drop_toxic(table, table.select("doc_id", "toxic"))
+    assert {r.toxic: r["count"] for r in kept.groupBy("toxic").count().collect()} == {0: 25560}
