@@ -2,9 +2,11 @@
 
 Rules settle the addresses they fit.  They also seed the link graph between
 hosts: trust starts at hosts whose pages the rules allow and flows along
-links, distrust starts at hosts whose pages they block and flows against the
-links, to those who link there (personalised PageRank both ways).  A host
-whose distrust outweighs its trust by a margin has its other pages blocked.
+links (personalised PageRank), distrust starts at hosts whose pages they block
+and flows against the links, to those who link there.  How much of it a host
+takes on depends on the share of its own links that lead there, not on how
+many others link there too.  A host whose distrust outweighs its trust by a
+margin has its other pages blocked.
 """
 
 from __future__ import annotations
@@ -49,13 +51,17 @@ def host_scores(hosts: DataFrame, links: DataFrame, damping: float = 0.85, toler
     ``links``: from_host, to_host, links (a count).  Returns host, trust,
     distrust for every host that any of it reaches.  Stops when no host
     changes by more than ``tolerance``.
+
+    Distrust is from 0 to 1: what a host's own seed leaves open is filled by
+    the damped mean distrust of the hosts it links to, weighed by links.
     """
-    ways = links.select(F.lit("trust").alias("kind"), F.col("from_host").alias("source"), F.col("to_host").alias("host"), "links")
-    ways = ways.unionByName(links.select(F.lit("distrust").alias("kind"), F.col("to_host").alias("source"),
-                                         F.col("from_host").alias("host"), "links"))
-    out = ways.groupBy("kind", "source").agg(F.sum("links").alias("all_links"))
-    ways = checkpointed(ways.join(out, ["kind", "source"])
-                        .select("kind", "source", "host", (F.col("links") / F.col("all_links")).alias("part")))
+    out = links.groupBy("from_host").agg(F.sum("links").alias("all_links"))
+    own = hosts.select(F.col("host").alias("from_host"), "blocked")
+    part = F.col("links") / F.col("all_links")
+    ways = checkpointed(links.join(out, "from_host").join(own, "from_host", "left").select(F.explode(F.array(
+        F.struct(F.lit("trust").alias("kind"), F.col("from_host").alias("source"), F.col("to_host").alias("host"), part.alias("part")),
+        F.struct(F.lit("distrust").alias("kind"), F.col("to_host").alias("source"), F.col("from_host").alias("host"),
+                 (part * (1 - F.coalesce("blocked", F.lit(0.0)))).alias("part")))).alias("way")).select("way.*"))
     seeds = checkpointed(hosts.select("host", F.explode(F.create_map(
         F.lit("trust"), F.col("trusted"), F.lit("distrust"), F.col("blocked"))).alias("kind", "rank")).filter("rank > 0"))
     ranks = seeds

@@ -51,6 +51,18 @@ def test_url_rules_and_links(spark):
     assert url_filter.judge_urls(table.limit(0), rules).count() == 0
 
 
+def test_linkers_of_a_blocked_host_do_not_shield_each_other(spark):
+    link = lambda *hosts: "".join(f'<a href="https://{h}/x">' for h in hosts)
+    for linkers in (2, 40):  # made-up pages
+        pages = [(0, "http://bad.com/", link("worse.com")), (-1, "http://worse.com/", link("bad.com")),
+                 (-2, "http://news.net/", link("bad.com", "a.org", "b.org", "c.org"))]
+        pages += [(i, f"http://spam{i}.net/", link("bad.com")) for i in range(1, linkers + 1)]
+        judged = url_filter.judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"),
+                                       [("bad.com", "/", "block"), ("worse.com", "/", "block")]).collect()
+        assert {r.page_id for r in judged if r.verdict == "allow"} == {-2}
+        assert all(0 <= r.distrust <= 1 for r in judged)
+
+
 def test_licence_places(docs, no_docs):
     found = {r.doc_id: r for r in license_scan.scan_licenses(docs).collect()}
     exact = {(m.label, m.start) for m in found[10].matches if m.base}
