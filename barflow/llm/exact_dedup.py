@@ -67,8 +67,23 @@ def find_copies(docs: DataFrame, heavy_share: float = 0.001) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame, heavy_share: float = 0.001) -> DataFrame:
-    """``docs`` without the documents whose text another one repeats."""
-    dropped = find_copies(docs, heavy_share).filter("NOT kept").select(
-        F.col("doc_id").alias("dropped_id"), F.col("digest").alias("dropped_digest")).distinct()
-    same = (docs["doc_id"] == dropped["dropped_id"]) & (text_digest(docs["text"]) == dropped["dropped_digest"])
-    return docs.join(dropped, same, "left_anti")
+    """``docs`` with one row of each group of equal texts, also where ids repeat or are null."""
+    key = lambda digest: F.struct("doc_id", digest.alias("digest"))
+    copies = find_copies(docs, heavy_share).filter("group_size > 1").select(key(F.col("digest")).alias("row_key"), "kept")
+    return keep_one_row(docs, key(text_digest(F.col("text"))), copies)
+
+
+def keep_one_row(docs: DataFrame, key: Column, decided: DataFrame) -> DataFrame:
+    """``docs`` without the rows that ``decided`` (row_key, kept) drops, and one row for each key it keeps.
+
+    ``key`` gives a row's row_key; rows that ``decided`` does not name stay.
+    """
+    decided = checkpointed(decided.groupBy("row_key").agg(F.min("kept").alias("kept"), F.count("*").alias("copies"))
+                           .filter("NOT kept OR copies > 1"))
+    keyed = docs.select(F.struct("*").alias("doc"), key.alias("row_key"))
+    rows = keyed.join(decided, "row_key", "left_anti").select("doc.*")
+    repeated = decided.filter("kept")
+    if repeated.isEmpty():
+        return rows
+    once = keyed.join(repeated, "row_key", "left_semi").groupBy("row_key").agg(F.first("doc").alias("doc"))
+    return rows.unionByName(once.select("doc.*"))

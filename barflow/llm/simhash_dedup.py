@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.llm.components import connected_components
+from barflow.llm.exact_dedup import keep_one_row
 from barflow.llm.work import checkpointed
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -167,11 +168,11 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """``docs`` with one document of each group of near copies: the smallest id.
+    """``docs`` with one row of each group of near copies: one with the smallest id, null last.
 
-    An id that several texts share goes only if each of them is such a copy,
-    and a row without an id stays.
+    Rows that share an id or have none are told apart by their texts.
     """
-    copies = (find_near_copies(docs, shingle_words, max_bits).groupBy("doc_id")
-              .agg(F.bool_and(F.col("doc_id") != F.col("component_id")).alias("copy")).filter("copy"))
-    return docs.join(copies, "doc_id", "left_anti")
+    text = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
+    key = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", text.alias("digest"))
+    found = find_near_copies(docs.select(key.alias("doc_id"), "text"), shingle_words, max_bits)
+    return keep_one_row(docs, key, found.select(F.col("doc_id").alias("row_key"), (F.col("doc_id") == F.col("component_id")).alias("kept")))

@@ -39,6 +39,7 @@ def test_exact_copies_match_grouping(docs, no_docs):
     kept = drop_copies(docs)
     assert kept.columns == docs.columns
     assert {r.text for r in kept.collect()} >= {"One two", "no id here", "o n\te"} and find_copies(no_docs).count() == 0
+    assert kept.count() == len(groups) and drop_copies(no_docs).count() == 0
 
 
 def test_fingerprints_and_groups_match_definition(docs, no_docs):
@@ -57,6 +58,9 @@ def test_fingerprints_and_groups_match_definition(docs, no_docs):
     want = components(len(ids), lambda i, j: (prints[i] ^ prints[j]).bit_count() <= 2)
     assert [by_id[i].component_id for i in ids] == [ids[c] for c in want]
     assert drop_near_copies(docs).columns == docs.columns and find_near_copies(no_docs).count() == 0
+    assert drop_near_copies(docs).count() == len({r.component_id for r in rows}) and drop_near_copies(no_docs).count() == 0
+    left = {r.doc_id for r in drop_near_copies(docs).collect()}
+    assert left == {r.component_id for r in rows}
 
 
 def test_bit_sliced_links_match_pairwise_distances():
