@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.llm import (embedding_dedup, exact_dedup, license_scan, mixing, piece_encoding, quality, simhash_dedup,
-                         token_counts, toxicity, url_filter)
+from barflow.llm import (embedding_dedup, exact_dedup, lexical_search, license_scan, mixing, piece_encoding, quality,
+                         simhash_dedup, token_counts, toxicity, url_filter, vector_search, whitening)
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -89,3 +89,24 @@ def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document as SentencePiece numbers, checked by decoding them."""
     file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return piece_encoding.encode_documents(read(spark, tables_dir, "documents"), file)
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the 32 principal directions, without correlations."""
+    done = whitening.whiten(read(spark, tables_dir, "embeddings"), components=32)
+    explained = F.array(*map(F.lit, done.explained))
+    return (done.rows.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(done.n).cast("long").alias("n"),
+                    F.col("deviation").cast("long").alias("deviation"), "whitened",
+                    explained[F.col("at")].alias("explained"), F.lit(done.identity_error).alias("identity_error")))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten embeddings nearest to every hundredth one."""
+    vectors = read(spark, tables_dir, "embeddings")
+    return vector_search.nearest_vectors(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item's words best."""
+    return lexical_search.search(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"), k=10)
