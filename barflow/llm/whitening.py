@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from barflow.llm.work import checkpointed
 
 #: Vectors of a block at most.
-BLOCK_ROWS = 4096
+BLOCK_ROWS = 1024
 #: A component with less than this share of the first one's variance has none but rounding errors.
 LEAST_VARIANCE = 1e-12
 #: Entries from here on count as not finite: their squares could not be summed exactly.
@@ -78,21 +78,19 @@ def whiten(vectors: DataFrame, components: int = 32, steps: int = 64) -> Whitene
                           .withColumn("place", F.monotonically_increasing_id()))
     places = blocks.select("place", "centred").rdd.zipWithIndex()
     numbered = places.map(lambda row: (row[1], _matrix(row[0]["centred"], length)))
-    covariance = _scatter(numbered, length) / max(n, 1)
+    covariance = _scatter(numbered, length) / n if n else np.zeros((0, 0))
     variances, directions = (x[..., ::-1][..., :components] for x in np.linalg.eigh(covariance))
-    varied = variances > LEAST_VARIANCE * max(variances.max(initial=0), 0)
-    explained = np.where(varied, variances, 0) / max(np.trace(covariance), 1e-300)
+    varied = variances > LEAST_VARIANCE * variances.max(initial=0)
+    explained = np.where(varied, variances, 0) / (np.trace(covariance) or 1)
 
-    to_white = directions[:, varied] / np.sqrt(variances[varied])
-    schema = "place long, projected binary"
-    projected = blocks.select("place").limit(0).withColumn("projected", F.lit(b""))
+    projected, off = blocks.select("place").limit(0).withColumn("projected", F.lit(b"")), np.zeros(0)
     if varied.any():
         place_of = places.map(lambda row: (row[1], row[0]["place"]))
-        result = _times(numbered, to_white).map(lambda block: (block[0], block[1].tobytes()))
-        projected = blocks.sparkSession.createDataFrame(place_of.join(result).values(), schema)
-    projected = checkpointed(projected)
-    white = projected.rdd.zipWithIndex().map(lambda row: (row[1], _matrix(row[0]["projected"], int(varied.sum()))))
-    off = _scatter(white, int(varied.sum())) / max(n, 1) - np.eye(int(varied.sum()))
+        result = _times(numbered, directions[:, varied] / np.sqrt(variances[varied]))
+        named = place_of.join(result.map(lambda block: (block[0], block[1].tobytes()))).values()
+        projected = checkpointed(blocks.sparkSession.createDataFrame(named, "place long, projected binary"))
+        white = projected.rdd.zipWithIndex().map(lambda row: (row[1], _matrix(row[0]["projected"], int(varied.sum()))))
+        off = _scatter(white, int(varied.sum())) / n - np.eye(int(varied.sum()))
     rows = blocks.join(projected, "place", "left").select("ids", "deviations", "projected").mapInArrow(
         _into_rows(varied), "vec_id long, deviation decimal(38,0), whitened array<double>")
     return Whitened(rows, n, explained.tolist(), float(np.abs(off).max(initial=0)))
