@@ -150,8 +150,14 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
     keys = F.explode(F.array(*[F.struct(F.lit(i).alias("table"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("part"))
                                for i, m in enumerate(signed)])).alias("key")
-    buckets = (first.select("fingerprint", keys).groupBy("key").agg(F.collect_list("fingerprint").alias("members"))
-               .filter(F.size("members") > 1).select("members"))
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    entries = first.repartition(tasks, "fingerprint").select("fingerprint", keys).select("fingerprint", "key.*")
+    # Nearly all keys have one fingerprint, and most others two: those need no list.
+    low, high = F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high")
+    shared = checkpointed(entries.groupBy("table", "part").agg(low, high, F.count("*").alias("n")).filter("n > 1"))
+    crowded = (entries.join(shared.filter("n > 2").select("table", "part"), ["table", "part"], "left_semi")
+               .groupBy("table", "part").agg(F.collect_list("fingerprint").alias("members")).select("members"))
+    buckets = shared.filter("n = 2").select(F.array("low", "high").alias("members")).unionByName(crowded)
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -172,5 +172,6 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
     """``docs`` without the texts that score ``threshold`` or more."""
-    toxic = _scorer(docs, labels)
+    # Else Spark would move the filter down and score every text twice, in two workers a task.
+    toxic = _scorer(docs, labels).asNondeterministic()
     return docs.filter(toxic(F.col("text")) < threshold)
