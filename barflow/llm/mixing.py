@@ -176,20 +176,25 @@ def _slots(targets: DataFrame, block_words: int, shard_slots: int, seed: int) ->
                     F.coalesce(block, turn).alias("block"), take.alias("take")))
 
 
-def mixed_documents(docs: DataFrame, block_words: int = 2048, **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, block_words: int = 2048, shard_slots: int = 512, **options) -> DataFrame:
     """The mix itself, as rows of ``docs``: one for each passage it takes.
 
-    A row keeps its document's columns; its text is the passage, white space
-    inside it unchanged, and n_chars (if there is one) its length.  Options
-    are those of ``mix_sources``.
+    Rows come in the order of the mix: an output shard lies in one partition,
+    and its passages follow its slots, so a reader gets the sources mixed as
+    they were drawn.  A row keeps its document's columns; its text is the
+    passage, white space inside it unchanged, and n_chars (if there is one) its
+    length.  Options are those of ``mix_sources``.
     """
-    _, passages = mix_sources(docs, block_words=block_words, **options)
-    taken = passages.groupBy("row", "copy").agg(F.collect_list(F.struct("first_word", "n_words")).alias("taken"))
+    _, passages = mix_sources(docs, block_words=block_words, shard_slots=shard_slots, **options)
+    taken = passages.groupBy("row").agg(F.collect_list(F.struct("copy", "first_word", "n_words", "shard", "slot")).alias("taken"))
     keyed = (docs.select(F.struct("*").alias("doc"), document_key().alias("row"))
              .withColumn("copy", F.row_number().over(Window.partitionBy("row").orderBy("row"))))
     words = F.array(F.regexp_extract_all("doc.text", F.lit(SPACED_WORD), F.lit(0)))  # split once for all passages
-    cut = F.flatten(F.transform(words, lambda w: F.transform("taken", lambda part: F.array_join(
-        F.slice(w, part["first_word"] + 1, part["n_words"]), ""))))
-    passages = keyed.join(taken, ["row", "copy"]).select(F.col("doc").dropFields("text").alias("doc"), F.explode(cut).alias("passage"))
+    own = F.filter("taken", lambda part: part["copy"] == F.col("copy"))
+    cut = F.flatten(F.transform(words, lambda w: F.transform(own, lambda part: F.struct(
+        part["shard"].alias("shard"), part["slot"].alias("slot"),
+        F.array_join(F.slice(w, part["first_word"] + 1, part["n_words"]), "").alias("passage")))))
+    passages = keyed.join(taken, "row").select(F.col("doc").dropFields("text").alias("doc"), F.inline(cut))
     new = {"text": F.col("passage"), "n_chars": F.length("passage").cast("long")}
-    return passages.select(*[new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
+    return (passages.repartition("shard").sortWithinPartitions("shard", "slot")
+            .select(*[new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns]))

@@ -29,6 +29,36 @@ def test_mix_meets_targets(docs, no_docs):
     assert mixing.mix_sources(no_docs)[1].count() == 0 == mixing.mixed_documents(no_docs).count()
 
 
+def test_mix_targets_and_draws_per_shard(spark):
+    # Made-up documents: a word says which source and place it comes from.
+    sizes = {"a": 9000, "b": 700, "c": 4000, "d": 2500, None: 300}
+    rows = [(i, s, " ".join(f"{s}:{i}:{j}" for j in range(n // 10))) for s, n in sizes.items() for i in range(10)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    placed, passages = mixing.mix_sources(docs, block_words=10, shard_slots=100)
+
+    weight = dict(zip(sizes, (5, 2, 1, 5, 2)))
+    targets, left, free = {}, 1.5 * sum(sizes.values()), set(sizes)
+    while full := {s for s in free if left * weight[s] / sum(weight[x] for x in free) > 2 * sizes[s]}:
+        targets |= {s: 2 * sizes[s] for s in full}
+        left, free = left - sum(2 * sizes[s] for s in full), free - full
+    targets |= {s: left * weight[s] / sum(weight[x] for x in free) for s in free}
+    source_of = {r.row: r.source for r in docs.select("source", mixing.document_key().alias("row")).collect()}
+    for r in placed.collect():
+        assert r.target == pytest.approx(targets[source_of[r.row]]) and r.source_size == sizes[source_of[r.row]]
+
+    drawn = [(r.shard, source_of[r.row]) for r in passages.collect()]
+    shards = max(s for s, _ in drawn) + 1
+    for source in sizes:  # every shard has about its share of each source, and not all the same
+        share = [drawn.count((s, source)) for s in range(shards - 1)]
+        mean = sum(share) / len(share)
+        assert all(abs(n - mean) <= 5 * mean ** 0.5 + 1 for n in share) and len(set(share)) > 1
+
+    by_row = {r.row: (r.source, r.doc_id) for r in docs.withColumn("row", mixing.document_key()).collect()}
+    in_order = [(*by_row[r.row], r.first_word) for r in passages.orderBy("slot").collect()]
+    mixed = mixing.mixed_documents(docs, block_words=10, shard_slots=10 ** 6).collect()
+    assert [(r.source, r.doc_id, int(r.text.split()[0].split(":")[2])) for r in mixed] == in_order
+
+
 def test_permutation_is_one_to_one(spark):
     for size in (1, 2, 7, 1000):
         column = mixing.permuted(F.col("id"), F.lit(size), F.lit(3))
