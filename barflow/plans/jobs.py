@@ -11,17 +11,18 @@ nothing twice; rewrites always go to a new location.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.functions import canonical_symbol, ntz_literal
 from barflow.operators import datasets, forecast, ingest, quality, retraining, revisions
 from barflow.operators.indicators import all_features
 from barflow.operators.ingest import BAR_COLUMNS, KEY
-from barflow.schemas import BARS, FEATURE_COLUMNS, FEATURES
+from barflow.schemas import BARS, FEATURE_COLUMNS, FEATURES, REFRESH_PROGRESS
 from barflow.sources import (
     append_rows, listed_symbols, materialize, read_feature_table, read_if_exists, replace_table,
     write_new_table,
@@ -84,7 +85,7 @@ class RefreshResult:
 
 def refresh_bars(bars: DataFrame, feed: DataFrame, listed: DataFrame, target: str | None,
                  as_of: dt.date, batch_ts: dt.datetime = ingest.DEFAULT_BATCH_TS,
-                 bars_arrive_after_their_day: bool = False) -> RefreshResult:
+                 progress: str | None = None) -> RefreshResult:
     """Append each listed symbol's new bars and report a status per symbol.
 
     New bars are those in ``[latest stored date + 1, as_of)``; a symbol
@@ -92,42 +93,69 @@ def refresh_bars(bars: DataFrame, feed: DataFrame, listed: DataFrame, target: st
     fetch windows are one small row per listed symbol and are broadcast
     after a size check; the feed is never shuffled to find them.
 
-    With ``bars_arrive_after_their_day`` (the vendor never delivers a bar
-    before its trading day), a line fetched before a window opens cannot
-    fall inside it, so for symbols with stored bars only lines landed since
-    the earliest window start are read: a filter on ``fetched_at`` that the
-    Parquet scan applies to file statistics, turning a scan of all landed
-    history into a scan of the latest landings.  Never-stored symbols still
-    read their whole history.
+    ``progress`` is where the job keeps how far it has read.  The next run
+    then reads what landed since, and of older lines only those dated on or
+    after the last run's day, which that run left alone: all others are stored
+    or were too late already.  Only symbols that the last run did not cover,
+    or whose bars were taken back since, have their whole history read.
+    Without ``progress``, or if it is lost, everything is read.
     """
-    windows = bounded_broadcast(materialize(ingest.next_fetch_window(bars, listed, as_of)))
-    conformed = ingest.conform_bars(feed)
-    if bars_arrive_after_their_day:
-        stats = windows.agg(F.min("start_date").alias("first_start"),
-                            F.count_if(F.col("start_date").isNull()).alias("backfills")).first()
-        stored_windows = windows.where(F.col("start_date").isNotNull())
-        parts = []
-        if stats.first_start is not None:
-            landed = conformed.where(F.col("fetched_at") >= F.lit(stats.first_start).cast("timestamp_ntz"))
-            parts.append(ingest.rows_in_window(landed, stored_windows))
-        if stats.backfills:
-            parts.append(ingest.rows_in_window(conformed, windows.where(F.col("start_date").isNull())))
-        candidates = parts[0] if parts else conformed.limit(0)
-        for part in parts[1:]:
-            candidates = candidates.unionByName(part)
-    else:
-        candidates = ingest.rows_in_window(conformed, windows)
-    added = materialize(ingest.stamp_audit(ingest.first_arrival(candidates, keep=()), batch_ts)
-                        .select(*BAR_COLUMNS))
+    spark = bars.sparkSession
+    saved = read_if_exists(spark, progress, REFRESH_PROGRESS) if progress else spark.createDataFrame([], REFRESH_PROGRESS)
+    windows = bounded_broadcast(materialize(
+        ingest.next_fetch_window(bars, listed, as_of).join(_last_run(saved), "symbol", "left")
+        .withColumn("up_to_date", F.col("last_delivery").isNotNull()
+                    & (F.col("stored_to").isNull() | F.coalesce(F.col("latest_date") >= F.col("stored_to"), F.lit(False))))))
+    lines = _unread_lines(feed, windows)
+    added = materialize(ingest.stamp_audit(ingest.first_arrival(lines, keep=()), batch_ts).select(*BAR_COLUMNS))
     _refuse_stored_keys(added, bars)
     _append_if_any(added, target)
-    counts = added.groupBy("symbol").agg(F.count(F.lit(1)).alias("n"))
+    counts = added.groupBy("symbol").agg(F.count(F.lit(1)).alias("n"), F.max("date").alias("newest"))
     rows_added = F.coalesce(F.col("n"), F.lit(0)).cast("long")
     status = (F.when(F.col("latest_date").isNull(), "Backfilled")
               .when(rows_added == 0, "Empty").otherwise("Success"))
-    report = (windows.join(counts, "symbol", "left")
-              .select("symbol", status.alias("status"), rows_added.alias("rows_added")))
-    return RefreshResult(report, added)
+    done = windows.join(counts, "symbol", "left")
+    if progress:
+        read_to = _newest_delivery(feed, windows)
+        replace_table(done.select("symbol", F.greatest("latest_date", "newest").alias("stored_to"),
+                                  F.lit(read_to).cast("long").alias("last_delivery"), F.lit(as_of).alias("as_of")), progress)
+    return RefreshResult(done.select("symbol", status.alias("status"), rows_added.alias("rows_added")), added)
+
+
+def _last_run(saved: DataFrame) -> DataFrame:
+    """What the last run left, one row per symbol it covered."""
+    last = saved.agg(F.max(F.struct("last_delivery", "as_of")).alias("last"))
+    return (saved.join(F.broadcast(last), F.struct("last_delivery", "as_of") == F.col("last"))
+            .select("symbol", "stored_to", "last_delivery", F.col("as_of").alias("last_as_of")))
+
+
+def _unread_lines(feed: DataFrame, windows: DataFrame) -> DataFrame:
+    """Landed lines inside the fetch windows that no earlier run has dealt with."""
+    known, unknown = windows.where("up_to_date"), windows.where("NOT up_to_date")
+    reach = known.agg(F.min("last_delivery").alias("delivery"), F.min("last_as_of").alias("day")).first()
+    parts = []
+    if reach["delivery"] is not None:
+        parts.append(ingest.rows_in_window(ingest.conform_bars(feed.where(landed_since(feed, **reach.asDict()))), known))
+    if reach["delivery"] is None or not unknown.isEmpty():
+        parts.append(ingest.rows_in_window(ingest.conform_bars(feed), unknown))
+    return functools.reduce(DataFrame.unionByName, parts)
+
+
+def landed_since(feed: DataFrame, delivery: int, day: dt.date) -> Column:
+    """Lines delivered after ``delivery``, or dated on or after ``day``.
+
+    Both sides are plain comparisons with feed columns, which the Parquet scan
+    holds against its statistics.
+    """
+    midnight = F.lit(day.isoformat()).cast(feed.schema["Date"].dataType)
+    return (F.col("delivery_id") > delivery) | (F.col("Date") >= midnight)
+
+
+def _newest_delivery(feed: DataFrame, windows: DataFrame) -> int:
+    """The largest delivery number in the feed, looked for after the last run's."""
+    before = windows.agg(F.max("last_delivery")).first()[0]
+    since = feed if before is None else feed.where(F.col("delivery_id") > before)
+    return since.agg(F.max("delivery_id")).first()[0] or before or 0
 
 
 def backfill_missing_symbols(bars: DataFrame, feed: DataFrame, listed: DataFrame,
@@ -350,7 +378,8 @@ class MorningTables:
 
     ``bars`` and ``features`` list every location of each table (a base
     snapshot plus the folders appends go to); ``bars_append`` and
-    ``features_append`` must be among them.
+    ``features_append`` must be among them.  ``progress`` is where the bar
+    refresh keeps how far it has read, if given.
     """
 
     bars: Sequence[str]
@@ -358,11 +387,11 @@ class MorningTables:
     features: Sequence[str]
     features_append: str
     dataset: str
+    progress: str | None = None
 
 
 def morning_refresh(spark: SparkSession, tables: MorningTables, feed: DataFrame, watchlists: DataFrame,
-                    as_of: dt.date, batch_ts: dt.datetime = ingest.DEFAULT_BATCH_TS,
-                    bars_arrive_after_their_day: bool = False) -> DataFrame:
+                    as_of: dt.date, batch_ts: dt.datetime = ingest.DEFAULT_BATCH_TS) -> DataFrame:
     """Refresh bars, then append new features, then rebuild the dataset.
 
     Each step reads the tables as the previous step left them and starts
@@ -378,7 +407,7 @@ def morning_refresh(spark: SparkSession, tables: MorningTables, feed: DataFrame,
 
     listed = materialize(listed_symbols(watchlists))
     refresh = refresh_bars(read_bars(tables.bars), feed, listed, tables.bars_append, as_of, batch_ts,
-                           bars_arrive_after_their_day)
+                           tables.progress)
     status = materialize(refresh.status)
     added_features = update_features(read_bars(tables.bars), read_features(tables.features),
                                      listed, tables.features_append)

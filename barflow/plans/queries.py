@@ -363,13 +363,14 @@ def daily_run(spark: SparkSession, tables_dir: str, store: str, as_of: dt.date,
     """The morning refresh of one day, continuing from what earlier runs left in ``store``.
 
     New bars and features are appended in that folder, beside the dataset, and
-    read again by the next run; the tables in ``tables_dir`` are only read.
+    read again by the next run, which reads no more of the feed than it must; the
+    tables in ``tables_dir`` are only read.
     """
     t = Tables(spark, tables_dir)
     bars, features = f"{store}/bars", f"{store}/features"
     tables = jobs.MorningTables(bars=[t.path("daily_bars"), bars], bars_append=bars,
                                 features=[t.path("stored_features"), features], features_append=features,
-                                dataset=f"{store}/dataset")
+                                dataset=f"{store}/dataset", progress=f"{store}/progress")
     return jobs.morning_refresh(spark, tables, t.feed(), t.watchlists(), as_of, batch_ts)
 
 

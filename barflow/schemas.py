@@ -66,6 +66,11 @@ WATCHLISTS = _schema(
     ("ticker", StringType()), ("added_at", TimestampNTZType()),
 )
 
+# How far the daily refresh has read, a row per symbol of its last run.
+REFRESH_PROGRESS = _schema(
+    ("symbol", StringType()), ("stored_to", DateType()), ("last_delivery", LongType()), ("as_of", DateType()),
+)
+
 REFRESH_STATUS = _schema(
     ("symbol", StringType()), ("status", StringType()), ("rows_added", LongType()),
 )
@@ -86,6 +91,6 @@ TABLE_SCHEMAS = {
 
 __all__ = [
     "FEED", "BARS", "STORED_FEATURES", "FEATURES", "FEATURE_COLUMNS", "INDICATOR_COLUMNS",
-    "BAR_CORRECTIONS", "PREDICTIONS", "WATCHLISTS", "REFRESH_STATUS", "WINDOWED",
+    "BAR_CORRECTIONS", "PREDICTIONS", "WATCHLISTS", "REFRESH_PROGRESS", "REFRESH_STATUS", "WINDOWED",
     "TABLE_SCHEMAS", "BooleanType",
 ]

@@ -197,27 +197,35 @@ def test_feature_appends_rerun_to_nothing(spark, tables, tmp_path, job):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_refresh_reading_only_recent_landings_gives_the_same_result(spark, scale):
-    t = q.Tables(spark, data_dir(scale))
-    listed = listed_symbols(t.watchlists())
-    full = jobs.refresh_bars(t.bars(), t.feed(), listed, None, AS_OF)
-    recent = jobs.refresh_bars(t.bars(), t.feed(), listed, None, AS_OF, bars_arrive_after_their_day=True)
-    assert rows_of(full.status) == rows_of(recent.status)
-    assert rows_of(full.added) == rows_of(recent.added)
-
+def test_later_refreshes_read_only_what_is_new(spark, scale, tmp_path):
+    from pyspark.sql import functions as F
 
-def test_recent_landings_filter_reaches_the_scan(spark):
+    t = q.Tables(spark, data_dir(scale))
+    listed, progress, grown = listed_symbols(t.watchlists()), str(tmp_path / "progress"), str(tmp_path / "bars")
+    names = sorted(r.symbol for r in listed.collect())
+    # The first run sees a part of the feed and of the lists; then one symbol's latest bars are taken back.
+    before = t.feed().where("fetched_at < timestamp_ntz'2026-12-30 12:00:00'")
+    jobs.refresh_bars(t.bars(), before, listed.where(~F.col("symbol").isin(names[::7])), grown, dt.date(2026, 12, 30),
+                      progress=progress)
+    stored = read_bars(spark, [t.path("daily_bars"), grown]).where("symbol <> 'XQZV' OR date < DATE'2026-12-01'")
+    full = jobs.refresh_bars(stored, t.feed(), listed, None, AS_OF)
+    short = jobs.refresh_bars(stored, t.feed(), listed, grown, AS_OF, progress=progress)
+    assert rows_of(full.status) == rows_of(short.status)
+    assert rows_of(full.added) == rows_of(short.added) and full.added.count() > 0
+
+    again = jobs.refresh_bars(read_bars(spark, [t.path("daily_bars"), grown]), t.feed(), listed, None, AS_OF, progress=progress)
+    assert again.added.count() == 0
+
+
+def test_new_landings_filter_reaches_the_scan(spark):
     import contextlib
     import io
 
-    t = q.Tables(spark, data_dir("sf0.01"))
-    windows = ingest.next_fetch_window(t.bars(), listed_symbols(t.watchlists()), AS_OF)
-    start = windows.agg({"start_date": "min"}).first()[0]
-    landed = ingest.conform_bars(t.feed()).where(f"fetched_at >= timestamp_ntz'{start} 00:00:00'")
+    feed = q.Tables(spark, data_dir("sf0.01")).feed()
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
-        landed.explain()
-    assert "GreaterThanOrEqual(fetched_at" in out.getvalue()
+        ingest.conform_bars(feed.where(jobs.landed_since(feed, 100, AS_OF))).explain()
+    assert "PushedFilters: [Or(GreaterThan(delivery_id,100),GreaterThanOrEqual(Date," in out.getvalue()
 
 
 def test_ticker_case_and_spaces_do_not_matter(spark, tables):
@@ -270,19 +278,6 @@ def test_rewritten_bar_tables_are_date_ordered_within_files(spark, tables, tmp_p
         assert dates == sorted(dates)
 
 
-def test_morning_run_with_recent_landings_reports_the_same(spark, tmp_path):
-    t = q.Tables(spark, data_dir("sf0.01"))
-    reports = []
-    for flag in (False, True):
-        base = tmp_path / str(flag)
-        layout = jobs.MorningTables([t.path("daily_bars"), str(base / "bars")], str(base / "bars"),
-                                    [t.path("stored_features"), str(base / "features")],
-                                    str(base / "features"), str(base / "dataset"))
-        reports.append(rows_of(jobs.morning_refresh(spark, layout, t.feed(), t.watchlists(), AS_OF,
-                                                    bars_arrive_after_their_day=flag)))
-    assert reports[0] == reports[1]
-
-
 def test_reload_queues_features_for_rebuild(spark, tables, tmp_path):
     queue = str(tmp_path / "queue")
     out = jobs.reload_symbols(tables.bars(), tables.feed(), [" xqzv "], str(tmp_path / "bars"), queue,
