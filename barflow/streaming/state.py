@@ -8,10 +8,9 @@ inside ``applyInPandasWithState`` for every symbol in parallel.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
+from numpy.lib.stride_tricks import sliding_window_view
 
 EMA_SPANS = (10, 12, 26)
 SMA_ROWS = 20
@@ -33,10 +32,6 @@ def accept_newer(dates: np.ndarray, last_accepted) -> np.ndarray:
     return values > prior
 
 
-def _usable(x) -> bool:
-    return x is not None and not (isinstance(x, float) and math.isnan(x))
-
-
 def continue_features(rows: pd.DataFrame, state: dict) -> tuple[pd.DataFrame, dict]:
     """Indicators for accepted rows in date order, continuing from ``state``.
 
@@ -44,47 +39,38 @@ def continue_features(rows: pd.DataFrame, state: dict) -> tuple[pd.DataFrame, di
     the last ``SMA_ROWS - 1`` closes (None for a missing one) and the last
     volume; it is exactly what the row-based windows need to carry on.
     """
-    emas = dict(state.get("emas") or {})
-    recent = list(state.get("recent") or [])
-    last_volume = state.get("last_volume")
-    has_prev = state.get("has_prev", False)
-    out = {k: [] for k in ("ema_10", "ema_12", "ema_26", "sma_20", "std_20",
-                           "prev_volume", "volume_change_perc")}
-    for close, volume in zip(rows["close"].tolist(), rows["volume"].tolist()):
-        x = float(close) if _usable(close) else None
-        volume = None if volume is None or (isinstance(volume, float) and math.isnan(volume)) else int(volume)
-        for span in EMA_SPANS:
-            key = f"ema_{span}"
-            prev = emas.get(key)
-            if x is not None:
-                prev = x if prev is None else prev + (2.0 / (span + 1)) * (x - prev)
-            emas[key] = prev
-            out[key].append(prev)
-        recent.append(x)
-        frame = [v for v in recent[-SMA_ROWS:] if v is not None]
-        n = len(frame)
-        mean = sum(frame) / n if n else None
-        out["sma_20"].append(mean)
-        if n >= 2:
-            var = sum((v - mean) ** 2 for v in frame) / (n - 1)
-            out["std_20"].append(math.sqrt(var))
-        else:
-            out["std_20"].append(None)
-        recent = recent[-(SMA_ROWS - 1):]
-        prev_volume = last_volume if has_prev else None
-        out["prev_volume"].append(prev_volume)
-        if volume is None or prev_volume is None or prev_volume == 0:
-            out["volume_change_perc"].append(None)
-        else:
-            out["volume_change_perc"].append((volume - prev_volume) / prev_volume * 100.0)
-        last_volume, has_prev = volume, True
-    result = rows[["symbol", "date", "close", "volume"]].copy()
-    for k, v in out.items():
-        result[k] = pd.array(v, dtype="Int64") if k == "prev_volume" else np.array(
-            [np.nan if e is None else e for e in v], dtype="float64")
-    result["macd"] = result["ema_12"] - result["ema_26"]
-    sma, std = result["sma_20"], result["std_20"]
-    result["upper_band"] = sma + 2 * std
-    result["lower_band"] = sma - 2 * std
-    new_state = {"emas": emas, "recent": recent, "last_volume": last_volume, "has_prev": has_prev}
-    return result, new_state
+    close = rows["close"].to_numpy("float64", na_value=np.nan)
+    out = rows[["symbol", "date", "close", "volume"]].copy()
+
+    emas = {}
+    for span in EMA_SPANS:
+        name = f"ema_{span}"
+        saved = (state.get("emas") or {}).get(name)
+        # The saved value stands before the new closes as the one they go on from.
+        series = pd.Series(np.append(np.nan if saved is None else saved, close))
+        out[name] = series.ewm(span=span, adjust=False, ignore_na=True).mean().to_numpy()[1:]
+        emas[name] = _or_none(out[name].iloc[-1])
+    out["macd"] = out["ema_12"] - out["ema_26"]
+
+    recent = np.array([np.nan if x is None else x for x in state.get("recent") or []], "float64")
+    known = np.concatenate([recent, close])
+    frames = sliding_window_view(np.concatenate([np.full(SMA_ROWS, np.nan), known]), SMA_ROWS)[len(recent) + 1:]
+    there = ~np.isnan(frames)
+    count = there.sum(1)
+    mean = np.where(there, frames, 0).sum(1) / np.where(count, count, np.nan)
+    squares = np.where(there, frames - mean[:, None], 0) ** 2
+    out["sma_20"], out["std_20"] = mean, np.sqrt(squares.sum(1) / np.where(count > 1, count - 1, np.nan))
+    out["upper_band"], out["lower_band"] = mean + 2 * out["std_20"], mean - 2 * out["std_20"]
+
+    volume = pd.array(rows["volume"], dtype="Int64")
+    before = pd.array([state.get("last_volume") if state.get("has_prev") else None, *volume[:-1]], dtype="Int64")
+    change = (volume - before).to_numpy("float64", na_value=np.nan)
+    base = before.to_numpy("float64", na_value=np.nan)
+    out["prev_volume"] = before
+    out["volume_change_perc"] = change / np.where(base == 0, np.nan, base) * 100.0
+    return out, {"emas": emas, "recent": [_or_none(x) for x in known[-(SMA_ROWS - 1):]],
+                 "last_volume": None if pd.isna(volume[-1]) else int(volume[-1]), "has_prev": True}
+
+
+def _or_none(x: float) -> float | None:
+    return None if np.isnan(x) else float(x)
