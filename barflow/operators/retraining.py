@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barflow.functions import canonical_symbol, usable
-from barflow.operators.forecast import HORIZONS
+from barflow.operators.forecast import HORIZONS, NEXT_FIVE_DAY_FORECAST_SQL
 
 REFIT = "linear_refit"
 
@@ -71,6 +71,47 @@ def compare_refits(scored: DataFrame, best: DataFrame, flags: DataFrame, bars: D
         F.when(better, REFIT).otherwise(F.col("model_name")).alias("deployed_model"))
 
 
+def served_forecasts(fitted: DataFrame, deployed: DataFrame, coefficients: DataFrame, bars: DataFrame,
+                     predictions: DataFrame) -> DataFrame:
+    """The next closes of every symbol by the model deployed for it.
+
+    ``fitted`` has a row per symbol and horizon with its target_date and a
+    linear forecast.  ``deployed`` (symbol, deployed_model) and
+    ``coefficients`` (symbol, horizon, slope, intercept) are what retraining
+    stored.  A refit's coefficients are applied to the latest usable close;
+    symbols without a deployed model keep the forecast they came with.  Any
+    other model's forecast is its newest finite one for the target date,
+    null if there is none.
+
+    Returns symbol, horizon, target_date, model_name, forecast.
+    """
+    closes = (bars.where(usable("close")).groupBy(canonical_symbol("symbol").alias("symbol"))
+              .agg(F.max_by("close", "date").alias("last_close")))
+    refits = coefficients.join(closes, "symbol").select(
+        "symbol", F.col("horizon").cast("int"), (F.col("intercept") + F.col("slope") * F.col("last_close")).alias("refitted"))
+    newest = F.max(F.struct("origin_date", "created_at", "prediction_id", "predicted_close"))
+    stored = (predictions.where(F.abs("predicted_close") < float("inf"))
+              .groupBy("model_name", canonical_symbol("symbol").alias("symbol"), "target_date").agg(newest.alias("newest"))
+              .select("model_name", "symbol", "target_date", F.col("newest.predicted_close").alias("predicted")))
+    is_refit = F.col("model_name") == REFIT
+    return (fitted.join(deployed.select("symbol", F.col("deployed_model").alias("model_name")), "symbol", "left")
+            .fillna(REFIT, ["model_name"])
+            .join(refits, ["symbol", "horizon"], "left").join(stored, ["model_name", "symbol", "target_date"], "left")
+            .select("symbol", "horizon", "target_date", "model_name",
+                    F.when(is_refit, F.coalesce("refitted", "forecast")).otherwise(F.col("predicted")).alias("forecast")))
+
+
+#: Over the tables and the view ``deployed`` (symbol, deployed_model).
+SERVED_FORECASTS_SQL = f"""
+SELECT n.symbol, n.horizon, n.target_date, coalesce(d.deployed_model, '{REFIT}') AS model_name,
+       CASE WHEN coalesce(d.deployed_model, '{REFIT}') = '{REFIT}' THEN n.forecast ELSE (
+         SELECT p.predicted_close FROM predictions p
+         WHERE p.model_name = d.deployed_model AND upper(trim(p.symbol)) = n.symbol AND p.target_date = n.target_date
+           AND CAST(abs(p.predicted_close) AS VARCHAR) NOT IN ('nan', 'inf')
+         ORDER BY p.origin_date DESC, p.created_at DESC, p.prediction_id DESC LIMIT 1) END AS forecast
+FROM ({NEXT_FIVE_DAY_FORECAST_SQL}) n LEFT JOIN deployed d USING (symbol)"""
+
+
 # --- regression on closing-price windows ------------------------------------------
 
 LOOKBACKS, PENALTIES = (5, 20, 60), (0.001, 0.1, 10.0)

@@ -22,7 +22,7 @@ from barflow.functions import canonical_symbol, ntz_literal
 from barflow.operators import datasets, forecast, ingest, quality, retraining, revisions
 from barflow.operators.indicators import all_features
 from barflow.operators.ingest import BAR_COLUMNS, KEY
-from barflow.schemas import BARS, FEATURE_COLUMNS, FEATURES, REFRESH_PROGRESS
+from barflow.schemas import BARS, DEPLOYED_MODELS, FEATURE_COLUMNS, FEATURES, MODEL_COEFFICIENTS, REFRESH_PROGRESS
 from barflow.sources import (
     append_rows, listed_symbols, materialize, read_feature_table, read_if_exists, replace_table,
     write_new_table,
@@ -189,13 +189,17 @@ class StrictAppend:
 
 
 def append_strict(bars: DataFrame, batch: DataFrame, target: str | None,
-                  batch_ts: dt.datetime = ingest.DEFAULT_BATCH_TS) -> StrictAppend:
+                  batch_ts: dt.datetime = ingest.DEFAULT_BATCH_TS, refusals: str | None = None) -> StrictAppend:
     """Append each symbol's rows of ``batch``, all of them or none.
 
     A symbol is refused whole if any of its keys repeats in the batch or is
-    already stored; other symbols are appended all the same.
+    already stored; other symbols are appended all the same.  The table at
+    ``refusals`` gets a row per refused symbol: its number of conflicting keys
+    and the batch's time.
     """
     refused = materialize(ingest.strict_conflicts(batch, bars))
+    if refusals is not None:
+        append_rows(refused.withColumn("refused_at", ntz_literal(batch_ts)), refusals)
     rows = materialize(batch.select(*KEY, *ingest.OHLCV).join(refused, "symbol", "left_anti"))
     _append_if_any(ingest.stamp_audit(rows, batch_ts).select(*BAR_COLUMNS), target)
     return StrictAppend(rows, refused)
@@ -459,6 +463,19 @@ def retrain_and_deploy(scored: DataFrame, flags: DataFrame, bars: DataFrame, dep
     return compared
 
 
+def serve_deployed_models(bars: DataFrame, predictions: DataFrame, listed: DataFrame, deployed: str, coefficients: str,
+                          target: str | None) -> DataFrame:
+    """Write the next five closes of each listed symbol, by the model that ``retrain_and_deploy`` left for it.
+
+    ``deployed`` and ``coefficients`` are the tables that job wrote; symbols
+    missing there are served by a linear forecast fitted now.
+    """
+    spark = bars.sparkSession
+    fitted = forecast.next_trading_day_forecasts(bars, bounded_broadcast(listed))
+    return publish(retraining.served_forecasts(fitted, read_if_exists(spark, deployed, DEPLOYED_MODELS),
+                                               read_if_exists(spark, coefficients, MODEL_COEFFICIENTS), bars, predictions), target)
+
+
 def tune_window_regression(bars: DataFrame, target: str) -> DataFrame:
     """Try all settings per symbol and horizon; write the best ones."""
     tried = materialize(retraining.tune_window_regression(bars))

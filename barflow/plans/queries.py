@@ -259,7 +259,8 @@ def append_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Appends each symbol's batch fetched on the run day, unless one of its keys conflicts."""
     t = Tables(spark, tables_dir)
     batch = ingest.conform_bars(t.feed()).where(F.to_date("fetched_at") == F.lit(STRICT_BATCH_DAY))
-    return jobs.append_strict(t.bars(), batch, new_work_dir(spark, "bars-append"), BATCH_TS).appended
+    return jobs.append_strict(t.bars(), batch, new_work_dir(spark, "bars-append"), BATCH_TS,
+                              new_work_dir(spark, "refused-appends")).appended
 
 
 def reset_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -549,11 +550,22 @@ def forward_select(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def retrain_and_deploy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refits drifted serving models and deploys the better one per symbol."""
-    t = Tables(spark, tables_dir)
+    return _retrained(Tables(spark, tables_dir), new_work_dir(spark, "deployed-models"), new_work_dir(spark, "model-coefficients"))
+
+
+def _retrained(t: Tables, deployed: str, coefficients: str) -> DataFrame:
     scored = forecast.scored_predictions(t.predictions(), t.bars())
     flags = forecast.retrain_flags(forecast.model_drift(scored), drift.data_drift(t.bars()))
-    return jobs.retrain_and_deploy(scored, flags, t.bars(), new_work_dir(spark, "deployed-models"),
-                                   new_work_dir(spark, "model-coefficients"))
+    return jobs.retrain_and_deploy(scored, flags, t.bars(), deployed, coefficients)
+
+
+def serve_deployed_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the next five closes per listed symbol, by the model that retraining deployed for it."""
+    t = Tables(spark, tables_dir)
+    deployed, coefficients = new_work_dir(spark, "deployed-models"), new_work_dir(spark, "model-coefficients")
+    _retrained(t, deployed, coefficients)
+    return jobs.serve_deployed_models(t.bars(), t.predictions(), t.listed(), deployed, coefficients,
+                                      new_work_dir(spark, "dashboard-forecasts"))
 
 
 def tune_window_regression(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -61,6 +61,12 @@ PREDICTIONS = _schema(
     ("created_at", TimestampNTZType()),
 )
 
+# What retraining stores: the model that serves each symbol, and the coefficients of its refits.
+DEPLOYED_MODELS = _schema(("symbol", StringType()), ("deployed_model", StringType()))
+MODEL_COEFFICIENTS = _schema(
+    ("symbol", StringType()), ("horizon", IntegerType()), ("slope", DoubleType()), ("intercept", DoubleType()),
+)
+
 WATCHLISTS = _schema(
     ("entry_id", LongType()), ("list_name", StringType()), ("slot", StringType()),
     ("ticker", StringType()), ("added_at", TimestampNTZType()),
@@ -91,6 +97,6 @@ TABLE_SCHEMAS = {
 
 __all__ = [
     "FEED", "BARS", "STORED_FEATURES", "FEATURES", "FEATURE_COLUMNS", "INDICATOR_COLUMNS",
-    "BAR_CORRECTIONS", "PREDICTIONS", "WATCHLISTS", "REFRESH_PROGRESS", "REFRESH_STATUS", "WINDOWED",
+    "BAR_CORRECTIONS", "PREDICTIONS", "DEPLOYED_MODELS", "MODEL_COEFFICIENTS", "WATCHLISTS", "REFRESH_PROGRESS", "REFRESH_STATUS", "WINDOWED",
     "TABLE_SCHEMAS", "BooleanType",
 ]

@@ -80,9 +80,10 @@ def test_strict_append_is_per_symbol(spark, tmp_path):
          [("AAA", day[0]), ("AAA", day[1]), ("BBB", day[0]), ("BBB", day[0]), ("BBB", day[1]), ("CCC", day[0]), ("CCC", day[1])]],
         "symbol string, date date, open double, high double, low double, close double, volume long")
     target = str(tmp_path / "bars")
-    first = jobs.append_strict(stored, batch, target)
+    first = jobs.append_strict(stored, batch, target, refusals=str(tmp_path / "refused"))
     assert {(r.symbol, r.date) for r in first.appended.collect()} == {("AAA", day[0]), ("AAA", day[1])}
     assert {tuple(r) for r in first.refused.collect()} == {("BBB", 1), ("CCC", 1)}
+    assert {tuple(r)[:2] for r in spark.read.parquet(str(tmp_path / "refused")).collect()} == {("BBB", 1), ("CCC", 1)}
     again = jobs.append_strict(stored.unionByName(read_bars(spark, target)), batch, target)
     assert again.appended.count() == 0 and read_bars(spark, target).count() == 2
 

@@ -11,6 +11,7 @@ from barflow.operators import forecast, retraining, revisions
 from barflow.operators.ingest import conform_bars
 from barflow.plans import jobs
 from barflow.plans import queries as q
+from tests.compare import duck, mismatches
 from tests.conftest import data_dir
 
 
@@ -39,6 +40,26 @@ def test_deployed_model_is_the_better_one(spark):
         assert r.deployed_model == ("linear_refit" if better else r.serving_model)
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_serving_follows_what_is_deployed(spark, scale, tmp_path):
+    tables = data_dir(scale)
+    t, deployed, coefficients = q.Tables(spark, tables), str(tmp_path / "deployed"), str(tmp_path / "coefficients")
+    serve = lambda models: jobs.serve_deployed_models(t.bars(), t.predictions(), t.listed(), models, coefficients, None)
+    chosen = q._retrained(t, deployed, coefficients)
+    con = duck(tables)
+    con.execute(f"CREATE VIEW deployed AS SELECT * FROM read_parquet('{deployed}/*.parquet')")
+    problems = mismatches(serve(deployed), con, retraining.SERVED_FORECASTS_SQL, ["symbol", "horizon"])
+    assert not problems, problems
+
+    # Another model for one symbol changes that symbol's rows and no others.
+    before = {(r.symbol, r.horizon): tuple(map(str, r)) for r in serve(deployed).collect()}
+    one = next(r.symbol for r in chosen.collect() if (r.symbol, 1) in before and r.deployed_model != "linear_refit")
+    other = str(tmp_path / "other")
+    chosen.withColumn("deployed_model", F.when(F.col("symbol") == one, "linear_refit").otherwise(F.col("deployed_model"))).write.parquet(other)
+    after = {(r.symbol, r.horizon): tuple(map(str, r)) for r in serve(other).collect()}
+    assert {k for k in before if before[k] != after[k]} == {(one, h) for h in range(1, 6)}
+
+
 def test_window_errors_equal_a_direct_fit():
     closes = 50 + np.cumsum(np.random.default_rng(1).normal(size=160))
     for horizon in (1, 5):
