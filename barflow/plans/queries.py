@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from barflow import schemas
 from barflow.functions import canonical_symbol
-from barflow.operators import correlation, datasets, drift, forecast, indicators, ingest, quality, revisions
+from barflow.operators import correlation, datasets, drift, forecast, indicators, ingest, quality, revisions, similar
 from barflow.plans import jobs
 from barflow.session import new_work_dir
 from barflow.sources import (
@@ -585,6 +585,11 @@ def watchlist_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return correlation.watchlist_correlations(t.bars(), t.watchlists())
 
 
+def similar_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each symbol's latest 60 closes, the most similar earlier stretches and what came next."""
+    return similar.similar_windows(Tables(spark, tables_dir).bars())
+
+
 def adjusted_close(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored closes adjusted for the dividends the vendor reported."""
     t = Tables(spark, tables_dir)
@@ -611,6 +616,16 @@ def stream_bars_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored.select(*INGEST_COLUMNS)
 
 
+def stream_forecast_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score stored forecasts as the bars of their target days arrive."""
+    from barflow import streaming
+    from barflow.streaming.scores import score_forecasts
+    made, landed = (streaming.read_landed(spark, table_path(tables_dir, name), schema)
+                    for name, schema in (("predictions", schemas.PREDICTIONS), ("feed", schemas.FEED)))
+    work = new_work_dir(spark, "forecast-scores")
+    return score_forecasts(made, landed, f"{work}/table", f"{work}/checkpoint")
+
+
 # --- DuckDB statements of the scans (used by the tests) ----------------------------
 
 _LISTED_SQL = """

@@ -61,6 +61,13 @@ PREDICTIONS = _schema(
     ("created_at", TimestampNTZType()),
 )
 
+# Forecasts beside the first close that arrived for their target day.
+FORECAST_SCORES = _schema(
+    ("prediction_id", LongType()), ("model_name", StringType()), ("symbol", StringType()), ("horizon", IntegerType()),
+    ("target_date", DateType()), ("predicted_close", DoubleType()), ("actual_close", DoubleType()),
+    ("error", DoubleType()), ("scored_at", TimestampNTZType()),
+)
+
 # What retraining stores: the model that serves each symbol, and the coefficients of its refits.
 DEPLOYED_MODELS = _schema(("symbol", StringType()), ("deployed_model", StringType()))
 MODEL_COEFFICIENTS = _schema(
@@ -97,6 +104,6 @@ TABLE_SCHEMAS = {
 
 __all__ = [
     "FEED", "BARS", "STORED_FEATURES", "FEATURES", "FEATURE_COLUMNS", "INDICATOR_COLUMNS",
-    "BAR_CORRECTIONS", "PREDICTIONS", "DEPLOYED_MODELS", "MODEL_COEFFICIENTS", "WATCHLISTS", "REFRESH_PROGRESS", "REFRESH_STATUS", "WINDOWED",
+    "BAR_CORRECTIONS", "PREDICTIONS", "FORECAST_SCORES", "DEPLOYED_MODELS", "MODEL_COEFFICIENTS", "WATCHLISTS", "REFRESH_PROGRESS", "REFRESH_STATUS", "WINDOWED",
     "TABLE_SCHEMAS", "BooleanType",
 ]

@@ -10,6 +10,7 @@ from barflow import schemas
 from barflow.operators import indicators as ind
 from barflow.plans import queries as q
 from barflow.streaming import jobs as sj
+from barflow.streaming.scores import FORECAST_SCORES_SQL, score_forecasts
 from tests.compare import duck, mismatches
 from tests.conftest import data_dir
 
@@ -40,6 +41,44 @@ def test_streams_do_not_depend_on_files(spark, tmp_path, job, table, sql):
     assert not problems, problems
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_forecast_scores_match_sql(spark, scale):
+    tables = data_dir(scale)
+    scores = q.stream_forecast_scores(spark, tables)
+    problems = mismatches(scores, duck(tables), FORECAST_SCORES_SQL, ["prediction_id"])
+    assert not problems and scores.count() > 100, problems
+
+
+@pytest.mark.parametrize("ahead", ["predictions", "feed"])
+def test_forecast_scores_do_not_depend_on_batches(spark, tmp_path, ahead):
+    tables, times = data_dir("sf0.001"), {"predictions": "created_at", "feed": "fetched_at"}
+    cuts = ["1990-01-01", "2026-12-24", "2026-12-30", "2030-01-01"]
+
+    def land(table, part):
+        rows = spark.read.parquet(f"{tables}/{table}.parquet")
+        own = rows.where(f"{times[table]} >= timestamp_ntz'{cuts[part]}' AND {times[table]} < timestamp_ntz'{cuts[part + 1]}'")
+        own.coalesce(1).write.parquet(str(tmp_path / table / str(part)))
+
+    def run():
+        made, landed = (spark.readStream.schema(schemas.TABLE_SCHEMAS[t]).option("maxFilesPerTrigger", 1)
+                        .parquet(str(tmp_path / t / "*")) for t in times)
+        return score_forecasts(made, landed, str(tmp_path / "scores"), str(tmp_path / "checkpoint"))
+
+    # One table is a part ahead of the other, and the stream is stopped after every part.
+    other = next(t for t in times if t != ahead)
+    land(ahead, 0)
+    land(other, 0)
+    land(ahead, 1)
+    run()
+    for part in (1, 2):
+        land(other, part)
+        if part == 1:
+            land(ahead, 2)
+        scores = run()
+    problems = mismatches(scores, duck(tables), FORECAST_SCORES_SQL, ["prediction_id"])
+    assert not problems, problems
+
+
 def _bars(symbol, start, closes, created):
     out = []
     for i, c in enumerate(closes):
