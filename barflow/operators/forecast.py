@@ -189,6 +189,39 @@ def select_best_model(scored: DataFrame) -> DataFrame:
     return stats.withColumn("is_best", F.row_number().over(rank) == 1)
 
 
+def return_forecast_skill(scored: DataFrame, bars: DataFrame) -> DataFrame:
+    """Whether symbols forecast to rise more did so: a row per model, origin date and horizon.
+
+    Forecast and actual close are both taken relative to the symbol's latest
+    finite close before the origin date; forecasts without a positive one are
+    left out.  hit_rate is the share of forecasts with the right direction,
+    rank_correlation that of the two returns' ranks across symbols (equal
+    returns share their mean rank), null where either side doesn't vary.
+    """
+    finite = bars.where(F.abs("close") < float("inf")).select(
+        canonical_symbol("symbol").alias("symbol"), F.col("date").alias("origin_date"), F.lit(1).alias("is_bar"), "close")
+    # The origins stand among the bars as rows without values, ahead of their own day's bar.
+    origins = scored.select("symbol", "origin_date", F.lit(0).alias("is_bar"), F.lit(None).cast("double").alias("close")).distinct()
+    so_far = Window.partitionBy("symbol").orderBy("origin_date", "is_bar").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    bases = (finite.unionByName(origins).withColumn("base", F.last("close", ignorenulls=True).over(so_far))
+             .where("is_bar = 0 AND base > 0").select("symbol", "origin_date", "base"))
+
+    group = ["model_name", "origin_date", "horizon"]
+    returns = scored.join(bases, ["symbol", "origin_date"]).select(
+        *group, (F.col("predicted_close") / F.col("base") - 1).alias("forecast"), (F.col("actual_close") / F.col("base") - 1).alias("actual"))
+
+    def mean_rank(value: str) -> Column:
+        tied = Window.partitionBy(*group, value)
+        return F.rank().over(Window.partitionBy(*group).orderBy(value)) + (F.count(F.lit(1)).over(tied) - 1) / 2
+
+    ranked = returns.withColumns({"forecast_rank": mean_rank("forecast"), "actual_rank": mean_rank("actual")})
+    varies = (F.min("forecast") < F.max("forecast")) & (F.min("actual") < F.max("actual"))
+    hit = F.signum("forecast") == F.signum("actual")
+    return ranked.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(hit.cast("double")).alias("hit_rate"),
+        F.when(varies, F.corr("forecast_rank", "actual_rank")).alias("rank_correlation"))
+
+
 def model_drift(scored: DataFrame, ratio_limit: float = 1.2) -> DataFrame:
     """Recent forecast error against earlier error per symbol and model.
 
@@ -472,6 +505,24 @@ SELECT model_name, symbol, horizon, count(*) AS n, sqrt(avg(error * error)) AS r
        avg(abs(error)) AS mae, avg(error) AS bias
 FROM ({FORECAST_ACTUALS_SQL}) a WHERE error IS NOT NULL GROUP BY ALL"""
 
+RETURN_FORECAST_SKILL_SQL = f"""
+WITH r AS (
+  SELECT s.model_name, s.origin_date, s.horizon, s.predicted_close / b.close - 1 AS forecast, s.actual_close / b.close - 1 AS actual
+  FROM ({FORECAST_ACTUALS_SQL}) s
+  ASOF JOIN (SELECT upper(trim(symbol)) AS symbol, date, close FROM daily_bars
+             WHERE CAST(abs(close) AS VARCHAR) NOT IN ('nan', 'inf')) b
+    ON s.symbol = b.symbol AND s.origin_date > b.date
+  WHERE s.error IS NOT NULL AND b.close > 0),
+k AS (
+  SELECT *, rank() OVER (PARTITION BY model_name, origin_date, horizon ORDER BY forecast)
+            + (count(*) OVER (PARTITION BY model_name, origin_date, horizon, forecast) - 1) / 2 AS fr,
+         rank() OVER (PARTITION BY model_name, origin_date, horizon ORDER BY actual)
+            + (count(*) OVER (PARTITION BY model_name, origin_date, horizon, actual) - 1) / 2 AS ar
+  FROM r)
+SELECT model_name, origin_date, horizon, count(*) AS n, avg(CAST(sign(forecast) = sign(actual) AS DOUBLE)) AS hit_rate,
+       CASE WHEN min(forecast) < max(forecast) AND min(actual) < max(actual) THEN corr(fr, ar) END AS rank_correlation
+FROM k GROUP BY ALL"""
+
 SELECT_BEST_MODEL_SQL = f"""
 SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY rmse, model_name) = 1 AS is_best
 FROM (SELECT symbol, model_name, count(*) AS n, sqrt(avg(error * error)) AS rmse,

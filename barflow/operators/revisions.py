@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barflow.functions import canonical_symbol, latest, ntz_literal, same_values
@@ -78,6 +78,25 @@ def forecast_inputs_as_known(predictions: DataFrame, feed: DataFrame, bars: Data
                     F.size(F.filter("known", changed)).cast("long").alias("changed_since")))
 
 
+def bar_versions(conformed: DataFrame) -> DataFrame:
+    """Every set of values a landed bar had, and from when to when it was the current one.
+
+    Of a bar's copies fetched at the same moment the last one counts.  Copies
+    that repeat the values before them (null equal to null, NaN to NaN) add
+    nothing; values that return after a change are a new version.  Returns
+    symbol, date, version (from 1), the five values, valid_from, valid_to
+    (null for the current version).
+    """
+    at_once = latest(["delivery_id", "line_no"], OHLCV).alias("r")
+    copies = (conformed.groupBy(*KEY, "fetched_at").agg(at_once)
+              .select(*KEY, "fetched_at", F.struct(*[F.col(f"r.{c}") for c in OHLCV]).alias("bar")))
+    in_order = Window.partitionBy(*KEY).orderBy("fetched_at")
+    before = F.lag("bar").over(in_order)
+    changed = copies.withColumn("is_new", before.isNull() | ~F.col("bar").eqNullSafe(before)).where("is_new")
+    return changed.select(*KEY, F.row_number().over(in_order).alias("version"), "bar.*", F.col("fetched_at").alias("valid_from"),
+                          F.lead("fetched_at").over(in_order).alias("valid_to"))
+
+
 # --- DuckDB statements of the same results (used by the tests) -------------------
 
 REPAIR_HISTORY_SQL = f"""
@@ -110,3 +129,20 @@ k AS (SELECT l.symbol, l.origin_date, list(l.close ORDER BY l.date) AS inputs,
       WHERE back <= 60 GROUP BY ALL)
 SELECT o.symbol, o.origin_date, coalesce(inputs, []) AS inputs, coalesce(changed_since, 0) AS changed_since
 FROM o LEFT JOIN k USING (symbol, origin_date)"""
+
+
+_BAR_TEXT = "concat_ws('|', " + ", ".join(f"coalesce(CAST({c} AS VARCHAR), 'null')" for c in OHLCV) + ")"
+
+BAR_VERSIONS_SQL = f"""
+WITH c AS (
+  SELECT upper(trim(symbol)) AS symbol, CAST("Date" AS DATE) AS date, "Open" AS open, "High" AS high, "Low" AS low,
+         "Close" AS close, "Volume" AS volume, fetched_at
+  FROM feed
+  QUALIFY row_number() OVER (PARTITION BY upper(trim(symbol)), CAST("Date" AS DATE), fetched_at
+                             ORDER BY delivery_id DESC, line_no DESC) = 1),
+n AS (
+  SELECT * FROM c
+  QUALIFY {_BAR_TEXT} IS DISTINCT FROM lag({_BAR_TEXT}) OVER (PARTITION BY symbol, date ORDER BY fetched_at))
+SELECT symbol, date, row_number() OVER w AS version, open, high, low, close, volume, fetched_at AS valid_from,
+       lead(fetched_at) OVER w AS valid_to
+FROM n WINDOW w AS (PARTITION BY symbol, date ORDER BY fetched_at)"""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from barflow import schemas
 from barflow.functions import canonical_symbol
-from barflow.operators import correlation, datasets, drift, forecast, indicators, ingest, quality, revisions, similar
+from barflow.operators import correlation, datasets, drift, forecast, indicators, ingest, quality, revisions, similar, trend
 from barflow.plans import jobs
 from barflow.session import new_work_dir
 from barflow.sources import (
@@ -431,6 +431,11 @@ def conflicting_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.conflicting_copies(ingest.conform_bars(Tables(spark, tables_dir).feed()))
 
 
+def bar_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every set of values the vendor gave for a bar, with the times it was current."""
+    return revisions.bar_versions(ingest.conform_bars(Tables(spark, tables_dir).feed()))
+
+
 def gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored bars that follow their previous bar with trading days missing."""
     return quality.gap_report(Tables(spark, tables_dir).bars())
@@ -559,6 +564,17 @@ def _retrained(t: Tables, deployed: str, coefficients: str) -> DataFrame:
     return jobs.retrain_and_deploy(scored, flags, t.bars(), deployed, coefficients)
 
 
+def return_forecast_skill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per model, morning and horizon: did symbols with higher forecasts then rise more?"""
+    t = Tables(spark, tables_dir)
+    return forecast.return_forecast_skill(forecast.scored_predictions(t.predictions(), t.bars()), t.bars())
+
+
+def trend_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The next five closes from each symbol's smoothed level and trend."""
+    return trend.trend_forecast(Tables(spark, tables_dir).bars())
+
+
 def serve_deployed_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the next five closes per listed symbol, by the model that retraining deployed for it."""
     t = Tables(spark, tables_dir)

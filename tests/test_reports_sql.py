@@ -51,6 +51,8 @@ CASES = [
     ("repair_history", q.repair_history, revisions.REPAIR_HISTORY_SQL, ["symbol", "date"]),
     ("forecast_inputs_as_known", q.forecast_inputs_as_known, revisions.FORECAST_INPUTS_AS_KNOWN_SQL,
      ["symbol", "origin_date"]),
+    ("bar_versions", q.bar_versions, revisions.BAR_VERSIONS_SQL, ["symbol", "date", "version"]),
+    ("return_forecast_skill", q.return_forecast_skill, fc.RETURN_FORECAST_SKILL_SQL, ["model_name", "origin_date", "horizon"]),
     ("watchlist_correlations", q.watchlist_correlations, correlation.WATCHLIST_CORRELATIONS_SQL,
      ["list_name", "symbol_a", "symbol_b"]),
     ("append_new_features", q.append_new_features, jobs.APPEND_NEW_FEATURES_SQL, ["symbol", "date"]),
