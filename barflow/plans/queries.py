@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from barflow import schemas
 from barflow.functions import canonical_symbol
-from barflow.operators import correlation, datasets, drift, forecast, indicators, ingest, quality, revisions, similar, trend
+from barflow.operators import correlation, datasets, drift, forecast, indicators, ingest, quality, revisions, shifts, similar, trend
 from barflow.plans import jobs
 from barflow.session import new_work_dir
 from barflow.sources import (
@@ -601,6 +601,11 @@ def watchlist_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return correlation.watchlist_correlations(t.bars(), t.watchlists())
 
 
+def change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of days between which a symbol's volume or volatility changed its level."""
+    return shifts.change_points(Tables(spark, tables_dir).bars())
+
+
 def similar_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each symbol's latest 60 closes, the most similar earlier stretches and what came next."""
     return similar.similar_windows(Tables(spark, tables_dir).bars())
