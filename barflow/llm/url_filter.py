@@ -43,17 +43,18 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, str
     return found
 
 
-def host_scores(hosts: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3,
-                max_passes: int = 30) -> DataFrame:
+def host_scores(hosts: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """Spread trust and distrust over host links.
 
     ``hosts``: host, trusted, blocked (seed strengths from 0 to 1).
     ``links``: from_host, to_host, links (a count).  Returns host, trust,
     distrust for every host that any of it reaches.  Stops when no host
-    changes by more than ``tolerance``.
+    changes by more than ``tolerance``, which damping brings about.
 
     Distrust is from 0 to 1: what a host's own seed leaves open is filled by
-    the damped mean distrust of the hosts it links to, weighed by links.
+    the damped mean distrust of the hosts it links to, weighed by links.  Trust
+    is a host's own seed plus the mean of what the hosts linking to it pass on,
+    so a host gains nothing from being linked to by many that each care little.
     """
     out = links.groupBy("from_host").agg(F.sum("links").alias("all_links"))
     own = hosts.select(F.col("host").alias("from_host"), "blocked")
@@ -65,7 +66,7 @@ def host_scores(hosts: DataFrame, links: DataFrame, damping: float = 0.85, toler
     seeds = checkpointed(hosts.select("host", F.explode(F.create_map(
         F.lit("trust"), F.col("trusted"), F.lit("distrust"), F.col("blocked"))).alias("kind", "rank")).filter("rank > 0"))
     ranks = seeds
-    for _ in range(max_passes):
+    while True:
         spread = (ways.join(ranks.withColumnRenamed("host", "source"), ["kind", "source"])
                   .select("kind", "host", (damping * F.col("part") * F.col("rank")).alias("rank")))
         after = checkpointed(seeds.unionByName(spread).groupBy("kind", "host").agg(F.sum("rank").alias("rank")))
@@ -74,7 +75,11 @@ def host_scores(hosts: DataFrame, links: DataFrame, damping: float = 0.85, toler
         if (change.agg(F.max(F.abs("d"))).first()[0] or 0) <= tolerance:
             break
     part = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("rank"))), F.lit(0.0)).alias(kind)
-    return ranks.groupBy("host").agg(part("trust"), part("distrust"))
+    linkers = links.groupBy(F.col("to_host").alias("host")).agg(F.count("*").alias("linkers"))
+    seed = F.coalesce("trusted", F.lit(0.0))
+    return (ranks.groupBy("host").agg(part("trust"), part("distrust"))
+            .join(hosts.select("host", "trusted"), "host", "left").join(linkers, "host", "left")
+            .select("host", (seed + (F.col("trust") - seed) / F.coalesce("linkers", F.lit(1))).alias("trust"), "distrust"))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]], margin: float = 0.5) -> DataFrame:

@@ -93,6 +93,18 @@ def test_linkers_of_a_blocked_host_do_not_shield_each_other(spark):
         assert all(0 <= r.distrust <= 1 for r in judged)
 
 
+def test_many_careless_links_do_not_shield_a_host(spark):
+    link = lambda *hosts: "".join(f'<a href="https://{h}/x">' for h in hosts)
+    for linkers in (5, 500):  # made-up pages: each trusted host gives the spam host a tenth of its links
+        others = [f"site{i}.net" for i in range(9)]
+        pages = [(0, "http://bad.com/", ""), (1, "http://spam.net/", link("bad.com")), (2, "http://friend.net/", link("bad.com", *others))]
+        pages += [(10 + i, f"http://n{i}.org/", link("spam.net", *others)) for i in range(linkers)]
+        judged = url_filter.judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"),
+                                       [("org", "/", "allow"), ("bad.com", "/", "block")])
+        verdicts = {r.page_id: r.verdict for r in judged.filter("page_id < 10").collect()}
+        assert verdicts == {0: "block", 1: "block", 2: "allow"}
+
+
 def test_licence_places(docs, no_docs):
     found = {r.doc_id: r for r in license_scan.scan_licenses(docs).collect()}
     exact = {(m.label, m.start) for m in found[10].matches if m.base}
