@@ -100,6 +100,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]], margin:
              .select("from_host", F.translate("linked", UPPER, LOWER).alias("to_host"))
              .filter("from_host != '' AND from_host != to_host")
              .groupBy("from_host", "to_host").agg(F.count("*").alias("links")))
+    hosts, links = checkpointed(hosts), checkpointed(links)  # needed in every pass, far smaller than the pages
     scores = checkpointed(host_scores(hosts, links))  # read from there, a host with very many pages can be split
     by_host = F.when(F.col("distrust") - F.col("trust") > margin, "block").otherwise("allow")
     return judged.join(scores, "host", "left").select(
