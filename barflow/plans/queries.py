@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from barflow import schemas
 from barflow.functions import canonical_symbol
-from barflow.operators import correlation, datasets, drift, forecast, indicators, ingest, quality, revisions, shifts, similar, trend
+from barflow.operators import correlation, datasets, drift, forecast, indicators, ingest, periods, quality, revisions, shifts, similar, trend
 from barflow.plans import jobs
 from barflow.session import new_work_dir
 from barflow.sources import (
@@ -606,6 +606,12 @@ def change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shifts.change_points(Tables(spark, tables_dir).bars())
 
 
+def profile_any_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, symbols and returns of every month, quarter and year, from one stored summary per day."""
+    store = new_work_dir(spark, "day-summaries")
+    return periods.profile_periods(periods.store_new_days(Tables(spark, tables_dir).bars(), store))
+
+
 def similar_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each symbol's latest 60 closes, the most similar earlier stretches and what came next."""
     return similar.similar_windows(Tables(spark, tables_dir).bars())
@@ -647,6 +653,15 @@ def stream_forecast_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_forecasts(made, landed, f"{work}/table", f"{work}/checkpoint")
 
 
+def stream_feed_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour, what the vendor feed brought, how much was defective and how much too late."""
+    from barflow import streaming
+    from barflow.streaming.health import monitor_feed
+    work = new_work_dir(spark, "feed-health")
+    feed = streaming.read_landed(spark, table_path(tables_dir, "feed"), schemas.FEED)
+    return monitor_feed(feed, Tables(spark, tables_dir).feed(), f"{work}/table", f"{work}/checkpoint")
+
+
 # --- DuckDB statements of the scans (used by the tests) ----------------------------
 
 _LISTED_SQL = """

@@ -1,7 +1,7 @@
 """Declared schemas of every table the jobs read or write."""
 
 from pyspark.sql.types import (
-    ArrayType, BooleanType, DateType, DoubleType, FloatType, IntegerType,
+    ArrayType, BinaryType, BooleanType, DateType, DoubleType, FloatType, IntegerType,
     LongType, StringType, StructField, StructType, TimestampNTZType,
 )
 
@@ -68,6 +68,19 @@ FORECAST_SCORES = _schema(
     ("error", DoubleType()), ("scored_at", TimestampNTZType()),
 )
 
+# One summary per trading day: counts, and sketches of its symbols and returns.
+DAY_SUMMARIES = _schema(
+    ("date", DateType()), ("rows", LongType()), ("symbols", BinaryType()), ("n", LongType()),
+    ("numbers", LongType()), ("largest", DoubleType()), ("returns", BinaryType()),
+)
+
+# Health of the vendor feed by hour, and the fetches that brought a symbol a later date than any before.
+FEED_HEALTH = _schema(
+    ("hour", TimestampNTZType()), ("responses", LongType()), ("symbols", LongType()), ("lines", LongType()),
+    ("bad_lines", LongType()), ("late_lines", LongType()),
+)
+FEED_HIGHS = _schema(("symbol", StringType()), ("fetched_at", TimestampNTZType()), ("date", DateType()))
+
 # What retraining stores: the model that serves each symbol, and the coefficients of its refits.
 DEPLOYED_MODELS = _schema(("symbol", StringType()), ("deployed_model", StringType()))
 MODEL_COEFFICIENTS = _schema(
@@ -104,6 +117,7 @@ TABLE_SCHEMAS = {
 
 __all__ = [
     "FEED", "BARS", "STORED_FEATURES", "FEATURES", "FEATURE_COLUMNS", "INDICATOR_COLUMNS",
-    "BAR_CORRECTIONS", "PREDICTIONS", "FORECAST_SCORES", "DEPLOYED_MODELS", "MODEL_COEFFICIENTS", "WATCHLISTS", "REFRESH_PROGRESS", "REFRESH_STATUS", "WINDOWED",
+    "BAR_CORRECTIONS", "PREDICTIONS", "FORECAST_SCORES", "DAY_SUMMARIES", "FEED_HEALTH", "FEED_HIGHS",
+    "DEPLOYED_MODELS", "MODEL_COEFFICIENTS", "WATCHLISTS", "REFRESH_PROGRESS", "REFRESH_STATUS", "WINDOWED",
     "TABLE_SCHEMAS", "BooleanType",
 ]
