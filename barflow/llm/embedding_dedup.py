@@ -4,13 +4,16 @@ Vectors are projected at random to eight dimensions and rounded to the E8
 lattice, several times over.  Each vector enters its nearest cell and the
 neighbouring one that lies next nearest, so close vectors share a cell in at
 least one table very likely, and only vectors that share one are compared, by
-exact cosine.  Equal vectors are compared once.  A crowded cell is cut into
+exact cosine.  In larger tables a cell is named by several lattice points, so
+that a vector meets no more others by chance, and more tables hold the share
+of links found.  Equal vectors are compared once.  A crowded cell is cut into
 blocks that are compared two by two, and a block reports link counts and
 groups, never its pairs.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +28,12 @@ from barflow.llm.work import checkpointed
 #: Vectors of a cell that are compared as one block.
 BLOCK = 1024
 SEED = 11
+#: Width of a lattice cell, in distances of the least similar linked vectors.
+WIDTH = 6.25
+#: How often two such vectors share a lattice point at that width (measured).
+POINT_SHARED = 0.7
+LINKS_FOUND = 0.98
+MET_BY_CHANCE = 8
 
 
 def nearest_cells(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -54,20 +63,43 @@ def unit_rows(vectors: pd.Series) -> np.ndarray:
     return rows / np.sqrt((rows ** 2).sum(1, keepdims=True))
 
 
-def cell_keys(rows: np.ndarray, tables: int, width: float) -> np.ndarray:
-    """Two cell numbers per table for each unit vector, as one row of 64-bit keys."""
+def lattice_plan(vectors: int, least_cosine: float) -> tuple[int, int, float]:
+    """Lattice points a cell, tables, and width of a lattice cell, for so many vectors.
+
+    The width follows the largest distance of linked vectors, so that any two of
+    them share a lattice point alike often; the points are as few as keep a
+    vector from meeting more than ``MET_BY_CHANCE`` others, if directions are
+    evenly spread; the tables are as many as find ``LINKS_FOUND`` of the links.
+    """
+    width = max(WIDTH * math.sqrt(max(2 - 2 * least_cosine, 0.0)), 0.05)
+    by_chance = min(4 * width ** 8 / (4 * math.pi) ** 4, 0.5)
+    points = 1
+    while True:
+        tables = math.ceil(math.log(1 - LINKS_FOUND) / math.log(1 - POINT_SHARED ** points))
+        if vectors * tables * by_chance ** points <= MET_BY_CHANCE:
+            return points, tables, width
+        points += 1
+
+
+def cell_keys(rows: np.ndarray, points: int, tables: int, width: float) -> np.ndarray:
+    """Cell numbers of each unit vector: tables x 2**points 64-bit keys, table by table.
+
+    A cell is named by one of the two nearest points of each of its lattices.
+    """
     random = np.random.default_rng(SEED)
-    mix = random.integers(1, 1 << 63, 9, dtype=np.uint64) | np.uint64(1)
     keys = []
     for table in range(tables):
-        for cell in nearest_cells(rows @ random.standard_normal((rows.shape[1], 8)) / width):
-            named = np.column_stack([cell * 2, np.full(len(cell), table)]).astype(np.int64).view(np.uint64)
-            key = (named * mix).sum(1, dtype=np.uint64)
-            keys.append(key ^ (key >> np.uint64(29)))
-    return np.stack(keys, 1).view(np.int64)
+        named = np.full((len(rows), 1), random.integers(1, 1 << 63, dtype=np.uint64))
+        for _ in range(points):
+            mix = random.integers(1, 1 << 63, 8, dtype=np.uint64) | np.uint64(1)
+            two = [((cell * 2).astype(np.int64).view(np.uint64) * mix).sum(1, dtype=np.uint64)
+                   for cell in nearest_cells(rows @ random.standard_normal((rows.shape[1], 8)) / width)]
+            named = np.concatenate([named + one[:, None] for one in two], 1)
+        keys.append(named ^ (named >> np.uint64(29)))
+    return np.concatenate(keys, 1).view(np.int64)
 
 
-def _compare(cell: pd.DataFrame, least_cosine: float) -> pd.DataFrame | None:
+def _compare(cell: pd.DataFrame, least_cosine: float, tables: int) -> pd.DataFrame | None:
     """Links found in one block pair: node, links, root (its group's smallest node here)."""
     rows, keys, copies = unit_rows(cell["embedding"]), np.stack(cell["keys"].to_numpy()), cell["copies"].to_numpy()
     part, key = cell["part"].to_numpy(), cell["key"].iloc[0]
@@ -81,9 +113,10 @@ def _compare(cell: pd.DataFrame, least_cosine: float) -> pd.DataFrame | None:
     i, j = i[once], j[once]
     # Two vectors may share several cells: they count in the one with the smallest key.
     earlier = np.zeros(len(i), bool)
-    for slot in range(keys.shape[1]):
-        own = keys[i, slot]
-        earlier |= (own < key) & (own[:, None] == keys[j]).any(1)
+    for table in np.split(keys, tables, 1):  # cells of different tables are never the same
+        others = table[j]
+        for own in table.T:
+            earlier |= (own[i] < key) & (own[i][:, None] == others).any(1)
     i, j = i[~earlier], j[~earlier]
     if not len(i):
         return None
@@ -107,13 +140,12 @@ def usable(vector: Column) -> Column:
                       & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def find_near_vectors(vectors: DataFrame, least_cosine: float = 0.98, tables: int = 4, width: float = 1.0) -> DataFrame:
+def find_near_vectors(vectors: DataFrame, least_cosine: float = 0.98) -> DataFrame:
     """Each vector's number of near vectors and its group.
 
     ``vectors`` has vec_id, embedding, label.  Vectors are linked if their
     labels are equal and not null, their lengths are equal and their cosine
-    is ``least_cosine`` or more.  ``tables`` and ``width`` (of a lattice cell)
-    trade work for the share of links found.
+    is ``least_cosine`` or more.
 
     Returns vec_id, n_links, component_id: the smallest vec_id reachable.
     A row with a null id, or with a vector that is null, zero or not finite,
@@ -125,20 +157,23 @@ def find_near_vectors(vectors: DataFrame, least_cosine: float = 0.98, tables: in
     distinct = checkpointed(rows.filter(fit).groupBy("label", "embedding")
                             .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
 
+    largest = distinct.groupBy("label").count().agg(F.max("count")).first()[0] or 0
+    points, tables, width = lattice_plan(largest, least_cosine)
     with_keys = StructType([*distinct.schema, StructField("keys", ArrayType(LongType()))])
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for _, same in batch.groupby(batch["embedding"].map(len)):
-                yield same.assign(keys=list(cell_keys(unit_rows(same["embedding"]), tables, width)))
+                yield same.assign(keys=list(cell_keys(unit_rows(same["embedding"]), points, tables, width)))
 
-    keyed = checkpointed(distinct.mapInPandas(hashed, with_keys))
+    keyed = checkpointed(distinct.mapInPandas(hashed, with_keys).withColumn("row", F.monotonically_increasing_id()))
     cell = ["label", "length", "key"]
-    entries = keyed.withColumn("length", F.size("embedding")).withColumn("key", F.explode(F.array_distinct("keys")))
+    entries = keyed.select("row", "label", F.size("embedding").alias("length"), F.explode(F.array_distinct("keys")).alias("key"))
     crowds = entries.groupBy(cell).agg(F.count("*").alias("crowd")).filter("crowd > 1")
     parts = F.ceil(F.col("crowd") / BLOCK)
-    members = (entries.join(crowds, cell)
-               .withColumn("part", F.pmod(F.xxhash64("node"), parts))
+    # Only what shares a cell is sent on with its vector.
+    members = (entries.join(crowds, cell).join(keyed.drop("label"), "row")
+               .withColumn("part", F.pmod(F.xxhash64("row"), parts))
                .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
                .withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other")))
     block_pair = [*cell, "low", "high"]
@@ -155,7 +190,7 @@ def find_near_vectors(vectors: DataFrame, least_cosine: float = 0.98, tables: in
 
     def _each(batch: pd.DataFrame, bounds: np.ndarray) -> Iterator[pd.DataFrame]:
         for k in np.flatnonzero(np.diff(bounds) > 1):
-            found = _compare(batch.iloc[bounds[k]:bounds[k + 1]], least_cosine)
+            found = _compare(batch.iloc[bounds[k]:bounds[k + 1]], least_cosine, tables)
             if found is not None:
                 yield found
 

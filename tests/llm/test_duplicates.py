@@ -1,13 +1,14 @@
 """Exact and near duplicates against brute force, over odd rows."""
 
 import hashlib
+import math
 import re
 
 import numpy as np
 import xxhash
 
 from barflow.llm.components import connected_components
-from barflow.llm.embedding_dedup import find_near_vectors
+from barflow.llm.embedding_dedup import cell_keys, find_near_vectors, lattice_plan
 from barflow.llm.exact_dedup import drop_copies, find_copies
 from barflow.llm.simhash_dedup import drop_near_copies, find_near_copies, near_links
 
@@ -106,3 +107,18 @@ def test_near_vectors_match_brute_force(spark):
     assert sum(got[i][0] for i, _, _ in good) >= 0.95 * sum(links) > 100
     assert all(got[i] == (0, i) for i in [*range(1000, 1007), 1100]) and len(got) == len(rows)
     assert find_near_vectors(table.limit(0)).count() == 0
+
+
+def test_vectors_meet_no_more_others_in_larger_tables():
+    random = np.random.default_rng(4)
+    unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    one = unit(random.normal(size=(4000, 64)))
+    aside = random.normal(size=one.shape)
+    other = 0.98 * one + math.sqrt(1 - 0.98 ** 2) * unit(aside - (aside * one).sum(1, keepdims=True) * one)
+    for size in (1_000, 100_000, 1_000_000, 100_000_000):
+        points, tables, width = lattice_plan(size, 0.98)
+        keys, near = cell_keys(one, points, tables, width), cell_keys(other, points, tables, width)
+        found = np.mean([bool(set(a) & set(b)) for a, b in zip(keys.tolist(), near.tolist())])
+        _, crowd = np.unique(keys, return_counts=True)
+        met = (crowd * (crowd - 1.0)).sum() / len(one) * size / len(one)
+        assert found >= 0.95 and met <= 40, (size, found, met)
