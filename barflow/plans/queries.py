@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from barflow import schemas
 from barflow.functions import canonical_symbol
-from barflow.operators import correlation, datasets, drift, forecast, indicators, ingest, periods, quality, revisions, shifts, similar, trend
+from barflow.operators import correlation, datasets, drift, forecast, indicators, ingest, periods, pooled, quality, revisions, shifts, similar, trend
 from barflow.plans import jobs
 from barflow.session import new_work_dir
 from barflow.sources import (
@@ -606,6 +606,11 @@ def change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shifts.change_points(Tables(spark, tables_dir).bars())
 
 
+def pooled_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next five closes of every symbol by boosted trees trained on all symbols together."""
+    return pooled.pooled_forecast(Tables(spark, tables_dir).bars(), new_work_dir(spark, "pooled-forecast"))
+
+
 def profile_any_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, symbols and returns of every month, quarter and year, from one stored summary per day."""
     store = new_work_dir(spark, "day-summaries")
