@@ -215,11 +215,12 @@ def return_forecast_skill(scored: DataFrame, bars: DataFrame) -> DataFrame:
         return F.rank().over(Window.partitionBy(*group).orderBy(value)) + (F.count(F.lit(1)).over(tied) - 1) / 2
 
     ranked = returns.withColumns({"forecast_rank": mean_rank("forecast"), "actual_rank": mean_rank("actual")})
-    varies = (F.min("forecast") < F.max("forecast")) & (F.min("actual") < F.max("actual"))
+    # Not F.corr: it raises an error for ranks that are all equal, even where its result isn't used.
+    spread = F.stddev_pop("forecast_rank") * F.stddev_pop("actual_rank")
     hit = F.signum("forecast") == F.signum("actual")
     return ranked.groupBy(*group).agg(
         F.count(F.lit(1)).alias("n"), F.avg(hit.cast("double")).alias("hit_rate"),
-        F.when(varies, F.corr("forecast_rank", "actual_rank")).alias("rank_correlation"))
+        F.try_divide(F.covar_pop("forecast_rank", "actual_rank"), spread).alias("rank_correlation"))
 
 
 def model_drift(scored: DataFrame, ratio_limit: float = 1.2) -> DataFrame:

@@ -1,5 +1,7 @@
 """Reports, datasets, drift, forecasts and feature jobs agree with DuckDB."""
 
+import datetime as dt
+
 import pytest
 
 from barflow import schemas
@@ -70,3 +72,14 @@ def test_matches_sql(spark, scale, name, job, sql, key):
     tables = data_dir(scale)
     problems = mismatches(job(spark, tables), duck(tables), sql, key)
     assert not problems, problems
+
+
+def test_skill_is_null_where_all_returns_are_equal(spark):
+    origin, before = dt.date(2026, 1, 5), dt.date(2026, 1, 2)
+    scored = spark.createDataFrame(
+        [("flat", "A", origin, 1, 11.0, 12.0), ("flat", "B", origin, 1, 22.0, 18.0),
+         ("right", "A", origin, 1, 11.0, 12.0), ("right", "B", origin, 1, 18.0, 18.0)],
+        "model_name string, symbol string, origin_date date, horizon int, predicted_close double, actual_close double")
+    bars = spark.createDataFrame([("A", before, 10.0), ("B", before, 20.0)], "symbol string, date date, close double")
+    skill = {r["model_name"]: (r["n"], r["hit_rate"], r["rank_correlation"]) for r in fc.return_forecast_skill(scored, bars).collect()}
+    assert skill == {"flat": (2, 0.5, None), "right": (2, 1.0, pytest.approx(1.0))}
