@@ -15,9 +15,15 @@ from pyspark.sql import functions as F
 from barflow import schemas
 from barflow.operators.ingest import conform_bars
 from barflow.operators.quality import broken_rule
+from barflow.session import session_settings
 from barflow.sources import append_rows, materialize, read_if_exists
 
 PIECE = ["symbol", "delivery_id", "fetched_at", "date"]
+#: A run over a long history keeps all its lines as state at first: more than fits an executor's heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
 
 
 def _marked(feed: DataFrame) -> DataFrame:
@@ -34,7 +40,9 @@ def finished_pieces(feed: DataFrame, lateness: str = "0 seconds") -> DataFrame:
     The stream is in order of ``fetched_at``, but for ``lateness``.
     """
     hour = F.window("landed_time", "1 hour")
-    timed = _marked(feed).withColumn("landed_time", F.col("fetched_at").cast("timestamp"))
+    # Watermarks start at 1970 and drop what is older, so all times are taken 2000 years later.
+    later = F.col("fetched_at") + F.expr("INTERVAL 730485 DAYS")
+    timed = _marked(feed).withColumn("landed_time", later.cast("timestamp"))
     return _counted(timed.withWatermark("landed_time", lateness), hour).drop("window")
 
 
@@ -49,7 +57,8 @@ def symbol_fetches(pieces: DataFrame, highs: DataFrame) -> DataFrame:
 def hourly_health(pieces: DataFrame, fetches: DataFrame) -> DataFrame:
     """One row per hour: responses, symbols, lines, bad lines and lines too late for the daily refresh."""
     late = F.when(F.col("date") <= F.col("before"), F.col("lines")).otherwise(0)
-    return (pieces.join(fetches, ["symbol", "fetched_at"])
+    # Both sides grow with the feed, but Spark takes a stream's batch for small and would broadcast it.
+    return (pieces.join(fetches.hint("merge"), ["symbol", "fetched_at"])
             .groupBy(F.date_trunc("hour", "fetched_at").cast("timestamp_ntz").alias("hour"))
             .agg(F.countDistinct("delivery_id").alias("responses"), F.countDistinct("symbol").alias("symbols"),
                  F.sum("lines").alias("lines"), F.sum("bad").alias("bad_lines"), F.sum(late).alias("late_lines")))
@@ -81,8 +90,10 @@ def monitor_feed(feed: DataFrame, landed: DataFrame, sink: str, checkpoint: str)
     ``feed`` streams the lines that ``landed`` reads as a table.  Returns the
     monitoring table with the hour still open, as it stands, which isn't stored.
     """
-    (finished_pieces(feed).writeStream.foreachBatch(lambda pieces, _: append_hours(pieces, sink))
-     .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())
+    with session_settings(feed.sparkSession, STATE_ON_DISK):  # a stream keeps the settings it started with
+        query = (finished_pieces(feed).writeStream.foreachBatch(lambda pieces, _: append_hours(pieces, sink))
+                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
     hours = read_if_exists(landed.sparkSession, f"{sink}/hours", schemas.FEED_HEALTH)
     highs = read_if_exists(landed.sparkSession, f"{sink}/highs", schemas.FEED_HIGHS)
     last = hours.agg(F.max("hour")).first()[0]
