@@ -15,9 +15,20 @@ from pyspark.sql import functions as F
 from barflow.llm import exact_dedup, mixing, piece_encoding, simhash_dedup, toxicity
 from barflow.session import new_work_dir
 
+#: Whole texts handed to Python at once; by Spark's default of 10,000, they fill an executor.
+TEXTS_AT_ONCE = 1000
+
+
+def hand_over_few(spark: SparkSession) -> None:
+    """Bound the texts handed to Python at once, for the session: what a stage returns is computed later."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= TEXTS_AT_ONCE:
+        spark.conf.set(key, TEXTS_AT_ONCE)
+
 
 def without_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the classifier doesn't call toxic."""
+    hand_over_few(spark)
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
     return toxicity.drop_toxic(docs, labels, threshold=0.5)
 
@@ -39,6 +50,7 @@ def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 def encoded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The passages as token ids."""
+    hand_over_few(spark)
     return piece_encoding.encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
 
 

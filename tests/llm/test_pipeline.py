@@ -30,3 +30,15 @@ def test_pipeline_over_odd_documents(spark, docs, tmp_path):
 
 def test_pipeline_over_empty_table(spark, no_docs, tmp_path):
     assert corpus_pipeline.run(spark, written(spark, tmp_path, no_docs)).count() == 0
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.without_toxic, corpus_pipeline.encoded])
+def test_python_gets_few_texts_at_once(spark, docs, tmp_path, stage):
+    tables, key = written(spark, tmp_path, docs), "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    try:
+        stage(spark, docs, tables)
+        sizes = spark.range(0, 2500, 1, 1).mapInPandas(lambda batches: (b.head(1).assign(id=len(b)) for b in batches), "id long")
+        assert max(r.id for r in sizes.collect()) <= 1000
+    finally:
+        spark.conf.set(key, before)
