@@ -21,8 +21,10 @@ from pyspark.sql import DataFrame
 
 SPACE = "▁"  # stands for a space inside pieces
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-#: Characters indexed at once, and words one worker remembers between batches.
-INDEXED_AT_ONCE = 1_000_000
+#: Characters of texts split into words at once, and those of new words indexed at once; both bound memory.
+SPLIT_AT_ONCE = 1_000_000
+INDEXED_AT_ONCE = 250_000
+#: Words one worker remembers between batches.
 REMEMBERED = 300_000
 #: Encoded rows handed back at once.
 ROWS_AT_ONCE = 1000
@@ -131,8 +133,8 @@ class Encoder:
         self.pieces = pieces
         built = [i for i in pieces.ids.values()
                  if pieces.halves[i] != (-1, -1) or len(pieces.merge(pieces.strings[i])) == 1]
-        self.numbers = np.array(built)
-        self.lengths = np.array([len(pieces.strings[i]) for i in built])
+        self.numbers = np.array(built, np.int32)
+        self.lengths = np.array([len(pieces.strings[i]) for i in built], np.int32)
         self.length_of = np.ones(len(pieces.strings), np.int64)
         self.length_of[self.numbers] = self.lengths
         self.reach = 1 << int(self.lengths.max() - 1).bit_length()
@@ -150,10 +152,10 @@ class Encoder:
 
     def occurrences(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every place where a piece stands: its start, and the piece's row in ``numbers``."""
-        order = suffix_order(codes, self.reach)
+        order = suffix_order(codes, self.reach).astype(np.int32)
         padded = np.append(codes, np.zeros(self.reach, codes.dtype))
-        row = np.arange(len(self.numbers))
-        low, high = np.zeros(len(row), np.int64), np.full(len(row), len(order))
+        row = np.arange(len(self.numbers), dtype=np.int32)
+        low, high = np.zeros(len(row), np.int32), np.full(len(row), len(order), np.int32)
         found = []
         for depth in range(self.reach):  # narrow each piece's range by one more character
             at = padded[order + depth]
@@ -166,7 +168,8 @@ class Encoder:
             row, low, high = row[~whole], low[~whole], high[~whole]
         row, low, high = map(np.concatenate, zip(*found))
         count = high - low
-        place = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(low, count)
+        ends = np.cumsum(count, dtype=np.int32)
+        place = np.arange(count.sum(), dtype=np.int32) + np.repeat(low - ends + count, count)
         return order[place], np.repeat(row, count)
 
     def fits(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -183,18 +186,25 @@ class Encoder:
         return fits
 
     def learn(self, words: list[str]) -> None:
-        """Encode words, all at once, and remember them."""
+        """Encode words and remember them; a bounded part of them is indexed at a time."""
+        ends = np.cumsum([len(w) for w in words])
+        parts = np.searchsorted(ends, np.arange(INDEXED_AT_ONCE, ends[-1], INDEXED_AT_ONCE)) + 1
+        for start, stop in zip([0, *parts.tolist()], [*parts.tolist(), len(words)]):
+            if start < stop:
+                self._learn_part(words[start:stop])
+
+    def _learn_part(self, words: list[str]) -> None:
         text = "\0".join(words) + "\0"
         codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-        size = np.array([len(w) for w in words])
-        first = np.cumsum(size + 1) - size - 1
+        size = np.array([len(w) for w in words], np.int32)
+        first = np.cumsum(size + 1, dtype=np.int32) - size - 1
         start, row = self.occurrences(codes)
         end, piece = start + self.lengths[row], self.numbers[row]
         inside = end - np.repeat(first, size + 1)[start]  # of all words, relax the first position, then the next
         order = np.argsort(inside)
         start, end, piece = start[order], end[order], piece[order]
         steps = np.flatnonzero(np.diff(inside[order], prepend=0, append=0))
-        last = np.full(len(codes) + 1, -1, np.int64)  # the piece that ends here; -1: none, or a character of no piece
+        last = np.full(len(codes) + 1, -1, np.int32)  # the piece that ends here; -1: none, or a character of no piece
         for a, b in zip(steps, steps[1:]):
             before = last[start[a:b]]
             fits = before < 0
@@ -231,7 +241,7 @@ class Encoder:
         start = 0
         while start < len(texts):
             stop, size = start, 0
-            while stop < len(texts) and (stop == start or size < INDEXED_AT_ONCE):
+            while stop < len(texts) and (stop == start or size < SPLIT_AT_ONCE):
                 size += len(texts[stop] or "")
                 stop += 1
             split = [WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts[start:stop]]

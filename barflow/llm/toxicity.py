@@ -99,9 +99,7 @@ def train_on(docs: DataFrame, labels: DataFrame) -> WordScorer:
 
     # Texts without a telling trait are all alike, so one row stands for them
     # and the sample is drawn from the others, however rare those are.
-    sent = docs.sparkSession.sparkContext.broadcast(telling)
-    held = F.pandas_udf(lambda texts: pd.Series([sorted(sent.value & traits(t)) for t in texts], dtype=object), "array<string>")
-    holding = checkpointed(any_text.select("doc_id", held("text").alias("traits")).filter(F.size("traits") > 0))
+    holding = checkpointed(texts_holding(any_text, telling))
     n_holding = holding.count()
     sample = first_by_hash(holding, TRAINING_TEXTS).toPandas()["traits"]
     known = F.array(*map(F.lit, sorted(telling)))
@@ -110,6 +108,14 @@ def train_on(docs: DataFrame, labels: DataFrame) -> WordScorer:
     return train([*map(list, toxic), *map(list, sample), []], np.arange(len(stands_for)) < len(toxic), prior, stands_for)
 
 
+def texts_holding(texts: DataFrame, wanted: set[str]) -> DataFrame:
+    """The ``texts`` (doc_id, text) with any of the wanted traits, and which: doc_id, traits."""
+    sent = texts.sparkSession.sparkContext.broadcast(wanted)
+    held = F.pandas_udf(lambda texts: pd.Series([sorted(sent.value & traits(t)) for t in texts], dtype=object), "array<string>")
+    # Else Spark would move the filter down and search every text twice, in two workers a task.
+    return texts.select("doc_id", held.asNondeterministic()("text").alias("traits")).filter(F.size("traits") > 0)
+
+
 def telling_traits(confirmed: DataFrame, texts: DataFrame, prior: float) -> tuple[set[str], int]:
     """Traits that speak for toxicity, and the number of ``texts``.
 

@@ -1,6 +1,7 @@
 """Mixing, address and licence rules, tokens and classifiers over odd rows."""
 
 import os
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -130,6 +131,21 @@ def test_tokens_match_the_libraries(docs, no_docs):
     assert token_counts.count_tokens(no_docs, file).count() == 0 == piece_encoding.encode_documents(no_docs, model).count()
 
 
+@pytest.mark.skipif(not os.environ.get("TOKENIZER_DIR"), reason="needs tokenizer files")
+def test_new_words_take_bounded_memory():
+    encoder = piece_encoding.Encoder(piece_encoding.Pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
+    letters = np.random.default_rng(5).choice(list("etaoinshr"), (70_000, 9))  # made-up words, nearly all different
+    text = " ".join(map("".join, letters))
+    tracemalloc.start()
+    try:
+        ids = next(encoder.encode([text]))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert piece_encoding.decode(ids, encoder.pieces) == text
+    assert peak < 80e6
+
+
 def test_pair_sum_identity():
     machine = quality.FactorisationMachine()
     features = quality.describe("Some words, some marks!", None)
@@ -167,3 +183,11 @@ def test_rare_toxicity_is_found(spark):
         " ", words, F.when(toxic, "grubnik")).alias("text"))
     kept = toxicity.drop_toxic(table, table.select("doc_id", "toxic"))
     assert {r.toxic: r["count"] for r in kept.groupBy("toxic").count().collect()} == {0: 25560}
+
+
+def test_texts_are_searched_once_for_traits(spark, capsys):
+    texts = spark.createDataFrame([(1, "Bad apple"), (2, "good"), (3, None), (4, "badly")], "doc_id long, text string")
+    found = toxicity.texts_holding(texts, {"bad", "appl-", "other"})
+    assert {r.doc_id: r.traits for r in found.collect()} == {1: ["appl-", "bad"]}
+    found.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
